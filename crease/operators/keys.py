@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from crease.session import materialize
 
 
-def with_surrogate_keys(df: DataFrame, name: str, start_after: int = 0) -> DataFrame:
-    """Add ``name``: keys ``start_after + 1 ... start_after + n`` in any order.
-
-    ``df`` is checkpointed first so the per-partition counts and the keys are
-    computed over the same, fixed partitions even when executors are lost.
+def with_surrogate_keys(df: DataFrame, name: str, start_after: int = 0,
+                        order_by: list[str] | None = None) -> DataFrame:
+    """Add ``name``: keys ``start_after + 1 ... start_after + n``.
+
+    Keys follow ``order_by`` when it is given (a range-partitioned sort, no
+    single-task step); otherwise their order is unspecified.  ``df`` is
+    checkpointed first so the per-partition counts and the keys are computed
+    over the same, fixed partitions even when executors are lost.
     """
+    if order_by:
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     fixed = materialize(df)
     part = F.spark_partition_id()
     sizes = fixed.groupBy(part.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))

@@ -111,15 +111,19 @@ def parse_check(column: str, text: str) -> Check:
     raise ValueError(f"unknown check {text!r}")
 
 
-def quality_report(df: DataFrame, checks: Sequence[Check], group_by: Sequence[str] = ()) -> DataFrame:
+def quality_report(df: DataFrame, checks: Sequence[Check], group_by: Sequence[str] = (),
+                   rows_where: Column | None = None) -> DataFrame:
     """One row per (group, check): ``check, column, rows, violations, passed``.
 
     Every check is evaluated in the same aggregation, so the data is scanned
-    once whatever the number of checks.  Empty input gives rows 0 and passes
-    when there is no grouping.
+    once whatever the number of checks.  ``rows_where`` restricts the checked
+    rows without losing a group: a group with no such rows reports rows 0 and
+    passes, as does empty input when there is no grouping.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(c.violated).alias(f"__v{i}") for i, c in enumerate(checks)]
+    keep = F.lit(True) if rows_where is None else F.coalesce(rows_where, F.lit(False))
+    aggs = [F.count_if(keep).alias("__rows")]
+    aggs += [F.count_if(keep & F.coalesce(c.violated, F.lit(False))).alias(f"__v{i}")
+             for i, c in enumerate(checks)]
     counted = df.groupBy(*group_by).agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(c.name).alias("check"), F.lit(c.column).alias("column"),

@@ -44,7 +44,8 @@ def stage_append(df: DataFrame, path: str, columns: Sequence[tuple[str, str]], v
 
 def read_staged(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """The whole staging table, typed by its declared schema."""
-    return spark.read.schema(staging_schema(columns)).parquet(path)
+    names = [n for n, _ in columns] + [VERSION, CHANGE]
+    return spark.read.schema(staging_schema(columns)).parquet(path).select(*names)
 
 
 def changes_since(staged: DataFrame, version: int) -> DataFrame:

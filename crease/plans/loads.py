@@ -185,15 +185,21 @@ SCHEDULE = FeedLoad(
 
 # --- match status -------------------------------------------------------------
 
-def normalise_results(df: DataFrame) -> DataFrame:
-    """Lowercase toss, win type and outcome; mark ties; drop abandoned matches
-    (and those without an outcome); recode ``run`` to ``runs``, in that order."""
+def normalise_result_values(df: DataFrame) -> DataFrame:
+    """Lowercase toss, win type and outcome, mark ties and recode ``run``."""
     df = df.withColumns({c: F.lower(F.col(c)) for c in ("Toss_Name", "Win_Type", "Outcome_Type")})
     df = conditional_override(df, "Win_Type", "Outcome_Type", ["tied"], "tie")
-    df = exclude_value(df, "Outcome_Type", "abandoned")
     return recode_values(df, "Win_Type", {"run": "runs"})
 
 
+def normalise_results(df: DataFrame) -> DataFrame:
+    """Normalised results without abandoned matches or those lacking an outcome.
+
+    The drop only removes rows, so recoding before or after it is the same.
+    """
+    return exclude_value(normalise_result_values(df), "Outcome_Type", "abandoned")
+
+
 def _clean_status(b: DataFrame) -> DataFrame:
     return (normalise_results(b)
             .withColumn("ManOfMach", lenient_int("ManOfMach", "bigint"))
