@@ -64,7 +64,7 @@ def reset_tables(run: LeagueRun) -> DataFrame:
             path = run.wh.current(name)[1]
         spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
         spark.sql(f"CREATE TABLE `{db}`.`{name}` ({schema}) USING parquet {partitioned} COMMENT '{comment}' "
-                  f"TBLPROPERTIES ('layer' = '{layer}', 'owner' = 'league') LOCATION '{path}'")
+                  f"TBLPROPERTIES ('layer' = '{layer}', 'domain' = 'league') LOCATION '{path}'")
         created.append((name, layer, len(spark.table(f"`{db}`.`{name}`").columns), comment))
     listing = spark.createDataFrame(created, "table string, layer string, columns int, comment string")
     rows = spark.createDataFrame(
