@@ -7,6 +7,7 @@ never pasted into SQL text, and the failure is re-raised after it is logged.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 AUDIT_SCHEMA = "id bigint, process string, error string, message string, createtimestamp timestamp"
 
+# Appends to one folder must not overlap: they share the committer's
+# temporary folder.  Loads running in parallel threads take turns here.
+_APPEND_LOCK = threading.Lock()
+
 
 class AuditLog:
     """Append-only audit table at ``path``."""
@@ -31,11 +36,13 @@ class AuditLog:
 
     def record(self, process: str, error: str, message: str) -> None:
         """Append one failure row with the next id and the current time."""
-        last = self.read().agg(F.max("id")).first()[0] or 0
-        row = (self.spark.createDataFrame([(process, error, message)], "process string, error string, message string")
-               .select(F.lit(last + 1).cast("bigint").alias("id"), "process", "error", "message",
-                       F.current_timestamp().alias("createtimestamp")))
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        with _APPEND_LOCK:
+            last = self.read().agg(F.max("id")).first()[0] or 0
+            row = (self.spark.createDataFrame([(process, error, message)],
+                                              "process string, error string, message string")
+                   .select(F.lit(last + 1).cast("bigint").alias("id"), "process", "error", "message",
+                           F.current_timestamp().alias("createtimestamp")))
+            row.coalesce(1).write.mode("append").parquet(self.path)
 
     @contextmanager
     def step(self, process: str) -> Iterator[None]:

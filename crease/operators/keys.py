@@ -2,7 +2,7 @@
 
 A global ``row_number()`` would pull every row into one task, and
 ``monotonically_increasing_id()`` alone leaves gaps of 2**33 between
-partitions.  Instead the rows are materialised once, each partition is
+partitions.  Instead the rows are pinned in the cache, each partition is
 counted (a table with one row per partition), running totals of those counts
 give each partition its offset, and a row's key is
 ``start_after + offset(partition) + position in partition + 1``.  No shuffle
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.session import materialize
+from crease.session import pin
 
 
 def with_surrogate_keys(df: DataFrame, name: str, start_after: int = 0,
@@ -23,12 +23,12 @@ def with_surrogate_keys(df: DataFrame, name: str, start_after: int = 0,
 
     Keys follow ``order_by`` when it is given (a range-partitioned sort, no
     single-task step); otherwise their order is unspecified.  ``df`` is
-    checkpointed first so the per-partition counts and the keys are computed
-    over the same, fixed partitions even when executors are lost.
+    pinned first so the per-partition counts and the keys are computed over
+    the same partitions; the first of the two passes fills the cache.
     """
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    fixed = materialize(df)
+    fixed = pin(df)
     part = F.spark_partition_id()
     sizes = fixed.groupBy(part.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,8 +22,13 @@ from crease.session import BROADCAST_ROW_LIMIT, row_count_at_most
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_key: str | None = None,
-           renames: Mapping[str, str] | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """New content of ``target`` after merging ``source`` on ``keys``."""
+           renames: Mapping[str, str] | None = None, limit: int = BROADCAST_ROW_LIMIT,
+           source_rows: int | None = None) -> DataFrame:
+    """New content of ``target`` after merging ``source`` on ``keys``.
+
+    ``source_rows``, when the caller already counted the batch (its gate
+    does), saves counting it again for the broadcast decision.
+    """
     keys = list(keys)
     if renames:
         source = source.withColumnsRenamed(dict(renames))
@@ -32,7 +37,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_
     types = {f.name: f.dataType for f in target.schema.fields}
     src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
 
-    small = row_count_at_most(src, limit) is not None
+    small = source_rows <= limit if source_rows is not None else row_count_at_most(src, limit) is not None
     marked = src.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in values], F.lit(True).alias("__hit"))
     side = F.broadcast(marked) if small else marked
     merged = target.join(side, keys, "left")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,8 @@ class LeagueRun:
     audit: AuditLog = field(init=False)
     _feeds: dict = field(default_factory=dict, init=False)
     _memo: dict = field(default_factory=dict, init=False)
+    _locks: dict = field(default_factory=dict, init=False)
+    _guard: threading.Lock = field(default_factory=threading.Lock, init=False)
 
     def __post_init__(self) -> None:
         self.wh = Warehouse(self.spark, f"{self.root}/tables", self.database)
@@ -45,17 +49,34 @@ class LeagueRun:
         """A raw input table of the feed folder."""
         return read_table(self.spark, self.feed_dir, name)
 
+    def _lock(self, key: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(key, threading.Lock())
+
     def feed(self, name: str) -> LandedFeed:
         """The feed landed in its delivery format, one folder per slice."""
-        if name not in self._feeds:
-            spec = FEEDS[name]
-            landing = f"{self.root}/landing"
-            slices = land_feed(self.table(name), landing, spec)
-            self._feeds[name] = LandedFeed(self.spark, landing, spec, slices)
-        return self._feeds[name]
+        with self._lock(f"feed:{name}"):
+            if name not in self._feeds:
+                spec = FEEDS[name]
+                landing = f"{self.root}/landing"
+                slices = land_feed(self.table(name), landing, spec)
+                self._feeds[name] = LandedFeed(self.spark, landing, spec, slices)
+            return self._feeds[name]
 
     def once(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build a table once per run."""
-        if key not in self._memo:
-            self._memo[key] = build()
-        return self._memo[key]
+        """Build a table once per run, even when several threads ask for it."""
+        with self._lock(key):
+            if key not in self._memo:
+                self._memo[key] = build()
+            return self._memo[key]
+
+    def in_parallel(self, builds: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+        """Run independent builds as concurrent Spark jobs from driver threads.
+
+        Each load runs many small jobs in sequence; independent loads overlap
+        so the cluster's slots stay busy.
+        """
+        if len(builds) <= 1:
+            return [b() for b in builds]
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            return [f.result() for f in [pool.submit(b) for b in builds]]

@@ -15,7 +15,7 @@ from crease.operators.joins import current_dimension_join, left_lookup_join
 from crease.operators.transforms import current_rows
 from crease.operators.upsert import upsert
 from crease.plans.context import LeagueRun
-from crease.plans.loads import silver_table
+from crease.plans.loads import silver_tables
 
 MATCH_STATS_SCHEMA = (
     "match_id bigint, Team1 string, Team2 string, match_date date, Season_Year string, Venue_Name string, "
@@ -60,7 +60,8 @@ def player_match_rows(appearances: DataFrame, players: DataFrame, schedule: Data
 def build_match_stats(run: LeagueRun) -> DataFrame:
     """Upsert the status-schedule join into gold ``aggr_match_stats``."""
     def build() -> DataFrame:
-        rows = match_stats_rows(silver_table(run, "status"), silver_table(run, "schedule"))
+        t = silver_tables(run, ["status", "schedule"])
+        rows = match_stats_rows(t["status"], t["schedule"])
         gold = run.wh.read("aggr_match_stats", MATCH_STATS_SCHEMA)
         return run.wh.write(upsert(gold, rows, ["match_id"]), "aggr_match_stats")
     return run.once("gold:match_stats", build)
@@ -69,8 +70,8 @@ def build_match_stats(run: LeagueRun) -> DataFrame:
 def build_player_match(run: LeagueRun) -> DataFrame:
     """Upsert appearances with player profile into gold ``aggr_player_match``."""
     def build() -> DataFrame:
-        rows = player_match_rows(silver_table(run, "appearance"), silver_table(run, "player"),
-                                 silver_table(run, "schedule"))
+        t = silver_tables(run, ["appearance", "player", "schedule"])
+        rows = player_match_rows(t["appearance"], t["player"], t["schedule"])
         gold = run.wh.read("aggr_player_match", PLAYER_MATCH_SCHEMA)
         merged = upsert(gold, rows, ["Match_Id", "Player_Id"], "Match_Player_SK")
         return run.wh.write(merged, "aggr_player_match")
@@ -108,9 +109,8 @@ def team_at_match(appearances: DataFrame, players: DataFrame, schedule: DataFram
 
 
 def player_team_at_match(spark: SparkSession, feed_dir: str) -> DataFrame:
-    run = LeagueRun.fresh(spark, feed_dir)
-    return team_at_match(silver_table(run, "appearance"), silver_table(run, "player"),
-                         silver_table(run, "schedule"))
+    t = silver_tables(LeagueRun.fresh(spark, feed_dir), ["appearance", "player", "schedule"])
+    return team_at_match(t["appearance"], t["player"], t["schedule"])
 
 
 def appearance_problems(appearances: DataFrame, players: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -126,9 +126,8 @@ def appearance_problems(appearances: DataFrame, players: DataFrame, schedule: Da
 
 
 def appearance_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
-    run = LeagueRun.fresh(spark, feed_dir)
-    return appearance_problems(silver_table(run, "appearance"), silver_table(run, "player"),
-                               silver_table(run, "schedule"))
+    t = silver_tables(LeagueRun.fresh(spark, feed_dir), ["appearance", "player", "schedule"])
+    return appearance_problems(t["appearance"], t["player"], t["schedule"])
 
 
 def results_without_schedule(status: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -138,5 +137,5 @@ def results_without_schedule(status: DataFrame, schedule: DataFrame) -> DataFram
 
 
 def unscheduled_results(spark: SparkSession, feed_dir: str) -> DataFrame:
-    run = LeagueRun.fresh(spark, feed_dir)
-    return results_without_schedule(silver_table(run, "status"), silver_table(run, "schedule"))
+    t = silver_tables(LeagueRun.fresh(spark, feed_dir), ["status", "schedule"])
+    return results_without_schedule(t["status"], t["schedule"])

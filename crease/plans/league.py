@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crease.plans.catalog import reset_tables
 from crease.plans.context import LeagueRun
 from crease.plans.gold import build_match_stats, build_player_match
-from crease.plans.loads import LOADS, history_table, silver_table
+from crease.plans.loads import LOADS, history_table, silver_table, silver_tables
 from crease.streaming.jobs import refresh_gold, stream_deliveries
 
 
@@ -18,15 +18,14 @@ def full_load(run: LeagueRun) -> DataFrame:
     spark = run.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{run.database}` LOCATION '{run.root}/_catalog'")
     reset_tables(run)
-    for name in LOADS:
-        history_table(run, name)
-    for name in LOADS:
-        silver_table(run, name)
-    tables = {
-        "aggr_match_stats": build_match_stats(run),
-        "aggr_player_match": build_player_match(run),
-    }
-    paths = stream_deliveries(spark, run.feed_dir, f"{run.root}/deliveries")
+    run.in_parallel([(lambda n=n: history_table(run, n)) for n in LOADS])
+    silver_tables(run, list(LOADS))
+    match_stats, player_match, paths = run.in_parallel([
+        lambda: build_match_stats(run),
+        lambda: build_player_match(run),
+        lambda: stream_deliveries(spark, run.feed_dir, f"{run.root}/deliveries"),
+    ])
+    tables = {"aggr_match_stats": match_stats, "aggr_player_match": player_match}
     tables["ball_by_ball_gold"] = refresh_gold(run, paths)
     for name in LOADS:
         tables[LOADS[name].table] = silver_table(run, name)

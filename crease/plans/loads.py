@@ -14,7 +14,7 @@ against the table the earlier ones produced.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ from crease.operators.transforms import single_version
 from crease.operators.transforms import conditional_override, exclude_value, recode_values
 from crease.operators.upsert import collapse_repeats, upsert
 from crease.plans.context import LeagueRun
-from crease.session import materialize
+from crease.session import pin
 from crease.sources.feeds import HISTORY_SLICE
 
 # Reference date of the minimum-age gate and the minimum age itself.
@@ -100,9 +100,30 @@ def gate(df: DataFrame, checks: list[Check]) -> None:
 
 def unique_key_gate(df: DataFrame, keys: list[str]) -> None:
     """Reject a batch in which one key still has two different rows."""
-    dups = df.groupBy(*keys).count().where(F.col("count") > 1).count()
-    if dups:
-        raise GateFailed([{"check": "unique_key", "column": ",".join(keys), "rows": None, "violations": dups}])
+    batch_gate(df, [], keys)
+
+
+def batch_gate(df: DataFrame, checks: list[Check], keys: list[str]) -> int:
+    """Row checks and the one-row-per-key rule in a single job; returns rows.
+
+    Rows are first counted per key, with each check's violations, so a hot
+    key collapses map-side before the shuffle; a global sum then gives the
+    batch totals and the number of keys holding two different rows.
+    """
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count_if(F.coalesce(c.violated, F.lit(False))).alias(f"__v{i}") for i, c in enumerate(checks)])
+    totals = per_key.agg(F.sum("__n").alias("rows"), F.count_if(F.col("__n") > 1).alias("dups"),
+                         *[F.sum(f"__v{i}").alias(f"v{i}") for i in range(len(checks))]).first()
+    rows = int(totals["rows"] or 0)
+    failed = [{"check": c.name, "column": c.column, "rows": rows, "violations": int(totals[f"v{i}"])}
+              for i, c in enumerate(checks) if totals[f"v{i}"]]
+    if totals["dups"]:
+        failed.append({"check": "unique_key", "column": ",".join(keys), "rows": rows,
+                       "violations": int(totals["dups"])})
+    if failed:
+        raise GateFailed(failed)
+    return rows
 
 
 # --- team -----------------------------------------------------------------
@@ -299,13 +320,12 @@ def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFr
         try:
             with run.audit.step(f"{process}:{name}"):
                 batch = _staged_slice(run, load, feed.read_slice(name), version, history=False)
-                cleaned = materialize(load.clean(batch).dropDuplicates())
-                gate(cleaned, load.checks(False))
-                unique_key_gate(cleaned, load.keys)
+                cleaned = pin(load.clean(batch).dropDuplicates())
+                rows = batch_gate(cleaned, load.checks(False), load.keys)
                 if load.merge is not None:
                     merged = load.merge(table, cleaned)
                 else:
-                    merged = upsert(table, cleaned, load.keys, load.surrogate_key)
+                    merged = upsert(table, cleaned, load.keys, load.surrogate_key, source_rows=rows)
                 table = run.wh.write(merged.select(*load.silver_columns), load.table)
             report.slices.append(SliceOutcome(name, version, True))
         except (GateFailed, HistoryConflict) as exc:
@@ -334,3 +354,10 @@ def silver_table(run: LeagueRun, name: str) -> DataFrame:
         start = history_table(run, name)
         return incremental_load(run, LOADS[name], INCREMENT_PROCESS[name], start).table
     return run.once(f"silver:{name}", build)
+
+
+def silver_tables(run: LeagueRun, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Silver tables of several feeds, loaded concurrently."""
+    names = list(names)
+    tables = run.in_parallel([(lambda n=n: silver_table(run, n)) for n in names])
+    return dict(zip(names, tables))

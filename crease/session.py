@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Keep ``df``'s computed partitions (memory, spilling to disk).
+
+    The first action fills the cache; later actions see the same partitions.
+    A lost executor's blocks are recomputed from lineage, which yields the
+    same rows per partition, so counts taken per partition stay valid.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds Parquet data Spark can read."""
     try:

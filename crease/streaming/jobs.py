@@ -86,8 +86,10 @@ def delivery_expectation_log(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _gold_inputs(spark: SparkSession, feed_dir: str) -> tuple[LeagueRun, DeliveryPaths]:
+    """Drain the delivery stream while the match lookup is built."""
     run = LeagueRun.fresh(spark, feed_dir)
-    paths = stream_deliveries(spark, feed_dir, f"{run.root}/deliveries")
+    paths, _ = run.in_parallel([lambda: stream_deliveries(spark, feed_dir, f"{run.root}/deliveries"),
+                                lambda: build_match_stats(run)])
     return run, paths
 
 

@@ -3,7 +3,9 @@
 Plain Parquet has no transactions, and overwriting a folder that the same
 plan reads destroys it.  So every write of a table goes to a new snapshot
 folder ``root/<table>/v<n>``, and only after the data is written does a
-one-row pointer naming that snapshot get appended to ``root/_current``.  A
+one-row pointer naming that snapshot get appended to the table's pointer
+folder ``root/_current/<table>``.  Tables never share a folder, so loads of
+different tables may run concurrently.  A
 crash mid-write therefore leaves the previous snapshot current, and a rerun
 starts from it.  When a database name is given, each table is also
 registered in the session catalog over its current snapshot.
@@ -11,6 +13,7 @@ registered in the session catalog over its current snapshot.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,20 +35,20 @@ class Warehouse:
         """Folder that holds every snapshot of a table."""
         return f"{self.root}/{name}"
 
-    def _pointers(self) -> DataFrame | None:
+    def _pointers(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_POINTER_SCHEMA).parquet(f"{self.root}/_current")
-        except Exception:
+            return self.spark.read.schema(_POINTER_SCHEMA).parquet(f"{self.root}/_current/{name}")
+        except AnalysisException:
             return None
 
     def current(self, name: str) -> tuple[int, str] | None:
         """(version, path) of the table's current snapshot, if any."""
         if name in self._current:
             return self._current[name]
-        pointers = self._pointers()
+        pointers = self._pointers(name)
         if pointers is None:
             return None
-        row = (pointers.where(F.col("table") == name).orderBy(F.col("version").desc()).limit(1).collect())
+        row = pointers.orderBy(F.col("version").desc()).limit(1).collect()
         if not row:
             return None
         self._current[name] = (row[0]["version"], row[0]["path"])
@@ -77,7 +80,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         (self.spark.createDataFrame([(name, version, path)], _POINTER_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_current"))
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_current/{name}"))
         self._current[name] = (version, path)
         self._register(name, path)
         return self.spark.read.schema(df.schema).parquet(path)
