@@ -83,3 +83,19 @@ def table_ddl_reset(spark: SparkSession, feed_dir: str) -> DataFrame:
     declared = (read_table(spark, feed_dir, "data_dictionary").dropDuplicates()
                 .groupBy(F.col("Table").alias("table")).agg(F.count_distinct(F.trim("column")).alias("declared")))
     return created.join(declared, "table", "left")
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+DICTIONARY_TABLE_NAMES_SQL = """
+SELECT DISTINCT "Table" FROM data_dictionary
+"""
+
+SCHEMA_CATALOG_SQL = """
+SELECT "Table",
+       list({'name': "column", 'type': lower(trim(datatype)),
+             'nullable': CASE lower(trim(nullable)) WHEN 'true' THEN true WHEN 'false' THEN false END}
+            ORDER BY ordinal, "column", lower(trim(datatype)), lower(trim(nullable))) AS fields
+FROM (SELECT DISTINCT * FROM data_dictionary)
+GROUP BY "Table"
+"""

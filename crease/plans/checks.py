@@ -128,3 +128,71 @@ __all__ = [
     "schedule_date_range_check",
     "status_quality_report",
 ]
+
+
+# Reference SQL (DuckDB, tables as views) stating what each report returns.
+
+STATUS_QUALITY_SQL = """
+WITH c AS (
+  SELECT load_slice, match_id, lower(Toss_Name) AS toss, lower(Outcome_Type) AS outcome,
+         CASE WHEN lower(Outcome_Type) = 'tied' THEN 'tie' ELSE lower(Win_Type) END AS w
+  FROM status_feed),
+d AS (
+  SELECT load_slice, match_id, toss, CASE WHEN w = 'run' THEN 'runs' ELSE w END AS win,
+         coalesce(outcome <> 'abandoned', false) AS kept
+  FROM c),
+r AS (
+  SELECT load_slice, 'not_null' AS "check", 'match_id' AS "column", count(*) FILTER (WHERE kept) AS rows,
+         count(*) FILTER (WHERE kept AND match_id IS NULL) AS violations FROM d GROUP BY load_slice
+  UNION ALL
+  SELECT load_slice, 'allowed_values', 'Toss_Name', count(*) FILTER (WHERE kept),
+         count(*) FILTER (WHERE kept AND NOT coalesce(toss IN ('bat', 'field'), false)) FROM d GROUP BY load_slice
+  UNION ALL
+  SELECT load_slice, 'allowed_values', 'Win_Type', count(*) FILTER (WHERE kept),
+         count(*) FILTER (WHERE kept AND NOT coalesce(win IN ('runs', 'wickets', 'tie', 'no result'), false))
+  FROM d GROUP BY load_slice)
+SELECT load_slice, "check", "column", rows, violations, violations = 0 AS passed FROM r
+"""
+
+SCHEDULE_DATE_RANGE_SQL = """
+SELECT load_slice, count(*) AS rows,
+       count(*) FILTER (WHERE d <= DATE '2008-01-01' OR d >= DATE '2020-01-01') AS violations,
+       count(*) FILTER (WHERE d <= DATE '2008-01-01' OR d >= DATE '2020-01-01') = 0 AS passed
+FROM (SELECT load_slice, CASE WHEN regexp_full_match(match_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(match_date, '%m/%d/%Y') AS DATE) END AS d FROM schedule_feed)
+GROUP BY load_slice
+"""
+
+PLAYER_MIN_AGE_SQL = """
+SELECT load_slice, count(*) AS rows, count(*) FILTER (WHERE bad) AS violations,
+       count(*) FILTER (WHERE bad) = 0 AS passed
+FROM (SELECT load_slice,
+             NOT coalesce(date_sub('year', CASE WHEN regexp_full_match(DOB, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(DOB, '%m/%d/%Y') AS DATE) END, DATE '2020-01-01') >= 16, false) AS bad
+      FROM player_feed)
+GROUP BY load_slice
+"""
+
+FEED_KEY_NULL_SQL = """
+WITH k AS (
+  SELECT 'team_feed' AS feed, 'Team_Id' AS "column", load_slice, CAST(Team_Id AS VARCHAR) AS v FROM team_feed
+  UNION ALL SELECT 'player_feed', 'Player_Id', load_slice, CAST(Player_Id AS VARCHAR) FROM player_feed
+  UNION ALL SELECT 'schedule_feed', 'match_id', load_slice, CAST(match_id AS VARCHAR) FROM schedule_feed
+  UNION ALL SELECT 'status_feed', 'match_id', load_slice, match_id FROM status_feed
+  UNION ALL SELECT 'appearance_feed', 'Match_Id', load_slice, Match_Id FROM appearance_feed
+  UNION ALL SELECT 'appearance_feed', 'Player_Id', load_slice, Player_Id FROM appearance_feed)
+SELECT feed, "column", load_slice, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS null_keys,
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT regexp_full_match(trim(v), '[+-]?[0-9]+([.][0-9]+)?'))
+         AS bad_keys,
+       count(*) FILTER (WHERE v IS NULL) = 0 AS passed
+FROM k GROUP BY feed, "column", load_slice
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH s AS (
+  SELECT 'player_feed' AS feed, load_slice, TRY_CAST(regexp_extract(trim(CAST(Season_year AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER) AS season FROM player_feed
+  UNION ALL SELECT 'schedule_feed', load_slice, TRY_CAST(regexp_extract(trim(CAST(Season_Year AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER) FROM schedule_feed
+  UNION ALL SELECT 'appearance_feed', load_slice, TRY_CAST(regexp_extract(trim(CAST(Season_year AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER) FROM appearance_feed)
+SELECT feed, load_slice, count(*) AS rows,
+       count(*) FILTER (WHERE season < TRY_CAST(regexp_extract(trim(CAST(load_slice AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER)) AS late_rows,
+       count(*) FILTER (WHERE season IS NULL) AS unknown_season
+FROM s WHERE load_slice <> 'all' GROUP BY feed, load_slice
+"""

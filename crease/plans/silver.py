@@ -138,3 +138,41 @@ def match_keys_by_arrival(schedule: DataFrame) -> DataFrame:
 
 def match_surrogate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     return match_keys_by_arrival(read_table(spark, feed_dir, "schedule_feed"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+TEAM_SHORT_NAMES_SQL = """
+SELECT Team_Name,
+       upper(array_to_string(list_transform(list_filter(string_split(Team_Name, ' '), lambda w: w <> ''),
+                                            lambda w: left(w, 1)), '')) AS Team_Name_Short
+FROM (SELECT DISTINCT Team_Name FROM team_feed WHERE Team_Name IS NOT NULL)
+"""
+
+NORMALISED_RESULTS_SQL = """
+SELECT match_id, load_slice, Toss_Name,
+       CASE WHEN Win_Type = 'run' THEN 'runs' ELSE Win_Type END AS Win_Type, Outcome_Type
+FROM (SELECT match_id, load_slice, lower(Toss_Name) AS Toss_Name,
+             CASE WHEN lower(Outcome_Type) = 'tied' THEN 'tie' ELSE lower(Win_Type) END AS Win_Type,
+             lower(Outcome_Type) AS Outcome_Type
+      FROM status_feed)
+WHERE Outcome_Type <> 'abandoned'
+"""
+
+RESULTS_NUMERIC_SQL = """
+SELECT match_id, load_slice, TRY_CAST(regexp_extract(trim(CAST(ManOfMach AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS BIGINT) AS ManOfMach, TRY_CAST(regexp_extract(trim(CAST(Win_Margin AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER) AS Win_Margin
+FROM status_feed
+"""
+
+APPEARANCE_FLAGS_SQL = """
+SELECT Match_Id, Player_Id, load_slice,
+       coalesce(TRY_CAST(regexp_extract(trim(CAST(is_manofThematch AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS BIGINT) = 1, false) AS is_manofThematch,
+       coalesce(TRY_CAST(regexp_extract(trim(CAST(IsPlayers_Team_won AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS BIGINT) = 1, false) AS IsPlayers_Team_won
+FROM appearance_feed
+"""
+
+MATCH_DATES_SQL = """
+SELECT match_id, load_slice, match_date AS match_date_text, CASE WHEN regexp_full_match(match_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(match_date, '%m/%d/%Y') AS DATE) END AS match_date,
+       (match_date IS NULL OR CASE WHEN regexp_full_match(match_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(match_date, '%m/%d/%Y') AS DATE) END IS NOT NULL) AS valid
+FROM schedule_feed
+"""

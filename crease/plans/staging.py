@@ -31,3 +31,23 @@ def staged_changes_since(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def latest_staged_version(spark: SparkSession, feed_dir: str) -> DataFrame:
     return latest_version(stage_all_slices(LeagueRun.fresh(spark, feed_dir)))
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+STAGED_SLICES_SQL = """
+SELECT TRY_CAST(regexp_extract(trim(CAST(match_id AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS BIGINT) AS match_id, Toss_winner, match_winner, Toss_Name, Win_Type, Outcome_Type,
+       ManOfMach, Win_Margin,
+       CAST(CASE load_slice WHEN 'all' THEN 1 ELSE 1 + dense_rank() OVER (ORDER BY load_slice) END AS INTEGER)
+         AS _commit_version,
+       'insert' AS _change_type
+FROM status_feed
+"""
+
+STAGED_CHANGES_SQL = """
+SELECT * FROM (""" + STAGED_SLICES_SQL + """) WHERE _commit_version >= 3
+"""
+
+LATEST_VERSION_SQL = """
+SELECT max(_commit_version) AS latest_version FROM (""" + STAGED_SLICES_SQL + """)
+"""

@@ -35,8 +35,12 @@ class FeedSpec:
     as_text: bool = False
 
 
-_CSV_TEXT = {"header": "true", "inferSchema": "false"}
-_CSV_INFER = {"header": "true", "inferSchema": "true"}
+# Marker written for NULL in landed CSV, so that empty text survives the
+# round trip as empty text instead of turning into NULL.
+CSV_NULL = "\\N"
+
+_CSV_TEXT = {"header": "true", "inferSchema": "false", "nullValue": CSV_NULL}
+_CSV_INFER = {"header": "true", "inferSchema": "true", "nullValue": CSV_NULL}
 
 FEEDS: dict[str, FeedSpec] = {
     "team_feed": FeedSpec("team_feed", "csv", _CSV_TEXT),
@@ -98,11 +102,12 @@ class LandedFeed:
 
 
 # CSV writer options that keep every value as sent: no whitespace trimming,
-# NULL as an empty field and an empty string quoted.
+# NULL as the marker and an empty string quoted.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": CSV_NULL,
 }
 
 

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from crease.functions.text import concat_label
 from crease.operators.joins import lookup_join
 from crease.session import path_exists
-from crease.sources.feeds import CSV_WRITE_OPTIONS
+from crease.sources.feeds import CSV_NULL, CSV_WRITE_OPTIONS
 from crease.streaming.expectations import (
     dropped_rows,
     expect,
@@ -59,8 +59,8 @@ SILVER_COLUMNS = ["match_id", "over_id", "innings_no", "team_batting", "team_bow
 
 # Row rules of the bronze layer, over the columns as sent.
 BRONZE_RULES = [
-    expect_or_drop("valid ball", F.col("Ball_id") <= F.lit(6)),
-    expect("valid match", F.col("MatcH_id").isNotNull()),
+    expect_or_drop("valid ball", "Ball_id <= 6"),
+    expect("valid match", "MatcH_id IS NOT NULL"),
 ]
 
 BATCH = "batch"
@@ -83,7 +83,8 @@ def export_csv(df: DataFrame, folder: str, files: int | None = None) -> None:
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read headed CSV back, inferring the narrowest types."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(folder)
+    return (spark.read.option("header", True).option("inferSchema", True).option("nullValue", CSV_NULL)
+            .csv(folder))
 
 
 @dataclass
@@ -119,7 +120,7 @@ class DeliveryPaths:
 def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: int | None = None,
                schema: str = DELIVERY_SCHEMA) -> None:
     """Drain the landing folder into bronze once (``availableNow``)."""
-    reader = spark.readStream.schema(schema).option("header", True)
+    reader = spark.readStream.schema(schema).option("header", True).option("nullValue", CSV_NULL)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.csv(paths.landing)

@@ -112,3 +112,44 @@ def orphan_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 __all__ = ["read_log"]
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+DELIVERY_QUARANTINE_SQL = """
+SELECT MatcH_id, Over_id, Ball_id, Innings_No, Extra_Type, Match_Date, 'valid ball' AS rule
+FROM deliveries WHERE Ball_id IS NULL OR Ball_id > 6
+"""
+
+DELIVERY_BRONZE_SQL = """
+SELECT MatcH_id AS match_id, Over_id AS over_id, Ball_id, Innings_No AS innings_no,
+       Team_Batting AS team_batting, Team_Bowling AS team_bowling, Striker_Batting_Position, Extra_Type,
+       Runs_Scored AS runs_scored, Extra_runs, Wides, Legbyes, Byes, Noballs, Penalty, Bowler_Extras,
+       Out_type AS out_type, Caught, Bowled, Run_out, LBW, Retired_hurt, Stumped, caught_and_bowled,
+       hit_wicket, ObstructingFeild, Bowler_Wicket, Match_Date AS match_date, Season AS season, Striker,
+       Non_Striker, Bowler, Player_Out, Fielders, Striker_match_SK, StrikerSK, NonStriker_match_SK,
+       NONStriker_SK, Fielder_match_SK, Fielder_SK, Bowler_match_SK, BOWLER_SK, PlayerOut_match_SK,
+       BattingTeam_SK, BowlingTeam_SK, Keeper_Catch, Player_out_sk, MatchDateSK
+FROM deliveries WHERE Ball_id <= 6
+"""
+
+DELIVERY_SILVER_SQL = """
+SELECT MatcH_id AS match_id, Over_id AS over_id, Innings_No AS innings_no, Team_Batting AS team_batting,
+       Team_Bowling AS team_bowling, Runs_Scored AS runs_scored, Out_type AS out_type,
+       Match_Date AS match_date, Season AS season
+FROM deliveries WHERE Ball_id <= 6
+"""
+
+DELIVERY_EXPECTATIONS_SQL = """
+SELECT 'valid ball' AS rule, 'drop' AS action, count(*) AS rows,
+       count(*) FILTER (WHERE Ball_id IS NULL OR Ball_id > 6) AS violations,
+       count(*) FILTER (WHERE Ball_id IS NULL OR Ball_id > 6) AS dropped FROM deliveries
+UNION ALL
+SELECT 'valid match', 'warn', count(*), count(*) FILTER (WHERE MatcH_id IS NULL), 0 FROM deliveries
+"""
+
+DELIVERY_CSV_EXPORT_SQL = """
+SELECT CAST(MatcH_id AS INTEGER) AS MatcH_id, Over_id, Ball_id, Runs_Scored, Team_Batting, Out_type,
+       Match_Date, Season
+FROM deliveries
+"""
