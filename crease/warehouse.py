@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _POINTER_SCHEMA = "table string, version int, path string"
 
@@ -82,12 +83,16 @@ class Warehouse:
         (self.spark.createDataFrame([(name, version, path)], _POINTER_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_current/{name}"))
         self._current[name] = (version, path)
-        self._register(name, path)
+        self._register(name, path, df.schema)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _register(self, name: str, path: str) -> None:
+    def _register(self, name: str, path: str, schema: StructType) -> None:
+        """Name the snapshot in the catalog; an empty snapshot keeps its schema."""
         if not self.database:
             return
         qualified = f"`{self.database}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")
+        try:
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")
+        except AnalysisException:
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet", schema=schema)
