@@ -75,10 +75,14 @@ def bronze_schema() -> str:
     return ", ".join(out)
 
 
-def export_csv(df: DataFrame, folder: str, files: int | None = None) -> None:
-    """Overwrite ``folder`` with headed CSV files, values kept as they are."""
+def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str = "overwrite") -> None:
+    """Write headed CSV files into ``folder``, values kept as they are.
+
+    ``overwrite`` empties the folder first; ``append`` adds new files next to
+    the ones already there, as an upstream system delivering more data does.
+    """
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(folder)
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
