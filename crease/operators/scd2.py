@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.dates import OPEN_END, validity_end_date
-from crease.operators.keys import max_key, with_surrogate_keys
+from crease.operators.keys import KeySequence
 from crease.session import BROADCAST_ROW_LIMIT, row_count_at_most
 
 
@@ -41,7 +41,8 @@ def scd2_initial(rows: DataFrame, key: str, tracked: str, start: str = "effc_sta
 
 def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surrogate_key: str,
                start: str = "effc_start_dt", end: str = "effc_end_dt",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               limit: int = BROADCAST_ROW_LIMIT, batch_rows: int | None = None,
+               sequence: KeySequence | None = None) -> DataFrame:
     """Apply one batch (one row per key, with ``start``) to the dimension.
 
     Against the key's open row:
@@ -53,10 +54,13 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
     * different value, same start: correct the open row in place;
     * earlier start: no change if the row valid on that date has the value,
       otherwise :class:`HistoryConflict` is raised.
+
+    ``batch_rows`` (if already counted) and ``sequence`` (the last surrogate
+    key given) save a count of the batch and a scan of the dimension.
     """
     attrs = [c for c in dim.columns if c not in (surrogate_key, start, end)]
     b = batch.select(*attrs, start)
-    small = row_count_at_most(b, limit) is not None
+    small = batch_rows <= limit if batch_rows is not None else row_count_at_most(b, limit) is not None
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -99,7 +103,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
         ])
         inserts = (met.where(F.col("__action").isin("insert", "close_insert"))
                    .select(*attrs, start, F.lit(OPEN_END).alias(end)))
-        inserts = with_surrogate_keys(inserts, surrogate_key, max_key(dim, surrogate_key))
+        inserts = (sequence or KeySequence()).next_keys(dim, inserts, surrogate_key)
         return kept.unionByName(inserts.select(*dim.columns))
     finally:
         met.unpersist()

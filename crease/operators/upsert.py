@@ -17,17 +17,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.operators.keys import max_key, with_surrogate_keys
+from crease.operators.keys import KeySequence
 from crease.session import BROADCAST_ROW_LIMIT, row_count_at_most
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_key: str | None = None,
            renames: Mapping[str, str] | None = None, limit: int = BROADCAST_ROW_LIMIT,
-           source_rows: int | None = None) -> DataFrame:
+           source_rows: int | None = None, sequence: KeySequence | None = None) -> DataFrame:
     """New content of ``target`` after merging ``source`` on ``keys``.
 
     ``source_rows``, when the caller already counted the batch (its gate
-    does), saves counting it again for the broadcast decision.
+    does), saves counting it again for the broadcast decision.  ``sequence``
+    carries the table's last surrogate key between loads; without it the
+    table's largest key is looked up.
     """
     keys = list(keys)
     if renames:
@@ -52,7 +54,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_
         present = target.select(*keys)
     new_rows = src.join(present, keys, "left_anti")
     if surrogate_key is not None:
-        new_rows = with_surrogate_keys(new_rows, surrogate_key, max_key(target, surrogate_key))
+        new_rows = (sequence or KeySequence()).next_keys(target, new_rows, surrogate_key)
     return updated.unionByName(new_rows.select(*target.columns))
 
 

@@ -63,7 +63,7 @@ class LeagueRun:
                 self._feeds[name] = LandedFeed(self.spark, landing, spec, slices)
             return self._feeds[name]
 
-    def once(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def once(self, key: str, build: Callable[[], object]):
         """Build a table once per run, even when several threads ask for it."""
         with self._lock(key):
             if key not in self._memo:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from crease.functions.dates import is_malformed_mdy, parse_mdy, season_start_date
 from crease.functions.numbers import flag_to_boolean, lenient_int
 from crease.functions.text import name_initials
-from crease.operators.keys import with_surrogate_keys
+from crease.operators.keys import KeySequence, assign_surrogate_keys
 from crease.operators.quality import (
     Check,
     GateFailed,
@@ -71,7 +71,7 @@ class FeedLoad:
     raw_checks: Callable[[], list[Check]] = lambda: []
     pre_stage: Callable[[DataFrame], DataFrame] = lambda df: df
     history_shape: Callable[[DataFrame], DataFrame] | None = None
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    merge: Callable[..., DataFrame] | None = None
 
     @property
     def silver_columns(self) -> list[str]:
@@ -90,6 +90,7 @@ class SliceOutcome:
 class LoadReport:
     table: DataFrame
     slices: list[SliceOutcome] = field(default_factory=list)
+    last_key: int | None = None
 
 
 def gate(df: DataFrame, checks: list[Check]) -> None:
@@ -164,9 +165,9 @@ def _player_history_shape(cleaned: DataFrame) -> DataFrame:
     return scd2_initial(rows.select(*_PLAYER_ATTRS, "effc_start_dt"), "Player_Id", "Player_team")
 
 
-def _player_merge(table: DataFrame, cleaned: DataFrame) -> DataFrame:
+def _player_merge(table: DataFrame, cleaned: DataFrame, rows: int, sequence: KeySequence) -> DataFrame:
     return scd2_merge(table, cleaned.select(*_PLAYER_ATTRS, "effc_start_dt"), "Player_Id", "Player_team",
-                      "Player_SK")
+                      "Player_SK", batch_rows=rows, sequence=sequence)
 
 
 PLAYER = FeedLoad(
@@ -299,18 +300,24 @@ def history_load(run: LeagueRun, load: FeedLoad, process: str) -> LoadReport:
             cleaned = load.clean(batch)
             gate(cleaned, load.checks(True))
             shaped = load.history_shape(cleaned) if load.history_shape else cleaned
-            rows = with_surrogate_keys(shaped, load.surrogate_key).select(*load.silver_columns)
+            keyed, last = assign_surrogate_keys(shaped, load.surrogate_key)
+            rows = keyed.select(*load.silver_columns)
     except (GateFailed, HistoryConflict) as exc:
         outcome = SliceOutcome(HISTORY_SLICE, 1, False, str(exc))
-        rows = run.spark.createDataFrame([], load.silver_schema)
+        rows, last = run.spark.createDataFrame([], load.silver_schema), 0
     table = run.wh.write(rows, load.table)
-    return LoadReport(table, [outcome])
+    return LoadReport(table, [outcome], last)
 
 
-def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame) -> LoadReport:
-    """Apply every increment after the history slice, in order, to ``start``."""
+def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
+                     last_key: int | None = None) -> LoadReport:
+    """Apply every increment after the history slice, in order, to ``start``.
+
+    ``last_key`` is the largest surrogate key in ``start`` when known.
+    """
     feed = run.feed(load.feed)
     table = start
+    sequence = KeySequence(last_key)
     if load.merge is None:
         table = run.wh.write(collapse_repeats(start, load.surrogate_key), load.table)
     report = LoadReport(table)
@@ -323,14 +330,16 @@ def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFr
                 cleaned = pin(load.clean(batch).dropDuplicates())
                 rows = batch_gate(cleaned, load.checks(False), load.keys)
                 if load.merge is not None:
-                    merged = load.merge(table, cleaned)
+                    merged = load.merge(table, cleaned, rows, sequence)
                 else:
-                    merged = upsert(table, cleaned, load.keys, load.surrogate_key, source_rows=rows)
+                    merged = upsert(table, cleaned, load.keys, load.surrogate_key, source_rows=rows,
+                                    sequence=sequence)
                 table = run.wh.write(merged.select(*load.silver_columns), load.table)
             report.slices.append(SliceOutcome(name, version, True))
         except (GateFailed, HistoryConflict) as exc:
             report.slices.append(SliceOutcome(name, version, False, str(exc)))
     report.table = table
+    report.last_key = sequence.last
     return report
 
 
@@ -342,17 +351,21 @@ INCREMENT_PROCESS = {"team": "team_incremental_upsert", "player": "player_increm
                      "appearance": "appearance_incremental_upsert"}
 
 
+def _history_report(run: LeagueRun, name: str) -> LoadReport:
+    return run.once(f"history:{name}", lambda: history_load(run, LOADS[name], HISTORY_PROCESS[name]))
+
+
 def history_table(run: LeagueRun, name: str) -> DataFrame:
     """Silver table after the history load of feed ``name`` (once per run)."""
-    return run.once(f"history:{name}",
-                    lambda: history_load(run, LOADS[name], HISTORY_PROCESS[name]).table)
+    return _history_report(run, name).table
 
 
 def silver_table(run: LeagueRun, name: str) -> DataFrame:
     """Silver table after the history load and every increment (once per run)."""
     def build() -> DataFrame:
-        start = history_table(run, name)
-        return incremental_load(run, LOADS[name], INCREMENT_PROCESS[name], start).table
+        history = _history_report(run, name)
+        return incremental_load(run, LOADS[name], INCREMENT_PROCESS[name], history.table,
+                                history.last_key).table
     return run.once(f"silver:{name}", build)
 
 
