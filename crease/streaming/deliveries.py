@@ -29,8 +29,8 @@ from crease.streaming.expectations import (
     dropped_rows,
     expect,
     expect_or_drop,
-    expectation_counts,
     kept_rows,
+    observe_rules,
     total_counts,
 )
 
@@ -135,12 +135,13 @@ def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: i
             return
         batch.persist()
         try:
-            counts = expectation_counts(batch, BRONZE_RULES)
+            # The rule counts ride along with the bronze write: one pass.
+            observed, counts = observe_rules(batch, BRONZE_RULES, f"delivery_rules_{batch_id}")
+            (kept_rows(observed, BRONZE_RULES).withColumnsRenamed(RENAMES).write.mode("overwrite")
+             .parquet(f"{paths.bronze}/{BATCH}={batch_id}"))
             (dropped_rows(batch, BRONZE_RULES).write.mode("overwrite")
              .parquet(f"{paths.quarantine}/{BATCH}={batch_id}"))
-            (kept_rows(batch, BRONZE_RULES).withColumnsRenamed(RENAMES).write.mode("overwrite")
-             .parquet(f"{paths.bronze}/{BATCH}={batch_id}"))
-            counts.coalesce(1).write.mode("overwrite").parquet(log_part)
+            counts().coalesce(1).write.mode("overwrite").parquet(log_part)
         finally:
             batch.unpersist()
 

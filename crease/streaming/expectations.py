@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -46,6 +48,28 @@ def expectation_counts(batch: DataFrame, rules: Sequence[Expectation]) -> DataFr
                     .cast("bigint").alias("dropped")))
 
 
+COUNTS_SCHEMA = "rule string, action string, rows bigint, violations bigint, dropped bigint"
+
+
+def observe_rules(batch: DataFrame, rules: Sequence[Expectation],
+                  name: str) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Attach rule counts to ``batch`` so they are taken by its next action.
+
+    Returns the observed frame and a function that, once that action has run,
+    gives the counts as ``rule, action, rows, violations, dropped``.
+    """
+    obs = Observation(name)
+    observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"),
+                             *[F.count_if(~r.holds).alias(f"v{i}") for i, r in enumerate(rules)])
+
+    def counts() -> DataFrame:
+        got = obs.get
+        rows = [(r.name, r.action, int(got["rows"]), int(got[f"v{i}"]),
+                 int(got[f"v{i}"]) if r.action == "drop" else 0) for i, r in enumerate(rules)]
+        return batch.sparkSession.createDataFrame(rows, COUNTS_SCHEMA)
+    return observed, counts
+
+
 def kept_rows(batch: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     keep = F.lit(True)
     for r in rules:

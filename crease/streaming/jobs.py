@@ -30,7 +30,7 @@ from crease.streaming.deliveries import (
 
 # Landing files written per run and files taken per micro-batch.
 LANDING_FILES = 8
-FILES_PER_BATCH = 3
+FILES_PER_BATCH = 4
 
 
 def land_deliveries(spark: SparkSession, feed_dir: str, root: str) -> DeliveryPaths:
