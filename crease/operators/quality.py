@@ -136,6 +136,17 @@ def quality_report(df: DataFrame, checks: Sequence[Check], group_by: Sequence[st
                     (F.col("violations") == 0).alias("passed")))
 
 
+def any_violation(df: DataFrame, check: Check) -> DataFrame:
+    """One row: whether any row breaks ``check``; NULL for empty input."""
+    return df.agg(F.bool_or(F.coalesce(check.violated, F.lit(False))).alias("any_violation"))
+
+
+def violation_count(df: DataFrame, check: Check) -> DataFrame:
+    """One row: the number of rows for which ``check`` is broken (NULL results
+    are not counted)."""
+    return df.agg(F.count_if(check.violated).alias("violations"))
+
+
 def failures(report: DataFrame) -> list[dict]:
     """Failing rows of a report, collected (a report is small)."""
     return [r.asDict() for r in report.where(~F.col("passed")).collect()]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from crease.operators.quality import (
     GateFailed,
     allowed_values,
+    any_violation,
+    violation_count,
     date_in_range,
     enforce,
     greater_than,
@@ -67,3 +69,9 @@ def test_date_range_both_bounds_fail(spark):
                                "d date")
     check = date_in_range("d", F.col("d"), dt.date(2008, 1, 1), dt.date(2020, 1, 1))
     assert quality_report(df, [check]).first().violations == 2
+
+
+def test_any_violation_and_count(spark, column):
+    assert any_violation(column, not_null("c")).first()[0] is True
+    assert any_violation(column.limit(0), not_null("c")).first()[0] is None
+    assert violation_count(column, greater_than("c", 5)).first()[0] == 2
