@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.dates import parse_mdy
 from crease.functions.numbers import is_lenient_int, lenient_int
-from crease.operators.quality import Check, allowed_values, date_in_range, min_age, not_null, quality_report
+from crease.operators.quality import allowed_values, date_in_range, min_age, not_null, quality_report
 from crease.plans.loads import AGE_AS_OF, MIN_AGE, TOSS_VALUES, WIN_TYPE_VALUES, normalise_result_values
 from crease.sources.feeds import HISTORY_SLICE
 from crease.sources.files import read_table
@@ -118,18 +118,6 @@ def late_arrivals_report(spark: SparkSession, feed_dir: str) -> DataFrame:
         part = late_rows(feed, read_table(spark, feed_dir, feed), season)
         out = part if out is None else out.unionByName(part)
     return out
-
-
-__all__ = [
-    "Check",
-    "feed_key_null_report",
-    "late_arrivals_report",
-    "player_min_age_check",
-    "schedule_date_range_check",
-    "status_quality_report",
-]
-
-
 # Reference SQL (DuckDB, tables as views) stating what each report returns.
 
 STATUS_QUALITY_SQL = """

@@ -54,11 +54,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    return df.checkpoint(eager=True)
-
-
 def pin(df: DataFrame) -> DataFrame:
     """Keep ``df``'s computed partitions (memory, spilling to disk).
 

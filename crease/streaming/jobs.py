@@ -21,7 +21,6 @@ from crease.streaming.deliveries import (
     orphan_counts,
     read_bronze,
     read_exported_csv,
-    read_log,
     read_quarantine,
     read_silver,
     run_bronze,
@@ -111,9 +110,6 @@ def orphan_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
     return orphan_counts(read_silver(spark, paths), build_match_stats(run))
 
 
-__all__ = ["read_log"]
-
-
 # Reference SQL (DuckDB, tables as views) stating what each job returns.
 
 DELIVERY_QUARANTINE_SQL = """

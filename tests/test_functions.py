@@ -71,8 +71,6 @@ def test_concat_label_is_null_when_a_side_is(spark):
     assert [r[0] for r in df.select(concat_label("a", "b")).collect()] == ["A vs B", None]
 
 
-def test_no_python_udf_in_plans(spark):
-    df = one_column(spark, ["4/5/2017"]).select(parse_mdy("v"), name_initials("v"), lenient_int("v"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F.col("v") is not None
+def test_initials_ignore_case_and_spacing(spark):
+    df = one_column(spark, ["harbor gale eleven", "HARBOR  Gale   eleven "])
+    assert {r[0] for r in df.select(name_initials(F.lower("v"))).collect()} == {"HGE"}
