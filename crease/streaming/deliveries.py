@@ -75,14 +75,21 @@ def bronze_schema() -> str:
     return ", ".join(out)
 
 
-def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str = "overwrite") -> None:
+def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str = "overwrite",
+               rows_per_file: int | None = None) -> None:
     """Write headed CSV files into ``folder``, values kept as they are.
 
-    ``overwrite`` empties the folder first; ``append`` adds new files next to
-    the ones already there, as an upstream system delivering more data does.
+    ``files`` reshuffles into that many files (small inputs, tests);
+    ``rows_per_file`` caps file size without a shuffle, so the number of files
+    grows with the data.  ``overwrite`` empties the folder first; ``append``
+    adds new files next to the ones already there, as an upstream system
+    delivering more data does.
     """
     out = df.repartition(files) if files else df
-    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(folder)
+    writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.csv(folder)
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,3 +208,23 @@ def orphan_counts(silver: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def expectation_totals(spark: SparkSession, paths: DeliveryPaths) -> DataFrame:
     return total_counts(read_log(spark, paths))
+
+
+# Dismissal texts that do not take a wicket: no dismissal, and a batter who
+# retires hurt.
+NOT_WICKETS = ["Not Applicable", "retired hurt"]
+
+
+def innings_summary(silver: DataFrame) -> DataFrame:
+    """Balls, runs off the bat and wickets per match and innings.
+
+    A plain grouped aggregation: partial aggregation on the map side folds
+    each match's balls before the shuffle, so a match holding a large share
+    of the rows costs one row per task, not a hot task.
+    """
+    wicket = F.col("out_type").isNotNull() & ~F.col("out_type").isin(NOT_WICKETS)
+    return (silver.groupBy("match_id", "innings_no")
+            .agg(F.count(F.lit(1)).alias("balls"),
+                 F.sum("runs_scored").cast("bigint").alias("runs"),
+                 F.count_if(wicket).alias("wickets"),
+                 F.max("season").alias("season")))

@@ -2,7 +2,7 @@
 
 The deliveries table is first exported as headed CSV files into the stream's
 landing folder, as the upstream system delivers them; the stream then drains
-that folder in micro-batches of a few files each.
+that folder in micro-batches of up to ``FILES_PER_BATCH`` files.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from crease.streaming.deliveries import (
     expectation_totals,
     export_csv,
     gold_rows,
+    innings_summary,
     orphan_counts,
     read_bronze,
     read_exported_csv,
@@ -27,14 +28,15 @@ from crease.streaming.deliveries import (
     run_silver,
 )
 
-# Landing files written per run and files taken per micro-batch.
-LANDING_FILES = 8
-FILES_PER_BATCH = 4
+# Rows per landed CSV file (the file count grows with the data, no shuffle)
+# and files taken per micro-batch.
+ROWS_PER_FILE = 250_000
+FILES_PER_BATCH = 64
 
 
 def land_deliveries(spark: SparkSession, feed_dir: str, root: str) -> DeliveryPaths:
     paths = DeliveryPaths(root)
-    export_csv(read_table(spark, feed_dir, "deliveries"), paths.landing, files=LANDING_FILES)
+    export_csv(read_table(spark, feed_dir, "deliveries"), paths.landing, rows_per_file=ROWS_PER_FILE)
     return paths
 
 
@@ -105,6 +107,11 @@ def delivery_gold(spark: SparkSession, feed_dir: str) -> DataFrame:
                        "runs_scored", "out_type", "match_date", "season", "match_winner")
 
 
+def delivery_innings_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Balls, runs and wickets per match innings from silver deliveries."""
+    return innings_summary(read_silver(spark, stream_deliveries(spark, feed_dir)))
+
+
 def orphan_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
     run, paths = _gold_inputs(spark, feed_dir)
     return orphan_counts(read_silver(spark, paths), build_match_stats(run))
@@ -149,3 +156,12 @@ SELECT CAST(MatcH_id AS INTEGER) AS MatcH_id, Over_id, Ball_id, Runs_Scored, Tea
        Match_Date, Season
 FROM deliveries
 """
+
+INNINGS_SUMMARY_SQL = """
+SELECT MatcH_id AS match_id, Innings_No AS innings_no, count(*) AS balls, sum(Runs_Scored) AS runs,
+       count(*) FILTER (WHERE Out_type IS NOT NULL AND Out_type NOT IN ('Not Applicable', 'retired hurt'))
+         AS wickets,
+       max(Season) AS season
+FROM deliveries WHERE Ball_id <= 6
+GROUP BY MatcH_id, Innings_No
+"""
