@@ -67,8 +67,11 @@ def reset_tables(run: LeagueRun) -> DataFrame:
                   f"TBLPROPERTIES ('layer' = '{layer}', 'domain' = 'league') LOCATION '{path}'")
         created.append((name, layer, len(spark.table(f"`{db}`.`{name}`").columns), comment))
     listing = spark.createDataFrame(created, "table string, layer string, columns int, comment string")
-    rows = spark.createDataFrame(
-        [(name, spark.table(f"`{db}`.`{name}`").count()) for name, *_ in created], "table string, rows bigint")
+    counts = [spark.table(f"`{db}`.`{name}`").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table"), "rows") for name, *_ in created]
+    rows = counts[0]
+    for c in counts[1:]:
+        rows = rows.unionByName(c)
     return listing.join(rows, "table")
 
 
