@@ -41,6 +41,6 @@ def schema_json(catalog: DataFrame) -> DataFrame:
 
 
 def export_schema_json(catalog: DataFrame, path: str) -> None:
-    """Write one text file per table, in a folder per table."""
-    (schema_json(catalog).repartition("Table").write.mode("overwrite")
+    """Write one text file per table, in a folder per table, into a new folder."""
+    (schema_json(catalog).repartition("Table").write.mode("errorifexists")
      .partitionBy("Table").text(path))

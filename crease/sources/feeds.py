@@ -118,7 +118,7 @@ def land_feed(df: DataFrame, root: str, spec: FeedSpec, column: str = "load_slic
     folders; :class:`LandedFeed` reads one such folder at a time.  Returns the
     slices in load order.
     """
-    writer = df.write.mode("overwrite").partitionBy(column)
+    writer = df.write.mode("errorifexists").partitionBy(column)
     if spec.file_format == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
     writer.format(spec.file_format).save(f"{root.rstrip('/')}/{spec.name}")

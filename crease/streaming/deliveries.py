@@ -75,15 +75,15 @@ def bronze_schema() -> str:
     return ", ".join(out)
 
 
-def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str = "overwrite",
+def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str = "errorifexists",
                rows_per_file: int | None = None) -> None:
     """Write headed CSV files into ``folder``, values kept as they are.
 
     ``files`` reshuffles into that many files (small inputs, tests);
     ``rows_per_file`` caps file size without a shuffle, so the number of files
-    grows with the data.  ``overwrite`` empties the folder first; ``append``
-    adds new files next to the ones already there, as an upstream system
-    delivering more data does.
+    grows with the data.  By default the folder must not exist yet, so
+    nothing already there is ever removed; ``append`` adds new files next to
+    the ones already there, as an upstream system delivering more data does.
     """
     out = df.repartition(files) if files else df
     writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
@@ -142,6 +142,8 @@ def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: i
             return
         batch.persist()
         try:
+            # Folders of this batch id are this stream's own; a replay after a
+            # crash replaces what the failed attempt left.
             # The rule counts ride along with the bronze write: one pass.
             observed, counts = observe_rules(batch, BRONZE_RULES, f"delivery_rules_{batch_id}")
             (kept_rows(observed, BRONZE_RULES).withColumnsRenamed(RENAMES).write.mode("overwrite")
