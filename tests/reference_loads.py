@@ -78,9 +78,10 @@ class Rejected(Exception):
 def upsert_chain(rows, clean, gate, key, history_gate=None):
     """History rows (repeats kept) then increments merged by key.
 
-    Returns (history rows, final rows as a list of dicts without keys)."""
+    Returns (history rows, final rows without keys, rejected slices)."""
     by_slice = {s: [r for r in rows if r["load_slice"] == s] for s in slices(rows)}
     history = []
+    rejected = []
     raw = by_slice.get("all", [])
     try:
         cleaned = clean(raw)
@@ -88,6 +89,7 @@ def upsert_chain(rows, clean, gate, key, history_gate=None):
         history = cleaned
     except Rejected:
         history = []
+        rejected.append("all")
     # Merge semantics: a source row replaces every table row with its key.
     table = list({tuple(sorted(x.items())): x for x in history}.values())
     for name, raw in by_slice.items():
@@ -100,6 +102,7 @@ def upsert_chain(rows, clean, gate, key, history_gate=None):
             if len(keys) != len(set(keys)):
                 raise Rejected("duplicate key")
         except Rejected:
+            rejected.append(name)
             continue
         for r in cleaned:
             hits = [i for i, t in enumerate(table) if key(t) == key(r)]
@@ -107,7 +110,7 @@ def upsert_chain(rows, clean, gate, key, history_gate=None):
                 table[i] = r
             if not hits:
                 table.append(r)
-    return history, table
+    return history, table, rejected
 
 
 def team(folder):
@@ -191,6 +194,11 @@ PLAYER_ATTRS = ["Player_Id", "Player_Name", "DOB", "Batting_hand", "Bowling_skil
 
 def players(folder):
     """Final type-2 dimension rows (without surrogate keys) after all slices."""
+    return players_with_rejections(folder)[0]
+
+
+def players_with_rejections(folder):
+    """Final dimension rows and the slices the loads reject."""
     rows = read(folder, "player_feed")
     by_slice = {s: [r for r in rows if r["load_slice"] == s] for s in slices(rows)}
 
@@ -213,6 +221,7 @@ def players(folder):
         return list({tuple(sorted(x.items(), key=lambda kv: kv[0])): x for x in out}.values())
 
     dim = []
+    rejected = []
     try:
         hist = clean(by_slice.get("all", []))
         if len({(r["Player_Id"], r["start"]) for r in hist}) != len(hist):
@@ -227,6 +236,7 @@ def players(folder):
                 dim.append({**{c: r[c] for c in PLAYER_ATTRS}, "start": r["start"], "end": end})
     except Rejected:
         dim = []
+        rejected.append("all")
     for name, raw in by_slice.items():
         if name == "all":
             continue
@@ -255,5 +265,6 @@ def players(folder):
                         raise Rejected("history")
             dim = new
         except Rejected:
+            rejected.append(name)
             continue
-    return dim
+    return dim, rejected

@@ -32,7 +32,7 @@ def keys_ok(df, column):
 ])
 def test_upsert_loads_match_replay(spark, folder, feed, history, current, key):
     path = data_dir(folder)
-    want_history, want_final = getattr(ref, feed)(path)
+    want_history, want_final, _ = getattr(ref, feed)(path)
     hist = history(spark, path)
     final = current(spark, path)
     columns = [c for c in hist.columns if c != key]
