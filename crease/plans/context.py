@@ -10,8 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators.audit import AuditLog
-from crease.session import new_run_dir
-from crease.sources.feeds import FEEDS, LandedFeed, land_feed
+from crease.session import new_run_dir, write_completed
+from crease.sources.feeds import FEEDS, LandedFeed, land_feed, slices_in_order
 from crease.sources.files import read_table
 from crease.warehouse import Warehouse
 
@@ -20,9 +20,11 @@ from crease.warehouse import Warehouse
 class LeagueRun:
     """One run of the warehouse over the feed tables in ``feed_dir``.
 
-    Tables are written under a fresh folder of the shared folder.  Feeds are
-    landed once per run in their delivery formats (CSV, JSON lines, Parquet)
-    and read back slice by slice, as the loads receive them.
+    Tables are written under ``root`` (:meth:`fresh` takes a new folder of
+    the shared folder).  Feeds are landed once in their delivery formats
+    (CSV, JSON lines, Parquet) and read back slice by slice, as the loads
+    receive them.  A run built over the root of an earlier, stopped run
+    reuses its landed feeds and tables and continues where it stopped.
     """
 
     spark: SparkSession
@@ -59,8 +61,10 @@ class LeagueRun:
             if name not in self._feeds:
                 spec = FEEDS[name]
                 landing = f"{self.root}/landing"
-                slices = land_feed(self.table(name), landing, spec)
-                self._feeds[name] = LandedFeed(self.spark, landing, spec, slices)
+                source = self.table(name)
+                if not write_completed(self.spark, f"{landing}/{spec.name}"):
+                    land_feed(source, landing, spec)
+                self._feeds[name] = LandedFeed(self.spark, landing, spec, slices_in_order(source))
             return self._feeds[name]
 
     def once(self, key: str, build: Callable[[], object]):

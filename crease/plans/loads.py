@@ -51,6 +51,11 @@ TOSS_VALUES = ["bat", "field"]
 WIN_TYPE_VALUES = ["runs", "wickets", "tie", "no result"]
 
 
+# Notes kept with snapshots: the history repeats were collapsed; a slice was rejected.
+COLLAPSED = "collapsed"
+REJECTED = "rejected:"
+
+
 class TargetNotEmpty(Exception):
     """A one-time history load found rows already in its target."""
 
@@ -305,24 +310,40 @@ def history_load(run: LeagueRun, load: FeedLoad, process: str) -> LoadReport:
     except (GateFailed, HistoryConflict) as exc:
         outcome = SliceOutcome(HISTORY_SLICE, 1, False, str(exc))
         rows, last = run.spark.createDataFrame([], load.silver_schema), 0
-    table = run.wh.write(rows, load.table)
+    table = run.wh.write(rows, load.table, note=HISTORY_SLICE)
     return LoadReport(table, [outcome], last)
 
 
+def resume_or_load_history(run: LeagueRun, load: FeedLoad, process: str) -> LoadReport:
+    """The history load, or, when an earlier run already did it in this
+    warehouse, the table it left (a restart does not load history twice)."""
+    if HISTORY_SLICE in run.wh.notes(load.table):
+        return LoadReport(run.wh.read(load.table), [SliceOutcome(HISTORY_SLICE, 1, True, "done earlier")])
+    return history_load(run, load, process)
+
+
 def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
-                     last_key: int | None = None) -> LoadReport:
-    """Apply every increment after the history slice, in order, to ``start``.
+                     last_key: int | None = None, only: list[str] | None = None) -> LoadReport:
+    """Apply the increments after the history slice, in order, to ``start``.
 
     ``last_key`` is the largest surrogate key in ``start`` when known.
+    ``only`` restricts the call to the named slices, as when each increment
+    is loaded on arrival.  Slices this warehouse already applied or rejected
+    (recorded with its snapshots) are skipped, so a run restarted after a
+    stop continues where it stopped and gives the same table.
     """
     feed = run.feed(load.feed)
     table = start
     sequence = KeySequence(last_key)
-    if load.merge is None:
-        table = run.wh.write(collapse_repeats(start, load.surrogate_key), load.table)
+    done = set(run.wh.notes(load.table))
+    if load.merge is None and COLLAPSED not in done:
+        table = run.wh.write(collapse_repeats(start, load.surrogate_key), load.table, note=COLLAPSED)
     report = LoadReport(table)
     for version, name in enumerate(feed.slices(), start=1):
-        if name == HISTORY_SLICE:
+        if name == HISTORY_SLICE or (only is not None and name not in only):
+            continue
+        if name in done or f"{REJECTED}{name}" in done:
+            report.slices.append(SliceOutcome(name, version, name in done, "done earlier"))
             continue
         try:
             with run.audit.step(f"{process}:{name}"):
@@ -334,9 +355,10 @@ def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFr
                 else:
                     merged = upsert(table, cleaned, load.keys, load.surrogate_key, source_rows=rows,
                                     sequence=sequence)
-                table = run.wh.write(merged.select(*load.silver_columns), load.table)
+                table = run.wh.write(merged.select(*load.silver_columns), load.table, note=name)
             report.slices.append(SliceOutcome(name, version, True))
         except (GateFailed, HistoryConflict) as exc:
+            run.wh.mark(load.table, f"{REJECTED}{name}")
             report.slices.append(SliceOutcome(name, version, False, str(exc)))
     report.table = table
     report.last_key = sequence.last
@@ -352,7 +374,8 @@ INCREMENT_PROCESS = {"team": "team_incremental_upsert", "player": "player_increm
 
 
 def _history_report(run: LeagueRun, name: str) -> LoadReport:
-    return run.once(f"history:{name}", lambda: history_load(run, LOADS[name], HISTORY_PROCESS[name]))
+    return run.once(f"history:{name}",
+                    lambda: resume_or_load_history(run, LOADS[name], HISTORY_PROCESS[name]))
 
 
 def history_table(run: LeagueRun, name: str) -> DataFrame:

@@ -71,3 +71,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write into ``path`` committed (its ``_SUCCESS``
+    marker exists).  A write that crashed part-way has no marker.  Only the
+    folder is listed; no job runs."""
+    try:
+        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False

@@ -111,15 +111,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def land_feed(df: DataFrame, root: str, spec: FeedSpec, column: str = "load_slice") -> list[str]:
+def land_feed(df: DataFrame, root: str, spec: FeedSpec, column: str = "load_slice") -> None:
     """Write a feed table into one folder per slice in its file format.
 
     A single write partitioned by slice gives ``root/name/load_slice=<slice>``
-    folders; :class:`LandedFeed` reads one such folder at a time.  Returns the
-    slices in load order.
+    folders; :class:`LandedFeed` reads one such folder at a time.
     """
     writer = df.write.mode("errorifexists").partitionBy(column)
     if spec.file_format == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
     writer.format(spec.file_format).save(f"{root.rstrip('/')}/{spec.name}")
-    return slices_in_order(df, column)

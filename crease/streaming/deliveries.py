@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 
 from crease.functions.text import concat_label
 from crease.operators.joins import lookup_join
-from crease.session import path_exists
+from crease.session import write_completed
 from crease.sources.feeds import CSV_NULL, CSV_WRITE_OPTIONS
 from crease.streaming.expectations import (
     dropped_rows,
@@ -138,7 +138,7 @@ def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: i
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log_part = f"{paths.log}/{BATCH}={batch_id}"
-        if path_exists(spark, log_part):
+        if write_completed(spark, log_part):
             return
         batch.persist()
         try:

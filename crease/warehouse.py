@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_POINTER_SCHEMA = "table string, version int, path string"
+_POINTER_SCHEMA = "table string, version int, path string, note string"
 
 
 class Warehouse:
@@ -49,7 +49,7 @@ class Warehouse:
         pointers = self._pointers(name)
         if pointers is None:
             return None
-        row = pointers.orderBy(F.col("version").desc()).limit(1).collect()
+        row = (pointers.where(F.col("path").isNotNull()).orderBy(F.col("version").desc()).limit(1).collect())
         if not row:
             return None
         self._current[name] = (row[0]["version"], row[0]["path"])
@@ -67,12 +67,34 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(cur[1])
 
+    def notes(self, name: str) -> list[str]:
+        """Notes recorded with the table's snapshots and marks, oldest first."""
+        pointers = self._pointers(name)
+        if pointers is None:
+            return []
+        return [r["note"] for r in pointers.orderBy("version").collect() if r["note"] is not None]
+
+    def mark(self, name: str, note: str) -> None:
+        """Record a note against the current snapshot without writing data,
+        such as a slice that was looked at and rejected."""
+        cur = self.current(name)
+        version, path = cur if cur is not None else (0, None)
+        self._append_pointer(name, version, path, note)
+
+    def _append_pointer(self, name: str, version: int, path: str | None, note: str | None) -> None:
+        (self.spark.createDataFrame([(name, version, path, note)], _POINTER_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_current/{name}"))
+
     def is_empty(self, name: str) -> bool:
         cur = self.current(name)
         return cur is None or self.spark.read.parquet(cur[1]).limit(1).count() == 0
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a new snapshot, make it current and return it read back."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              note: str | None = None) -> DataFrame:
+        """Write a new snapshot, make it current and return it read back.
+
+        ``note`` is kept with the snapshot's pointer, e.g. the slice it applied.
+        """
         cur = self.current(name)
         version = 1 if cur is None else cur[0] + 1
         path = f"{self.path(name)}/v{version:05d}"
@@ -80,8 +102,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        (self.spark.createDataFrame([(name, version, path)], _POINTER_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_current/{name}"))
+        self._append_pointer(name, version, path, note)
         self._current[name] = (version, path)
         self._register(name, path, df.schema)
         return self.spark.read.schema(df.schema).parquet(path)

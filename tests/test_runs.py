@@ -6,7 +6,8 @@ import pytest
 
 import reference_loads as ref
 from conftest import data_dir
-from crease.plans import audit, catalog, dimension, league, specs
+from crease.plans import audit, catalog, dimension, league, loads, specs
+from crease.plans.context import LeagueRun
 
 HISTORY = {"team": "team_history_load", "player": "player_history_scd2", "schedule": "schedule_history_load",
            "status": "status_history_load", "appearance": "appearance_history_load"}
@@ -122,3 +123,20 @@ def test_full_run_counts_match_replays(spark, folder):
     lookup = {s["match_id"] for s in status[1] if s["match_id"] in scheduled}
     balls = [r for r in ref.read(path, "deliveries") if r["Ball_id"] is not None and r["Ball_id"] <= 6]
     assert counts["ball_by_ball_gold"] == sum(1 for r in balls if r["MatcH_id"] in lookup)
+
+
+def test_stopped_run_resumes_to_the_same_table(spark):
+    path = data_dir("sf0.01")
+    first = LeagueRun.fresh(spark, path)
+    history = loads.history_table(first, "status")
+    loads.incremental_load(first, loads.STATUS, "status_incremental_upsert", history, only=["2017"])
+    resumed = LeagueRun(spark, path, first.root)
+    table = loads.silver_table(resumed, "status")
+    again = LeagueRun(spark, path, first.root)
+    same = loads.silver_table(again, "status")
+    straight = loads.silver_table(LeagueRun.fresh(spark, path), "status")
+    key = "match_status_sk"
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, same.collect()))
+    assert sorted(map(tuple, table.drop(key).collect())) == sorted(map(tuple, straight.drop(key).collect()))
+    processes = [r.process for r in again.audit.read().collect()]
+    assert len(processes) == len(set(processes))
