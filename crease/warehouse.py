@@ -29,6 +29,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self._current: dict[str, tuple[int, str]] = {}
+        self._notes: dict[str, list[str]] = {}
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
@@ -69,10 +70,11 @@ class Warehouse:
 
     def notes(self, name: str) -> list[str]:
         """Notes recorded with the table's snapshots and marks, oldest first."""
-        pointers = self._pointers(name)
-        if pointers is None:
-            return []
-        return [r["note"] for r in pointers.orderBy("version").collect() if r["note"] is not None]
+        if name not in self._notes:
+            pointers = self._pointers(name)
+            rows = [] if pointers is None else pointers.orderBy("version").collect()
+            self._notes[name] = [r["note"] for r in rows if r["note"] is not None]
+        return list(self._notes[name])
 
     def mark(self, name: str, note: str) -> None:
         """Record a note against the current snapshot without writing data,
@@ -82,8 +84,11 @@ class Warehouse:
         self._append_pointer(name, version, path, note)
 
     def _append_pointer(self, name: str, version: int, path: str | None, note: str | None) -> None:
+        known = self.notes(name)
         (self.spark.createDataFrame([(name, version, path, note)], _POINTER_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_current/{name}"))
+        if note is not None:
+            self._notes[name] = known + [note]
 
     def is_empty(self, name: str) -> bool:
         cur = self.current(name)
