@@ -88,7 +88,7 @@ def table_ddl_reset(spark: SparkSession, feed_dir: str) -> DataFrame:
     return created.join(declared, "table", "left")
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# The same results stated in SQL (DuckDB, tables as views), used to test the jobs.
 
 DICTIONARY_TABLE_NAMES_SQL = """
 SELECT DISTINCT "Table" FROM data_dictionary

@@ -118,7 +118,7 @@ def late_arrivals_report(spark: SparkSession, feed_dir: str) -> DataFrame:
         part = late_rows(feed, read_table(spark, feed_dir, feed), season)
         out = part if out is None else out.unionByName(part)
     return out
-# Reference SQL (DuckDB, tables as views) stating what each report returns.
+# The same results stated in SQL (DuckDB, tables as views), used to test the reports.
 
 STATUS_QUALITY_SQL = """
 WITH c AS (

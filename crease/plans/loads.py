@@ -42,7 +42,7 @@ from crease.plans.context import LeagueRun
 from crease.session import pin
 from crease.sources.feeds import HISTORY_SLICE
 
-# Reference date of the minimum-age gate and the minimum age itself.
+# Day on which the minimum-age gate measures age, and the minimum age.
 AGE_AS_OF = _dt.date(2020, 1, 1)
 MIN_AGE = 16
 

@@ -140,7 +140,7 @@ def match_surrogate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     return match_keys_by_arrival(read_table(spark, feed_dir, "schedule_feed"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# The same results stated in SQL (DuckDB, tables as views), used to test the jobs.
 
 TEAM_SHORT_NAMES_SQL = """
 SELECT Team_Name,

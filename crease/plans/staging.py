@@ -33,7 +33,7 @@ def latest_staged_version(spark: SparkSession, feed_dir: str) -> DataFrame:
     return latest_version(stage_all_slices(LeagueRun.fresh(spark, feed_dir)))
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# The same results stated in SQL (DuckDB, tables as views), used to test the jobs.
 
 STAGED_SLICES_SQL = """
 SELECT TRY_CAST(regexp_extract(trim(CAST(match_id AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS BIGINT) AS match_id, Toss_winner, match_winner, Toss_Name, Win_Type, Outcome_Type,

@@ -117,7 +117,7 @@ def orphan_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
     return orphan_counts(read_silver(spark, paths), build_match_stats(run))
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# The same results stated in SQL (DuckDB, tables as views), used to test the jobs.
 
 DELIVERY_QUARANTINE_SQL = """
 SELECT MatcH_id, Over_id, Ball_id, Innings_No, Extra_Type, Match_Date, 'valid ball' AS rule

@@ -1,5 +1,5 @@
-"""Plain-Python replays of the silver loads, row by row, used as brute-force
-references for the Spark jobs (small inputs only)."""
+"""Plain-Python replays of the silver loads, row by row: brute-force versions
+of the Spark jobs for small inputs."""
 
 from __future__ import annotations
 

@@ -1,3 +1,5 @@
+"""Column functions on small rows; every name and value here is made up for the tests."""
+
 import datetime as dt
 
 import pytest

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-import reference_loads as ref
+import replay_loads as ref
 from conftest import data_dir
 from crease.plans import dimension, gold
 from crease.streaming import jobs

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-import reference_loads as ref
+import replay_loads as ref
 from conftest import data_dir
 from crease.plans import dimension, silver
 

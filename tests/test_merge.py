@@ -1,3 +1,5 @@
+"""Upserts, surrogate keys and the type-2 dimension on small rows made up for the tests."""
+
 import datetime as dt
 
 import pytest

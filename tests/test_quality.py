@@ -1,3 +1,5 @@
+"""Quality gates on small columns made up for the tests."""
+
 import datetime as dt
 
 import pytest

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-import reference_loads as ref
+import replay_loads as ref
 from conftest import data_dir
 from crease.plans import audit, catalog, dimension, league, loads, specs
 from crease.plans.context import LeagueRun
