@@ -101,3 +101,14 @@ def test_validity_audit_counts_overlaps_without_pairs(spark):
                             (4, 1, "D", dt.date(2020, 1, 1), dt.date(2019, 1, 1))])
     r = validity_audit(dim).first()
     assert (r.versions, r.open_rows, r.overlaps, r.inverted) == (4, 1, 3, 1)
+
+
+def test_lookup_join_splits_hot_keys_with_same_result(spark):
+    from crease.operators.joins import lookup_join
+    # One key holds most of the facts, as a re-sent match does.
+    facts = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)] + [(None, 0)],
+                                  "k int, v int")
+    lookup = spark.createDataFrame([(k, f"m{k}") for k in range(1, 30)], "k int, label string")
+    plain = sorted(tuple(r) for r in facts.join(lookup, "k", "inner").collect())
+    split = sorted(tuple(r) for r in lookup_join(facts, lookup, "k", "inner", limit=1, hot_rows=50).collect())
+    assert split == plain and len(plain) == 328
