@@ -27,6 +27,7 @@ class AuditLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last_id: int | None = None
 
     def read(self) -> DataFrame:
         try:
@@ -37,12 +38,14 @@ class AuditLog:
     def record(self, process: str, error: str, message: str) -> None:
         """Append one failure row with the next id and the current time."""
         with _APPEND_LOCK:
-            last = self.read().agg(F.max("id")).first()[0] or 0
+            if self._last_id is None:
+                self._last_id = self.read().agg(F.max("id")).first()[0] or 0
             row = (self.spark.createDataFrame([(process, error, message)],
                                               "process string, error string, message string")
-                   .select(F.lit(last + 1).cast("bigint").alias("id"), "process", "error", "message",
+                   .select(F.lit(self._last_id + 1).cast("bigint").alias("id"), "process", "error", "message",
                            F.current_timestamp().alias("createtimestamp")))
             row.coalesce(1).write.mode("append").parquet(self.path)
+            self._last_id += 1
 
     @contextmanager
     def step(self, process: str) -> Iterator[None]:

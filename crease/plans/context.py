@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators.audit import AuditLog
 from crease.session import new_run_dir, write_completed
-from crease.sources.feeds import FEEDS, LandedFeed, land_feed, slices_in_order
+from crease.sources.feeds import FEEDS, LandedFeed, land_feed, landed_slices
 from crease.sources.files import read_table
 from crease.warehouse import Warehouse
 
@@ -61,10 +61,9 @@ class LeagueRun:
             if name not in self._feeds:
                 spec = FEEDS[name]
                 landing = f"{self.root}/landing"
-                source = self.table(name)
                 if not write_completed(self.spark, f"{landing}/{spec.name}"):
-                    land_feed(source, landing, spec)
-                self._feeds[name] = LandedFeed(self.spark, landing, spec, slices_in_order(source))
+                    land_feed(self.table(name), landing, spec)
+                self._feeds[name] = LandedFeed(self.spark, landing, spec, landed_slices(self.spark, landing, spec))
             return self._feeds[name]
 
     def once(self, key: str, build: Callable[[], object]):

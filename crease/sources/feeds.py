@@ -9,7 +9,9 @@ own file format (:class:`LandedFeed`).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,3 +123,13 @@ def land_feed(df: DataFrame, root: str, spec: FeedSpec, column: str = "load_slic
     if spec.file_format == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
     writer.format(spec.file_format).save(f"{root.rstrip('/')}/{spec.name}")
+
+
+def landed_slices(spark: SparkSession, root: str, spec: FeedSpec) -> list[str]:
+    """Slices present in a feed's landing folders, in load order.
+
+    Taken from the folder names by listing the files; no data is read.
+    """
+    files = spark.read.format("text").load(f"{root.rstrip('/')}/{spec.name}").inputFiles()
+    found = {m.group(1) for m in (re.search(r"/load_slice=([^/]+)/", f) for f in files) if m}
+    return sorted((unquote(v) for v in found), key=slice_order_key)
