@@ -139,3 +139,22 @@ def results_without_schedule(status: DataFrame, schedule: DataFrame) -> DataFram
 def unscheduled_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     t = silver_tables(LeagueRun.fresh(spark, feed_dir), ["status", "schedule"])
     return results_without_schedule(t["status"], t["schedule"])
+
+
+def season_summary(player_match: DataFrame) -> DataFrame:
+    """Matches, wins and player-of-match awards per player and season.
+
+    One grouped aggregation over the gold appearance table; a player's rows
+    in a season are bounded by the fixtures, and partial aggregation folds
+    them before the shuffle.
+    """
+    return (player_match.groupBy("Player_Id", "Season_year")
+            .agg(F.max("Player_Name").alias("Player_Name"),
+                 F.count(F.lit(1)).alias("matches"),
+                 F.count_if("IsPlayers_Team_won").alias("wins"),
+                 F.count_if("is_manofThematch").alias("awards"))
+            .select("Player_Id", "Player_Name", "Season_year", "matches", "wins", "awards"))
+
+
+def player_season_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return season_summary(build_player_match(LeagueRun.fresh(spark, feed_dir)))

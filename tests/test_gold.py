@@ -131,3 +131,17 @@ def test_delivery_gold_and_orphans(spark, replay):
                      r["Runs_Scored"], r["Out_type"], r["Match_Date"], r["Season"], st["match_winner"]))
     assert rows(jobs.delivery_gold(spark, path)) == srt(want)
     assert rows(jobs.orphan_deliveries(spark, path)) == srt(orphans.items())
+
+
+def test_player_season_summary(spark, replay):
+    opened = open_rows(replay["player"])
+    want = {}
+    for a in replay["appearance"]:
+        p = opened.get(a["Player_Id"])
+        if p is None:
+            continue
+        k = (a["Player_Id"], p["Player_Name"], a["Season_year"])
+        m, w, aw = want.get(k, (0, 0, 0))
+        want[k] = (m + 1, w + int(a["IsPlayers_Team_won"]), aw + int(a["is_manofThematch"]))
+    got = rows(gold.player_season_summary(spark, replay["path"]))
+    assert got == srt(k + v for k, v in want.items())
