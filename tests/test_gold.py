@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import os
+
 import pytest
 
 import replay_loads as ref
@@ -9,7 +11,8 @@ from conftest import data_dir
 from crease.plans import dimension, gold
 from crease.streaming import jobs
 
-FOLDERS = ["sf0.01", "odd"]
+# Folders to replay; a larger scale can be named for a slower, wider check.
+FOLDERS = os.environ.get("REPLAY_FOLDERS", "sf0.01,odd").split(",")
 
 
 def rows(df, drop=None):

@@ -1,5 +1,7 @@
 """Silver loads against plain-Python replays, plus their laws."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ import replay_loads as ref
 from conftest import data_dir
 from crease.plans import dimension, silver
 
-FOLDERS = ["sf0.01", "odd"]
+# Folders to replay; a larger scale can be named for a slower, wider check.
+FOLDERS = os.environ.get("REPLAY_FOLDERS", "sf0.01,odd").split(",")
 
 
 def without(df, column):
