@@ -16,6 +16,7 @@ from crease.operators.transforms import current_rows
 from crease.operators.upsert import upsert
 from crease.plans.context import LeagueRun
 from crease.plans.loads import silver_tables
+from crease.sources.files import sql_over_view
 
 MATCH_STATS_SCHEMA = (
     "match_id bigint, Team1 string, Team2 string, match_date date, Season_Year string, Venue_Name string, "
@@ -132,8 +133,10 @@ def appearance_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def results_without_schedule(status: DataFrame, schedule: DataFrame) -> DataFrame:
     """Results whose match has no schedule row (the gold join drops them)."""
-    return (status.join(schedule.select("match_id"), "match_id", "left_anti")
-            .select("match_id", "Outcome_Type", "match_winner"))
+    return sql_over_view(status.sparkSession, """
+        SELECT s.match_id, s.Outcome_Type, s.match_winner
+        FROM {status} s LEFT ANTI JOIN {schedule} m ON s.match_id = m.match_id
+    """, status=status, schedule=schedule)
 
 
 def unscheduled_results(spark: SparkSession, feed_dir: str) -> DataFrame:
