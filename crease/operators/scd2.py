@@ -10,8 +10,6 @@ of versions, so no window or join ever gathers an unbounded group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,8 +105,3 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
         return kept.unionByName(inserts.select(*dim.columns))
     finally:
         met.unpersist()
-
-
-def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> bool:
-    """True when no key has two different rows (``df`` holds distinct rows)."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count() == 0
