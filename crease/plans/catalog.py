@@ -51,8 +51,12 @@ def reset_tables(run: LeagueRun) -> DataFrame:
     registered over them.  Old snapshots are left in place."""
     spark = run.spark
     db = run.database
+    tables = warehouse_tables()
+    # Empty snapshots of silver and gold tables are independent writes.
+    snapshots = [t for t in tables if t[1] not in ("bronze", "audit")]
+    run.in_parallel([(lambda t=t: run.wh.write(spark.createDataFrame([], t[2]), t[0])) for t in snapshots])
     created = []
-    for name, layer, schema, comment in warehouse_tables():
+    for name, layer, schema, comment in tables:
         partitioned = ""
         if layer == "bronze":
             path = run.wh.path(name)
@@ -60,7 +64,6 @@ def reset_tables(run: LeagueRun) -> DataFrame:
         elif layer == "audit":
             path = run.audit.path
         else:
-            run.wh.write(spark.createDataFrame([], schema), name)
             path = run.wh.current(name)[1]
         spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
         spark.sql(f"CREATE TABLE `{db}`.`{name}` ({schema}) USING parquet {partitioned} COMMENT '{comment}' "
