@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.transforms import current_rows
-from crease.session import BROADCAST_ROW_LIMIT, row_count_at_most
+from crease.session import broadcast_row_limit, row_count_at_most
 
+# Rows above which one key counts as hot in a lookup join; a session can set
+# its own with the `crease.join.hotKeyRows` option.
 HOT_KEY_ROWS = 1_000_000
+HOT_KEY_OPTION = "crease.join.hotKeyRows"
 
 
 def inner_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -26,9 +29,12 @@ def inner_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) ->
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                limit: int | None = None, hot_rows: int | None = None) -> DataFrame:
     """Join facts to a lookup with one row per key, skew-safe at any size."""
     keys = [keys] if isinstance(keys, str) else list(keys)
+    spark = facts.sparkSession
+    limit = broadcast_row_limit(spark) if limit is None else limit
+    hot_rows = int(spark.conf.get(HOT_KEY_OPTION, str(HOT_KEY_ROWS))) if hot_rows is None else hot_rows
     if row_count_at_most(lookup, limit) is not None:
         return facts.join(F.broadcast(lookup), keys, how)
     hot = (facts.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys))

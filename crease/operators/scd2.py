@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.dates import OPEN_END, validity_end_date
 from crease.operators.keys import KeySequence
-from crease.session import BROADCAST_ROW_LIMIT, row_count_at_most
+from crease.session import broadcast_row_limit, row_count_at_most
 
 
 class HistoryConflict(Exception):
@@ -39,7 +39,7 @@ def scd2_initial(rows: DataFrame, key: str, tracked: str, start: str = "effc_sta
 
 def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surrogate_key: str,
                start: str = "effc_start_dt", end: str = "effc_end_dt",
-               limit: int = BROADCAST_ROW_LIMIT, batch_rows: int | None = None,
+               limit: int | None = None, batch_rows: int | None = None,
                sequence: KeySequence | None = None) -> DataFrame:
     """Apply one batch (one row per key, with ``start``) to the dimension.
 
@@ -56,6 +56,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
     ``batch_rows`` (if already counted) and ``sequence`` (the last surrogate
     key given) save a count of the batch and a scan of the dimension.
     """
+    limit = broadcast_row_limit(dim.sparkSession) if limit is None else limit
     attrs = [c for c in dim.columns if c not in (surrogate_key, start, end)]
     b = batch.select(*attrs, start)
     small = batch_rows <= limit if batch_rows is not None else row_count_at_most(b, limit) is not None

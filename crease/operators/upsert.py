@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.keys import KeySequence
-from crease.session import BROADCAST_ROW_LIMIT, row_count_at_most
+from crease.session import broadcast_row_limit, row_count_at_most
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_key: str | None = None,
-           renames: Mapping[str, str] | None = None, limit: int = BROADCAST_ROW_LIMIT,
+           renames: Mapping[str, str] | None = None, limit: int | None = None,
            source_rows: int | None = None, sequence: KeySequence | None = None) -> DataFrame:
     """New content of ``target`` after merging ``source`` on ``keys``.
 
@@ -32,6 +32,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_
     table's largest key is looked up.
     """
     keys = list(keys)
+    limit = broadcast_row_limit(target.sparkSession) if limit is None else limit
     if renames:
         source = source.withColumnsRenamed(dict(renames))
     columns = [c for c in target.columns if c != surrogate_key]

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 # Rows below which a join side is broadcast instead of shuffled.  The side is
 # counted first, so the broadcast is always bounded by this number of rows.
+# A session can set its own with the `crease.broadcast.maxRows` option.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROWS_OPTION = "crease.broadcast.maxRows"
+
+
+def broadcast_row_limit(spark: SparkSession) -> int:
+    """The session's broadcast row limit (see :data:`BROADCAST_ROW_LIMIT`)."""
+    return int(spark.conf.get(BROADCAST_ROWS_OPTION, str(BROADCAST_ROW_LIMIT)))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,12 +52,13 @@ def row_count_at_most(df: DataFrame, limit: int) -> int | None:
     return n if n <= limit else None
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
 
     Larger inputs are returned unchanged and joined by shuffle, so the size of
     what is broadcast never grows with the data beyond ``limit``.
     """
+    limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
     return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
 
 
