@@ -140,3 +140,21 @@ def test_stopped_run_resumes_to_the_same_table(spark):
     assert sorted(map(tuple, table.drop(key).collect())) == sorted(map(tuple, straight.drop(key).collect()))
     processes = [r.process for r in again.audit.read().collect()]
     assert len(processes) == len(set(processes))
+
+
+def test_history_load_refuses_a_loaded_table(spark):
+    run = LeagueRun.fresh(spark, data_dir("sf0.001"))
+    loads.history_load(run, loads.TEAM, "team_history_load")
+    with pytest.raises(loads.TargetNotEmpty):
+        loads.history_load(run, loads.TEAM, "team_history_load")
+
+
+def test_audit_step_logs_then_reraises(spark, tmp_path):
+    from crease.operators.audit import AuditLog
+    log = AuditLog(spark, str(tmp_path / "audit"))
+    with pytest.raises(ValueError):
+        with log.step("made_up_step:2018"):
+            raise ValueError("it's; DROP TABLE x -- text kept as data")
+    rows = log.read().collect()
+    assert [(r.id, r.process, r.error) for r in rows] == [(1, "made_up_step:2018", "ValueError")]
+    assert rows[0].message.startswith("it's; DROP TABLE x")
