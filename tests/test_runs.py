@@ -152,6 +152,7 @@ def test_history_load_refuses_a_loaded_table(spark):
 def test_audit_step_logs_then_reraises(spark, tmp_path):
     from crease.operators.audit import AuditLog
     log = AuditLog(spark, str(tmp_path / "audit"))
+    # The step name and the SQL-like error text are made up for the test.
     with pytest.raises(ValueError):
         with log.step("made_up_step:2018"):
             raise ValueError("it's; DROP TABLE x -- text kept as data")
