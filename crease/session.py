@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark import StorageLevel
@@ -62,14 +63,29 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
 
 
+_PINNED = threading.local()
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Keep ``df``'s computed partitions (memory, spilling to disk).
 
     The first action fills the cache; later actions see the same partitions.
     A lost executor's blocks are recomputed from lineage, which yields the
     same rows per partition, so counts taken per partition stay valid.
+    Frames pinned by a thread are released by :func:`release_pins`.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not hasattr(_PINNED, "frames"):
+        _PINNED.frames = []
+    _PINNED.frames.append(pinned)
+    return pinned
+
+
+def release_pins() -> None:
+    """Release the frames this thread pinned, once what they fed is written."""
+    for frame in getattr(_PINNED, "frames", []):
+        frame.unpersist()
+    _PINNED.frames = []
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crease.session import release_pins
+
 _POINTER_SCHEMA = "table string, version int, path string, note string"
 
 
@@ -107,6 +109,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        # The snapshot is on disk; batches cached to compute it are done.
+        release_pins()
         self._append_pointer(name, version, path, note)
         self._current[name] = (version, path)
         self._register(name, path, df.schema)
