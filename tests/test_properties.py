@@ -62,8 +62,8 @@ def test_merge_matches_model_and_keeps_invariants(spark, batches):
             continue
         assert expected is not None
         got = out.collect()
-        assert sorted((r.Player_Id, r.Player_team, r.effc_start_dt, r.effc_end_dt) for r in got) == \
-            sorted(tuple(r) for r in expected)
+        assert sorted(((r.Player_Id, r.Player_team, r.effc_start_dt, r.effc_end_dt) for r in got), key=repr) == \
+            sorted((tuple(r) for r in expected), key=repr)
         keys = [r.Player_SK for r in got]
         assert len(keys) == len(set(keys))
         kept = {(r.Player_SK, r.Player_Id, r.effc_start_dt) for r in got}
@@ -74,7 +74,7 @@ def test_merge_matches_model_and_keeps_invariants(spark, batches):
             assert all(a[1] < b[0] for a, b in zip(mine, mine[1:]))
         again = scd2_merge(out, spark.createDataFrame(rows, BATCH_SCHEMA), "Player_Id", "Player_team",
                            "Player_SK", sequence=KeySequence(sequence.last))
-        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got))
+        assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, got), key=repr)
         dim, model = out, expected
 
 
