@@ -123,7 +123,8 @@ def exact_duplicates(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
         digest_bytes *= 2
     rows = written(recipe_table(docs, digest_bytes).withColumn("row", F.monotonically_increasing_id()), "recipes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row"))
-    groups = rows.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("group_size"))
+    # Written apart from the join, so that Spark can split a text held by very many rows.
+    groups = written(rows.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("group_size")), "recipe-groups")
     return rows.join(groups, "recipe").select(
         "doc_id", "row_key", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
