@@ -29,8 +29,13 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 # numbers or other characters with the space before them, then white space.
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                       rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 200_000
+# Pieces whose ids a task remembers before it starts anew, pieces that the
+# library gets at once, and bytes of text and rows of ids that are in work at a
+# time.  They bound a task's memory and change no result.
+REMEMBERED = 150_000
+PIECES_AT_ONCE = 4096
+BYTES_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 500
 
 
 def byte_characters() -> list[str]:
@@ -93,16 +98,19 @@ class PieceEncoder:
         if len(self.seen) > REMEMBERED:
             self.seen = {}
         new = list(set(itertools.chain.from_iterable(pieces)) - self.seen.keys())
-        self.seen.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False))))
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            some = new[at:at + PIECES_AT_ONCE]
+            encodings = self.library.encode_batch_fast(some, add_special_tokens=False)
+            self.seen.update(zip(some, (encoding.ids for encoding in encodings)))
         ids = self.seen.__getitem__
         return [list(itertools.chain.from_iterable(map(ids, found))) for found in pieces]
 
 
-def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> DataFrame:
     """Token ids of every whole text of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``ids`` and ``starts`` (the byte of the text at which
-    each token starts).  A null text counts as empty and has no tokens; rows
+    Returns ``doc_id``, ``ids`` and, if asked for, ``starts`` (the byte of the
+    text at which each token starts).  A null text counts as empty and has no tokens; rows
     may repeat; further columns play no part.  The rank file is read here and
     travels with the tasks.
     """
@@ -113,19 +121,20 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
-        for rows, data, bounds in text_blocks(batches):
+        for rows, data, bounds in text_blocks(batches, limit=BYTES_AT_ONCE):
             text = data.tobytes()
             ids = encoder.encode([text[a:b].decode() for a, b in zip(bounds.tolist(), bounds[1:].tolist())])
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, ends[-1])
-            token_starts = np.cumsum(lengths[flat]) - lengths[flat]
-            starts = (token_starts - np.repeat(bounds[:-1], np.diff(ends))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.ListArray.from_arrays(ends, flat), pa.ListArray.from_arrays(ends, starts)],
-                ["doc_id", "ids", "starts"])
+            columns = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(ends, flat)}
+            if with_starts:
+                starts = np.cumsum(lengths[flat]) - lengths[flat] - np.repeat(bounds[:-1], np.diff(ends))
+                columns["starts"] = pa.ListArray.from_arrays(ends, starts.astype(np.int32))
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, starts array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>" + ", starts array<int>" * with_starts)
 
 
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -140,7 +149,7 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
         tokens_by_id = np.full(max(ranks.values()) + 1, None, object)
         for token, rank in ranks.items():
             tokens_by_id[rank] = token
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = batch.column(batch.schema.get_field_index("ids"))
             texts = [None if x.values is None else b"".join(tokens_by_id[x.values.to_numpy()]) for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
@@ -153,7 +162,7 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode and decode every text: ``doc_id``, ``n_tokens``, ``ids_sha256``
     (of the decimal ids joined by spaces) and ``decoded_sha256``."""
-    tokens = encoded(docs, ranks_path).drop("starts")
+    tokens = encoded(docs, ranks_path)
     return decoded(tokens, ranks_path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
