@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, mixing, recipes, shuffling
+from crease.llm import bpe, jaccard, mixing, recipes, shuffling
 
 # Shards of the shuffled documents.
 SHARDS = 16
@@ -46,3 +46,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and digests of its ids and of the decoded text."""
     return bpe.round_trip(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles are 85 % alike."""
+    found = jaccard.near_duplicates(_table(spark, folder, "documents"), n=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
