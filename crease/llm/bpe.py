@@ -32,7 +32,7 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPA
 # Pieces whose ids a task remembers before it starts anew, pieces that the
 # library gets at once, and bytes of text and rows of ids that are in work at a
 # time.  They bound a task's memory and change no result.
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 PIECES_AT_ONCE = 4096
 BYTES_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 500
@@ -91,7 +91,7 @@ class PieceEncoder:
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(model)
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         pieces = [SPLIT.findall(text) for text in texts]
@@ -101,7 +101,7 @@ class PieceEncoder:
         for at in range(0, len(new), PIECES_AT_ONCE):
             some = new[at:at + PIECES_AT_ONCE]
             encodings = self.library.encode_batch_fast(some, add_special_tokens=False)
-            self.seen.update(zip(some, (encoding.ids for encoding in encodings)))
+            self.seen.update(zip(some, (tuple(encoding.ids) for encoding in encodings)))
         ids = self.seen.__getitem__
         return [list(itertools.chain.from_iterable(map(ids, found))) for found in pieces]
 
