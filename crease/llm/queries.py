@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, jaccard, mixing, recipes, shuffling
+from crease.llm import bpe, jaccard, mixing, recipes, repeats, shuffling, toxicity
 
 # Shards of the shuffled documents.
 SHARDS = 16
@@ -52,3 +52,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles are 85 % alike."""
     found = jaccard.near_duplicates(_table(spark, folder, "documents"), n=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def _held_out():
+    """Every fifth document by a checksum of its id: no label of these is learnt."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by labels of documents that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity(docs, _table(spark, folder, "labels").where(~_held_out()))
+    return (scored.select("row.doc_id", "score", "hits").withColumn("held_out", F.coalesce(_held_out(), F.lit(False)))
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "hits"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes found elsewhere."""
+    left = repeats.without_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
