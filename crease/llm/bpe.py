@@ -9,6 +9,7 @@ bytes again even where a token holds part of a character.
 from __future__ import annotations
 
 import base64
+import functools
 import itertools
 import json
 import os
@@ -106,6 +107,12 @@ class PieceEncoder:
         return [list(itertools.chain.from_iterable(map(ids, found))) for found in pieces]
 
 
+@functools.lru_cache(1)
+def piece_encoder(model: str) -> PieceEncoder:
+    """The encoder of a model, kept for the tasks that a worker gets next."""
+    return PieceEncoder(model)
+
+
 def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> DataFrame:
     """Token ids of every whole text of ``docs`` (``doc_id``, ``text``).
 
@@ -120,7 +127,7 @@ def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> Data
     lengths[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for rows, data, bounds in text_blocks(batches, limit=BYTES_AT_ONCE):
             text = data.tobytes()
             ids = encoder.encode([text[a:b].decode() for a, b in zip(bounds.tolist(), bounds[1:].tolist())])

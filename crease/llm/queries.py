@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, jaccard, mixing, recipes, repeats, shuffling, toxicity
+from crease.llm import bpe, jaccard, mixing, neighbours, recipes, repeats, shuffling, toxicity, transducer
 
 # Shards of the shuffled documents.
 SHARDS = 16
+# Tokens that fit the context of a model.
+CONTEXT = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +74,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     left = repeats.without_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def counted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether it is too long for the context."""
+    counts = transducer.token_counts(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
