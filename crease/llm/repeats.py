@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import BROADCAST_CHOICES, text_blocks, written
+from crease.llm.common import text_blocks, written
 
 # Bytes that an anchor's hash covers.
 ANCHOR = 64
 # Bytes of surroundings that a shard holds on average.
 SHARD_BYTES = 1 << 20
+# Places or spans (4 to 16 bytes each) that are sent to every executor, which
+# leaves the texts where they are; more of them are joined by shuffle.
+BROADCAST_PLACES = 8_000_000
 # Bytes of text in work at a time.
 BYTES_AT_ONCE = 1 << 20
 
@@ -165,9 +168,21 @@ def _repeated_parts(around: DataFrame, length: int) -> DataFrame:
             .applyInArrow(sort_suffixes, "anchor long, around_id long, a int, b int"))
 
 
+def _merged(parts: Column) -> Column:
+    """Sorted parts with those that touch or overlap made one."""
+    def add(runs: Column, part: Column) -> Column:
+        last = F.element_at(runs, -1)
+        joined = F.struct(last["a"].alias("a"), F.greatest(last["b"], part["b"]).alias("b"))
+        return (F.when(part["a"] > last["b"], F.concat(runs, F.array(part)))
+                .otherwise(F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), F.array(joined))))
+
+    return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.slice(parts, 1, 1), add)
+
+
 def _beside(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join ``found`` to the documents by text; few rows leave the texts in place."""
-    found = F.broadcast(found) if found.count() <= BROADCAST_CHOICES else found
+    """Join ``found`` (``text_id`` and an array) to the documents by text."""
+    places = found.agg(F.sum(F.size(found.columns[1]) + 2)).first()[0] or 0
+    found = F.broadcast(found) if places <= BROADCAST_PLACES else found
     return docs.join(found, "text_id", how)
 
 
@@ -210,7 +225,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
              .select("text_id", part.alias("part"))
              .unionByName(copied.select("text_id", F.struct(F.lit(0).alias("a"), F.lit((1 << 31) - 1).alias("b")).alias("part")))
              .groupBy("text_id").agg(F.sort_array(F.collect_set("part")).alias("parts")))
-    spans = written(spans, "repeats-spans")
+    spans = written(spans.select("text_id", _merged(F.col("parts")).alias("parts")), "repeats-spans")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches, limit=BYTES_AT_ONCE):
