@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, jaccard, mixing, neighbours, recipes, repeats, shuffling, toxicity, transducer
+from crease.llm import bpe, jaccard, lines, mixing, neighbours, recipes, repeats, shuffling, toxicity, transducer
 
 # Shards of the shuffled documents.
 SHARDS = 16
@@ -86,3 +86,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of the documents stay when near duplicates of a line go."""
+    return lines.near_duplicate_lines(_table(spark, folder, "documents"))
