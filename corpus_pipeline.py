@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.llm import bpe, mixing, recipes
+from crease.llm import bpe, jaccard, mixing, recipes, toxicity
 from crease.llm.common import written
 from crease.llm.queries import tokenizer_file
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that are likelier toxic than not, as the labels have it."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.toxicity(docs, labels).where("score < 0.5").select("row.*")
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return recipes.without_exact_duplicates(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group whose 5-word shingles are 80 % alike."""
+    return jaccard.without_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
     return mixing.mixture(docs)
@@ -25,7 +36,9 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_duplicates),
+    ("near dedup", drop_near_duplicates),
     ("source mixing", mix_sources),
     ("byte-level BPE", encode),
 ]
