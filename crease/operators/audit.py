@@ -11,6 +11,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ class AuditLog:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)
-        except Exception:
+        except AnalysisException:  # nothing is logged yet
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
     def record(self, process: str, error: str, message: str) -> None:
@@ -53,5 +54,5 @@ class AuditLog:
         try:
             yield
         except Exception as exc:
-            self.record(process, type(exc).__name__, str(exc)[:4000])
+            self.record(process, type(exc).__name__, str(exc))
             raise

@@ -65,11 +65,13 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
         return F.broadcast(df) if small else df
 
     # Dimension rows of the keys in the batch: the table is streamed, not shuffled.
-    touched = dim.join(side(b.select(key)), key, "left_semi")
+    # A NULL key is a key like any other, or each replay would add its row again.
+    sent = b.select(F.col(key).alias("__b_key"))
+    touched = dim.join(side(sent), F.col(key).eqNullSafe(F.col("__b_key")), "left_semi")
     opened = touched.where(F.col(end) == F.lit(OPEN_END)).select(
-        key, F.col(surrogate_key).alias("__o_sk"), F.col(tracked).alias("__o_val"),
+        F.col(key).alias("__o_key"), F.col(surrogate_key).alias("__o_sk"), F.col(tracked).alias("__o_val"),
         F.col(start).alias("__o_start"))
-    met = b.join(opened, key, "left")
+    met = b.join(opened, F.col(key).eqNullSafe(F.col("__o_key")), "left").drop("__o_key")
     action = (F.when(F.col("__o_sk").isNull(), "insert")
               .when(F.col(tracked).eqNullSafe(F.col("__o_val")), "none")
               .when(F.col(start) > F.col("__o_start"), "close_insert")
@@ -81,7 +83,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
                                                              F.col(tracked).alias("__v"))
         on_date = touched.select(F.col(key).alias("__k"), F.col(start).alias("__s"),
                                  F.col(end).alias("__e"), F.col(tracked).alias("__h"))
-        valid_then = (F.col(key) == F.col("__k")) & (F.col("__s") <= F.col("__d")) & (F.col("__d") <= F.col("__e"))
+        valid_then = F.col(key).eqNullSafe(F.col("__k")) & (F.col("__s") <= F.col("__d")) & (F.col("__d") <= F.col("__e"))
         disagree = (late.join(on_date, valid_then, "left")
                     .where(F.col("__s").isNull() | ~F.col("__v").eqNullSafe(F.col("__h"))))
         conflicts = disagree.count()

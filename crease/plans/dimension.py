@@ -81,7 +81,10 @@ def validity_audit(dim: DataFrame) -> DataFrame:
     active = F.coalesce(F.sum(F.when(F.col("kind") == 0, 1).otherwise(-1)).over(sweep), F.lit(0))
     overlaps = (events.withColumn("active", active).where(F.col("kind") == 0)
                 .groupBy("Player_Id").agg(F.sum("active").cast("bigint").alias("overlaps")))
-    return (per_player.join(gap_counts, "Player_Id", "left").join(overlaps, "Player_Id", "left")
+    gap_counts = gap_counts.withColumnRenamed("Player_Id", "gap_player")
+    overlaps = overlaps.withColumnRenamed("Player_Id", "overlap_player")
+    return (per_player.join(gap_counts, F.col("Player_Id").eqNullSafe(F.col("gap_player")), "left")
+            .join(overlaps, F.col("Player_Id").eqNullSafe(F.col("overlap_player")), "left")
             .select("Player_Id", "versions", "open_rows", F.coalesce("overlaps", F.lit(0)).alias("overlaps"),
                     F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"), "inverted"))
 

@@ -34,7 +34,7 @@ from crease.operators.quality import (
     quality_report,
 )
 from crease.operators.scd2 import HistoryConflict, scd2_initial, scd2_merge
-from crease.operators.staging import CHANGE, VERSION, changes_since, read_staged, stage_append
+from crease.operators.staging import CHANGE, VERSION, read_staged, stage_append
 from crease.operators.transforms import single_version
 from crease.operators.transforms import conditional_override, exclude_value, recode_values
 from crease.operators.upsert import collapse_repeats, upsert
@@ -284,12 +284,12 @@ LOADS = {"team": TEAM, "player": PLAYER, "schedule": SCHEDULE, "status": STATUS,
 
 # --- runners ------------------------------------------------------------------
 
-def _staged_slice(run: LeagueRun, load: FeedLoad, raw: DataFrame, version: int, history: bool) -> DataFrame:
+def _staged_slice(run: LeagueRun, load: FeedLoad, raw: DataFrame, version: int) -> DataFrame:
     gate(raw, load.raw_checks())
     path = run.wh.path(load.staging)
     stage_append(load.pre_stage(raw), path, load.stage_columns, version)
     staged = read_staged(run.spark, path, load.stage_columns)
-    batch = single_version(staged, version) if history else changes_since(staged, version)
+    batch = single_version(staged, version)
     return batch.drop(VERSION, CHANGE)
 
 
@@ -301,7 +301,7 @@ def history_load(run: LeagueRun, load: FeedLoad, process: str) -> LoadReport:
     outcome = SliceOutcome(HISTORY_SLICE, 1, True)
     try:
         with run.audit.step(f"{process}:{HISTORY_SLICE}"):
-            batch = _staged_slice(run, load, feed.read_slice(HISTORY_SLICE), 1, history=True)
+            batch = _staged_slice(run, load, feed.read_slice(HISTORY_SLICE), 1)
             cleaned = load.clean(batch)
             gate(cleaned, load.checks(True))
             shaped = load.history_shape(cleaned) if load.history_shape else cleaned
@@ -347,7 +347,7 @@ def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFr
             continue
         try:
             with run.audit.step(f"{process}:{name}"):
-                batch = _staged_slice(run, load, feed.read_slice(name), version, history=False)
+                batch = _staged_slice(run, load, feed.read_slice(name), version)
                 cleaned = pin(load.clean(batch).dropDuplicates())
                 rows = batch_gate(cleaned, load.checks(False), load.keys)
                 if load.merge is not None:

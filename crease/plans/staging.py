@@ -10,13 +10,19 @@ from crease.plans.loads import STATUS
 
 # First version read back by the change-feed view.
 CHANGES_FROM_VERSION = 3
+# Season of the first increment, which is version 2.
+FIRST_INCREMENT = 2017
 
 
 def stage_all_slices(run: LeagueRun) -> DataFrame:
-    """Stage every slice of the results feed as versions 1, 2, ... in load order."""
+    """Stage every slice of the results feed under its own version.
+
+    The history is version 1 and each season's increment has a fixed number
+    after it, so a slice that is missing or arrives late moves no other."""
     feed = run.feed(STATUS.feed)
     path = run.wh.path(STATUS.staging)
-    for version, name in enumerate(feed.slices(), start=1):
+    for name in feed.slices():
+        version = 1 if name == "all" else int(name) - FIRST_INCREMENT + 2
         stage_append(feed.read_slice(name), path, STATUS.stage_columns, version)
     return read_staged(run.spark, path, STATUS.stage_columns)
 
@@ -38,7 +44,7 @@ def latest_staged_version(spark: SparkSession, feed_dir: str) -> DataFrame:
 STAGED_SLICES_SQL = """
 SELECT TRY_CAST(regexp_extract(trim(CAST(match_id AS VARCHAR)), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS BIGINT) AS match_id, Toss_winner, match_winner, Toss_Name, Win_Type, Outcome_Type,
        ManOfMach, Win_Margin,
-       CAST(CASE load_slice WHEN 'all' THEN 1 ELSE 1 + dense_rank() OVER (ORDER BY load_slice) END AS INTEGER)
+       CAST(CASE load_slice WHEN 'all' THEN 1 ELSE CAST(load_slice AS INTEGER) - 2015 END AS INTEGER)
          AS _commit_version,
        'insert' AS _change_type
 FROM status_feed

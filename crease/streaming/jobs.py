@@ -2,7 +2,7 @@
 
 The deliveries table is first exported as headed CSV files into the stream's
 landing folder, as the upstream system delivers them; the stream then drains
-that folder in micro-batches of up to ``FILES_PER_BATCH`` files.
+that folder in micro-batches of whatever files have arrived.
 """
 
 from __future__ import annotations
@@ -28,10 +28,8 @@ from crease.streaming.deliveries import (
     run_silver,
 )
 
-# Rows per landed CSV file (the file count grows with the data, no shuffle)
-# and files taken per micro-batch.
+# Rows per landed CSV file (the file count grows with the data, no shuffle).
 ROWS_PER_FILE = 250_000
-FILES_PER_BATCH = 64
 
 
 def land_deliveries(spark: SparkSession, feed_dir: str, root: str) -> DeliveryPaths:
@@ -43,7 +41,7 @@ def land_deliveries(spark: SparkSession, feed_dir: str, root: str) -> DeliveryPa
 def stream_deliveries(spark: SparkSession, feed_dir: str, root: str | None = None) -> DeliveryPaths:
     """Land the deliveries, then drain them through bronze and silver."""
     paths = land_deliveries(spark, feed_dir, root or new_run_dir(spark, "deliveries"))
-    run_bronze(spark, paths, FILES_PER_BATCH)
+    run_bronze(spark, paths)
     run_silver(spark, paths)
     return paths
 
@@ -58,7 +56,7 @@ def delivery_csv_export(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def delivery_bronze(spark: SparkSession, feed_dir: str) -> DataFrame:
     paths = land_deliveries(spark, feed_dir, new_run_dir(spark, "deliveries"))
-    run_bronze(spark, paths, FILES_PER_BATCH)
+    run_bronze(spark, paths)
     return read_bronze(spark, paths)
 
 
@@ -68,7 +66,7 @@ def delivery_silver(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def delivery_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     paths = land_deliveries(spark, feed_dir, new_run_dir(spark, "deliveries"))
-    run_bronze(spark, paths, FILES_PER_BATCH)
+    run_bronze(spark, paths)
     return read_quarantine(spark, paths).select("MatcH_id", "Over_id", "Ball_id", "Innings_No", "Extra_Type",
                                                 "Match_Date", "rule")
 
@@ -77,7 +75,7 @@ def delivery_expectation_log(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rule totals over all batches, saved as a managed table and also
     registered as a table over the per-batch count files."""
     paths = land_deliveries(spark, feed_dir, new_run_dir(spark, "deliveries"))
-    run_bronze(spark, paths, FILES_PER_BATCH)
+    run_bronze(spark, paths)
     name = paths.root.rsplit("/", 1)[-1].replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{paths.root}/_catalog'")
     spark.catalog.createTable(f"{name}.expectation_batches", path=paths.log, source="parquet")

@@ -80,6 +80,18 @@ def test_scd2_null_team_is_a_value(spark):
     assert rows(out) == rows(dim)
 
 
+def test_scd2_replay_with_a_null_key_changes_nothing(spark):
+    """An unknown player is one player, with one open row, however often it is sent."""
+    day = dt.date(2017, 1, 1)
+    dim = spark.createDataFrame([(1, 7, "Reds", dt.date(2016, 1, 1), OPEN), (2, None, "Blues", dt.date(2016, 1, 1), OPEN)],
+                                "sk bigint, p bigint, team string, s date, e date")
+    batch = spark.createDataFrame([(None, "Greens", day)], "p bigint, team string, s date")
+    once = scd2_merge(dim, batch, "p", "team", "sk", "s", "e")
+    twice = scd2_merge(once, batch, "p", "team", "sk", "s", "e")
+    rows = sorted((tuple(r) for r in twice.collect()), key=repr)
+    assert rows == sorted((tuple(r) for r in once.collect()), key=repr) and len(rows) == 3
+
+
 def test_scd2_initial_collapses_runs(spark):
     seasons = spark.createDataFrame(
         [(1, "A", dt.date(y, 1, 1)) for y in (2010, 2011)] + [(1, "B", dt.date(2012, 1, 1)),
