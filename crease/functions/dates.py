@@ -52,3 +52,10 @@ def age_in_years(birth: Column | str, on: Column | str | None = None) -> Column:
     """
     on_col = F.current_date() if on is None else _col(on)
     return (F.months_between(on_col, _col(birth)) / F.lit(12)).cast("int")
+
+
+def birthdays_until(born: str, on: str) -> Column:
+    """Birthdays from ``born`` to ``on``, the day itself included; one on 29
+    February falls on the 28th in common years."""
+    years = F.year(on) - F.year(born)
+    return years - (F.add_months(born, years * 12) > F.col(on)).cast("int")

@@ -11,10 +11,11 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.session import read_if_present
+
 AUDIT_SCHEMA = "id bigint, process string, error string, message string, createtimestamp timestamp"
 
 # Appends to one folder must not overlap: they share the committer's
@@ -31,10 +32,8 @@ class AuditLog:
         self._last_id: int | None = None
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)
-        except AnalysisException:  # nothing is logged yet
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
+        logged = read_if_present(self.spark, self.path, AUDIT_SCHEMA)
+        return self.spark.createDataFrame([], AUDIT_SCHEMA) if logged is None else logged
 
     def record(self, process: str, error: str, message: str) -> None:
         """Append one failure row with the next id and the current time."""

@@ -1,10 +1,7 @@
 """Joins of facts to dimensions and lookups.
 
-A lookup join broadcasts the lookup only after counting it against a row
-limit.  Beyond the limit it splits the facts: keys holding more than
-``hot_rows`` rows (at most ``rows / hot_rows`` of them) join against a
-broadcast copy of their few lookup rows, and all other keys take an ordinary
-shuffle join, so one hot key never lands in a single task.
+All are ordinary joins: Spark broadcasts a side that its statistics show to be
+small and splits skewed partitions of the others as it runs.
 """
 
 from __future__ import annotations
@@ -15,34 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.transforms import current_rows
-from crease.session import broadcast_row_limit, row_count_at_most
-
-# Rows above which one key counts as hot in a lookup join; a session can set
-# its own with the `crease.join.hotKeyRows` option.
-HOT_KEY_ROWS = 1_000_000
-HOT_KEY_OPTION = "crease.join.hotKeyRows"
-
-
-def inner_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join; each key column appears once."""
-    return left.join(right, keys, "inner")
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner",
-                limit: int | None = None, hot_rows: int | None = None) -> DataFrame:
-    """Join facts to a lookup with one row per key, skew-safe at any size."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    spark = facts.sparkSession
-    limit = broadcast_row_limit(spark) if limit is None else limit
-    hot_rows = int(spark.conf.get(HOT_KEY_OPTION, str(HOT_KEY_ROWS))) if hot_rows is None else hot_rows
-    if row_count_at_most(lookup, limit) is not None:
-        return facts.join(F.broadcast(lookup), keys, how)
-    hot = (facts.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys))
-    hot = F.broadcast(hot)
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_part = facts.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    cold_part = facts.join(hot, keys, "left_anti").join(lookup, keys, how)
-    return hot_part.unionByName(cold_part)
 
 
 def current_dimension_join(facts: DataFrame, dim: DataFrame, key: str,

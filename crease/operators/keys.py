@@ -1,15 +1,9 @@
-"""Surrogate keys: unique, dense bigints that never change once given.
+"""Surrogate keys: unique bigints that never change once given.
 
-A global ``row_number()`` would pull every row into one task, and
-``monotonically_increasing_id()`` alone leaves gaps of 2**33 between
-partitions.  Instead the rows are pinned in the cache, each partition is
-counted (one row per partition, collected), running totals of those counts
-give each partition its offset, and a row's key is
-``start_after + offset(partition) + position in partition + 1``.  No shuffle
-of the data is needed and no group ever lands in one task.
-
-A :class:`KeySequence` carries the last key given through a series of loads,
-so no load has to scan a table to find its largest key.
+Each new row gets the last key given so far plus an id that Spark numbers
+within partitions, so keys are unique and rising but have gaps between
+partitions.  No row is moved, cached or counted for it.  Keys are fixed when the
+rows are written.
 """
 
 from __future__ import annotations
@@ -17,61 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.session import pin
-
-
-def assign_surrogate_keys(df: DataFrame, name: str, start_after: int = 0,
-                          order_by: list[str] | None = None) -> tuple[DataFrame, int]:
-    """Add ``name`` with keys ``start_after + 1 ... start_after + n``; return
-    the keyed frame and the last key given.
-
-    Keys follow ``order_by`` when it is given (a range-partitioned sort, no
-    single-task step); otherwise their order is unspecified.  ``df`` is
-    pinned so the per-partition counts and the keys are computed over the
-    same partitions; the counting pass fills the cache.
-    """
-    if order_by:
-        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    fixed = pin(df)
-    part = F.spark_partition_id()
-    sizes = sorted((r[0], r[1]) for r in fixed.groupBy(part).count().collect())
-    offsets, running = [], int(start_after)
-    for p, n in sizes:
-        offsets.append((p, running))
-        running += n
-    spark = fixed.sparkSession
-    table = spark.createDataFrame(offsets or [(0, running)], "__p int, __off bigint")
-    position = F.monotonically_increasing_id() - F.shiftleft(F.col("__p").cast("bigint"), 33)
-    keyed = (fixed
-             .withColumn("__p", part)
-             .withColumn("__i", position)
-             .join(F.broadcast(table), "__p")
-             .withColumn(name, (F.col("__off") + F.col("__i") + F.lit(1)).cast("bigint"))
-             .drop("__p", "__i", "__off"))
-    return keyed, running
-
 
 def with_surrogate_keys(df: DataFrame, name: str, start_after: int = 0,
                         order_by: list[str] | None = None) -> DataFrame:
-    """Add ``name``: keys ``start_after + 1 ... start_after + n``."""
-    return assign_surrogate_keys(df, name, start_after, order_by)[0]
+    """Add ``name`` with unique keys above ``start_after``; they rise in the
+    order of ``order_by`` when it is given (a range-partitioned sort)."""
+    if order_by:
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return df.withColumn(name, F.monotonically_increasing_id() + F.lit(start_after + 1).cast("bigint"))
 
 
 def max_key(df: DataFrame, name: str) -> int:
     """Largest key already given, 0 for an empty table."""
-    value = df.agg(F.max(name)).first()[0]
-    return int(value) if value is not None else 0
-
-
-class KeySequence:
-    """The last key given to a table, carried from load to load."""
-
-    def __init__(self, last: int | None = None):
-        self.last = last
-
-    def next_keys(self, table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-        """Key ``rows`` after the table's last key and advance the sequence."""
-        if self.last is None:
-            self.last = max_key(table, name)
-        keyed, self.last = assign_surrogate_keys(rows, name, self.last)
-        return keyed
+    return int(df.agg(F.max(name)).first()[0] or 0)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.dates import OPEN_END, validity_end_date
-from crease.operators.keys import KeySequence
-from crease.session import broadcast_row_limit, row_count_at_most
+from crease.operators.keys import max_key, with_surrogate_keys
 
 
 class HistoryConflict(Exception):
@@ -38,9 +37,7 @@ def scd2_initial(rows: DataFrame, key: str, tracked: str, start: str = "effc_sta
 
 
 def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surrogate_key: str,
-               start: str = "effc_start_dt", end: str = "effc_end_dt",
-               limit: int | None = None, batch_rows: int | None = None,
-               sequence: KeySequence | None = None) -> DataFrame:
+               start: str = "effc_start_dt", end: str = "effc_end_dt") -> DataFrame:
     """Apply one batch (one row per key, with ``start``) to the dimension.
 
     Against the key's open row:
@@ -53,21 +50,15 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
     * earlier start: no change if the row valid on that date has the value,
       otherwise :class:`HistoryConflict` is raised.
 
-    ``batch_rows`` (if already counted) and ``sequence`` (the last surrogate
-    key given) save a count of the batch and a scan of the dimension.
+    Hand in a written or cached batch: several joins read it.
     """
-    limit = broadcast_row_limit(dim.sparkSession) if limit is None else limit
     attrs = [c for c in dim.columns if c not in (surrogate_key, start, end)]
     b = batch.select(*attrs, start)
-    small = batch_rows <= limit if batch_rows is not None else row_count_at_most(b, limit) is not None
 
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    # Dimension rows of the keys in the batch: the table is streamed, not shuffled.
+    # Dimension rows of the keys in the batch.
     # A NULL key is a key like any other, or each replay would add its row again.
     sent = b.select(F.col(key).alias("__b_key"))
-    touched = dim.join(side(sent), F.col(key).eqNullSafe(F.col("__b_key")), "left_semi")
+    touched = dim.join(sent, F.col(key).eqNullSafe(F.col("__b_key")), "left_semi")
     opened = touched.where(F.col(end) == F.lit(OPEN_END)).select(
         F.col(key).alias("__o_key"), F.col(surrogate_key).alias("__o_sk"), F.col(tracked).alias("__o_val"),
         F.col(start).alias("__o_start"))
@@ -93,7 +84,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
         changes = met.where(F.col("__action").isin("close_insert", "correct")).select(
             F.col("__o_sk").alias(surrogate_key), "__action", F.col(start).alias("__b_start"),
             *[F.col(c).alias(f"__b_{c}") for c in attrs])
-        applied = dim.join(side(changes), surrogate_key, "left")
+        applied = dim.join(changes, surrogate_key, "left")
         is_close = F.col("__action") == "close_insert"
         is_fix = F.col("__action") == "correct"
         kept = applied.select(*[
@@ -104,7 +95,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
         ])
         inserts = (met.where(F.col("__action").isin("insert", "close_insert"))
                    .select(*attrs, start, F.lit(OPEN_END).alias(end)))
-        inserts = (sequence or KeySequence()).next_keys(dim, inserts, surrogate_key)
+        inserts = with_surrogate_keys(inserts, surrogate_key, max_key(dim, surrogate_key))
         return kept.unionByName(inserts.select(*dim.columns))
     finally:
         met.unpersist()

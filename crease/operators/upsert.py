@@ -4,10 +4,9 @@ Matched rows take every source value, NULLs included, and keep their
 surrogate key; new keys are inserted with fresh keys; nothing is deleted.
 The source must hold one row per key and no NULL key (gate it first).
 
-The table is never shuffled when the batch is small: the batch is broadcast
-into a left join that streams the table, and the keys already present are
-found with a broadcast semi join.  A batch above the broadcast limit falls
-back to shuffle joins on the key.
+The batch is read by three joins, so hand in a written or cached one: it is then
+computed once, and Spark, knowing its size, streams the table past a small batch
+and shuffles both sides only for a large one.
 """
 
 from __future__ import annotations
@@ -17,22 +16,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.operators.keys import KeySequence
-from crease.session import broadcast_row_limit, row_count_at_most
+from crease.operators.keys import max_key, with_surrogate_keys
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_key: str | None = None,
-           renames: Mapping[str, str] | None = None, limit: int | None = None,
-           source_rows: int | None = None, sequence: KeySequence | None = None) -> DataFrame:
-    """New content of ``target`` after merging ``source`` on ``keys``.
-
-    ``source_rows``, when the caller already counted the batch (its gate
-    does), saves counting it again for the broadcast decision.  ``sequence``
-    carries the table's last surrogate key between loads; without it the
-    table's largest key is looked up.
-    """
+           renames: Mapping[str, str] | None = None) -> DataFrame:
+    """New content of ``target`` after merging ``source`` on ``keys``."""
     keys = list(keys)
-    limit = broadcast_row_limit(target.sparkSession) if limit is None else limit
     if renames:
         source = source.withColumnsRenamed(dict(renames))
     columns = [c for c in target.columns if c != surrogate_key]
@@ -40,22 +30,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate_
     types = {f.name: f.dataType for f in target.schema.fields}
     src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
 
-    small = source_rows <= limit if source_rows is not None else row_count_at_most(src, limit) is not None
-    marked = src.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in values], F.lit(True).alias("__hit"))
-    side = F.broadcast(marked) if small else marked
-    merged = target.join(side, keys, "left")
-    updated = merged.select(*[
+    sent = src.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in values], F.lit(True).alias("__hit"))
+    updated = target.join(sent, keys, "left").select(*[
         F.when(F.col("__hit"), F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
         for c in target.columns
     ])
-
-    if small:
-        present = target.select(*keys).join(F.broadcast(src.select(*keys)), keys, "left_semi")
-    else:
-        present = target.select(*keys)
+    # Only keys of the batch go on to the second join, never those of the whole table.
+    present = target.select(*keys).join(src.select(*keys), keys, "left_semi")
     new_rows = src.join(present, keys, "left_anti")
     if surrogate_key is not None:
-        new_rows = (sequence or KeySequence()).next_keys(target, new_rows, surrogate_key)
+        new_rows = with_surrogate_keys(new_rows, surrogate_key, max_key(target, surrogate_key))
     return updated.unionByName(new_rows.select(*target.columns))
 
 

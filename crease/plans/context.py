@@ -8,10 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators.audit import AuditLog
-from crease.session import new_run_dir, write_completed
-from crease.sources.feeds import FEEDS, LandedFeed, land_feed, landed_slices
+from crease.session import new_run_dir
+from crease.sources.feeds import FEEDS, LandedFeed, is_landed, land_feed, slices_in_order
 from crease.sources.files import read_table
 from crease.warehouse import Warehouse
 
@@ -56,14 +57,19 @@ class LeagueRun:
             return self._locks.setdefault(key, threading.Lock())
 
     def feed(self, name: str) -> LandedFeed:
-        """The feed landed in its delivery format, one folder per slice."""
+        """The feed landed in its delivery format, one folder per slice.
+
+        Slices that arrived since an earlier run are landed next to the others."""
         with self._lock(f"feed:{name}"):
             if name not in self._feeds:
                 spec = FEEDS[name]
                 landing = f"{self.root}/landing"
-                if not write_completed(self.spark, f"{landing}/{spec.name}"):
-                    land_feed(self.table(name), landing, spec)
-                self._feeds[name] = LandedFeed(self.spark, landing, spec, landed_slices(self.spark, landing, spec))
+                table = self.table(name)
+                slices = slices_in_order(table)
+                new = [s for s in slices if not is_landed(self.spark, landing, spec, s)]
+                if new:
+                    land_feed(table.where(F.col("load_slice").isin(new)), landing, spec)
+                self._feeds[name] = LandedFeed(self.spark, landing, spec, slices)
             return self._feeds[name]
 
     def once(self, key: str, build: Callable[[], object]):

@@ -7,15 +7,16 @@ new ones while rows that left the join remain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.dates import age_in_years
+from crease.functions.dates import OPEN_END, age_in_years, birthdays_until
 from crease.operators.joins import current_dimension_join, left_lookup_join
 from crease.operators.transforms import current_rows
 from crease.operators.upsert import upsert
 from crease.plans.context import LeagueRun
 from crease.plans.loads import silver_tables
+from crease.session import written
 from crease.sources.files import sql_over_view
 
 MATCH_STATS_SCHEMA = (
@@ -62,7 +63,7 @@ def build_match_stats(run: LeagueRun) -> DataFrame:
     """Upsert the status-schedule join into gold ``aggr_match_stats``."""
     def build() -> DataFrame:
         t = silver_tables(run, ["status", "schedule"])
-        rows = match_stats_rows(t["status"], t["schedule"])
+        rows = written(match_stats_rows(t["status"], t["schedule"]), "match-stats")
         gold = run.wh.read("aggr_match_stats", MATCH_STATS_SCHEMA)
         return run.wh.write(upsert(gold, rows, ["match_id"]), "aggr_match_stats")
     return run.once("gold:match_stats", build)
@@ -72,7 +73,7 @@ def build_player_match(run: LeagueRun) -> DataFrame:
     """Upsert appearances with player profile into gold ``aggr_player_match``."""
     def build() -> DataFrame:
         t = silver_tables(run, ["appearance", "player", "schedule"])
-        rows = player_match_rows(t["appearance"], t["player"], t["schedule"])
+        rows = written(player_match_rows(t["appearance"], t["player"], t["schedule"]), "player-match")
         gold = run.wh.read("aggr_player_match", PLAYER_MATCH_SCHEMA)
         merged = upsert(gold, rows, ["Match_Id", "Player_Id"], "Match_Player_SK")
         return run.wh.write(merged, "aggr_player_match")
@@ -89,24 +90,54 @@ def gold_player_match(spark: SparkSession, feed_dir: str) -> DataFrame:
     return build_player_match(LeagueRun.fresh(spark, feed_dir))
 
 
-def team_at_match(appearances: DataFrame, players: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Point-in-time team next to the present team, per appearance.
+def with_player_periods(appearances: DataFrame, players: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Appearances with ``match_date`` and their player's versions.
 
-    Both dimension joins are keyed by ``Player_Id``, so the appearances are
-    shuffled once; the range condition picks the version valid on the date.
+    ``valid`` is the version of the match date, ``present`` the open one.  A
+    player has few versions, so the dimension becomes one row per player and
+    is joined once; Spark can then split a player with very many appearances.
     """
-    dated = appearances.select("Match_Id", "Player_Id").join(
-        schedule.select(F.col("match_id").alias("Match_Id"), "match_date"), "Match_Id", "left")
-    versions = players.select(F.col("Player_Id").alias("__pid"), F.col("effc_start_dt").alias("__s"),
-                              F.col("effc_end_dt").alias("__e"), F.col("Player_team").alias("team_at_match"))
-    valid = ((F.col("Player_Id") == F.col("__pid")) & (F.col("__s") <= F.col("match_date"))
-             & (F.col("match_date") <= F.col("__e")))
-    at_match = dated.join(versions, valid, "left").drop("__pid", "__s", "__e")
-    present = current_rows(players).select("Player_Id", F.col("Player_team").alias("present_team"),
-                                          F.col("DOB").alias("__dob"))
-    return (at_match.join(present, "Player_Id", "left")
-            .select("Match_Id", "Player_Id", "match_date", "team_at_match", "present_team",
-                    age_in_years("__dob", "match_date").alias("Age_As_on_match")))
+    version = F.struct(*[c for c in players.columns if c not in ("Player_Id", "Player_SK")])
+    periods = players.groupBy("Player_Id").agg(F.collect_list(version).alias("periods"))
+    dated = appearances.join(schedule.select(F.col("match_id").alias("Match_Id"), "match_date"), "Match_Id", "left")
+
+    def first(found: Column) -> Column:
+        return F.get(found, F.lit(0))
+
+    return dated.join(periods, "Player_Id", "left").select(
+        *dated.columns,
+        first(F.filter("periods", lambda p: (p.effc_start_dt <= F.col("match_date"))
+                       & (F.col("match_date") <= p.effc_end_dt))).alias("valid"),
+        first(F.filter("periods", lambda p: p.effc_end_dt == F.lit(OPEN_END))).alias("present"))
+
+
+def team_at_match(appearances: DataFrame, players: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Point-in-time team next to the present team, per appearance."""
+    return with_player_periods(appearances.select("Match_Id", "Player_Id"), players, schedule).select(
+        "Match_Id", "Player_Id", "match_date", F.col("valid.Player_team").alias("team_at_match"),
+        F.col("present.Player_team").alias("present_team"),
+        age_in_years("present.DOB", "match_date").alias("Age_As_on_match"))
+
+
+def player_match_history_rows(appearances: DataFrame, players: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Appearances with the player's profile, team and age as of the match.
+
+    Someone born on 29 February has a birthday on the 28th in common years."""
+    rows = with_player_periods(appearances.drop("Match_Player_SK"), players, schedule)
+    profile = ["Player_Name", "DOB", "Batting_hand", "Bowling_skill", "Country_Name", "Player_team"]
+    rows = (rows.withColumns({c: F.col(f"valid.{c}") for c in profile})
+            .withColumnRenamed("Opposit_keeper", "Opposite_keeper")
+            .withColumn("Age_As_on_match", birthdays_until("DOB", "match_date")))
+    return rows.drop("valid", "present", "match_date")
+
+
+def gold_player_match_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The wide appearance table with every player as they were on the day."""
+    run = LeagueRun.fresh(spark, feed_dir)
+    t = silver_tables(run, ["appearance", "player", "schedule"])
+    rows = written(player_match_history_rows(t["appearance"], t["player"], t["schedule"]), "player-match-history")
+    gold = run.wh.read("aggr_player_match_history", PLAYER_MATCH_SCHEMA)
+    return run.wh.write(upsert(gold, rows, ["Match_Id", "Player_Id"], "Match_Player_SK"), "aggr_player_match_history")
 
 
 def player_team_at_match(spark: SparkSession, feed_dir: str) -> DataFrame:

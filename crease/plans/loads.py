@@ -6,14 +6,16 @@ version, read that version back, clean it, gate it, then append (history) or
 merge (increments) into the silver table.  A rejected slice leaves an audit
 row and the table untouched; the failure is returned in the load report.
 
-Increments are applied one slice at a time in arrival order, each written as
-a new snapshot, because a later slice may only be accepted or rejected
-against the table the earlier ones produced.
+Whether an increment of a plain table is accepted depends on its own rows only,
+so all new slices are gated side by side and the accepted ones merged at once,
+the last one winning.  Players are merged slice by slice, as a late row is
+judged against the history that earlier slices left.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from crease.functions.dates import is_malformed_mdy, parse_mdy, season_start_date
 from crease.functions.numbers import flag_to_boolean, lenient_int
 from crease.functions.text import name_initials
-from crease.operators.keys import KeySequence, assign_surrogate_keys
+from crease.operators.keys import with_surrogate_keys
 from crease.operators.quality import (
     Check,
     GateFailed,
@@ -35,12 +37,11 @@ from crease.operators.quality import (
 )
 from crease.operators.scd2 import HistoryConflict, scd2_initial, scd2_merge
 from crease.operators.staging import CHANGE, VERSION, read_staged, stage_append
-from crease.operators.transforms import single_version
-from crease.operators.transforms import conditional_override, exclude_value, recode_values
+from crease.operators.transforms import conditional_override, exclude_value, recode_values, single_version
 from crease.operators.upsert import collapse_repeats, upsert
 from crease.plans.context import LeagueRun
-from crease.session import pin
-from crease.sources.feeds import HISTORY_SLICE
+from crease.session import written
+from crease.sources.feeds import HISTORY_SLICE, slice_version
 
 # Day on which the minimum-age gate measures age, and the minimum age.
 AGE_AS_OF = _dt.date(2020, 1, 1)
@@ -76,7 +77,9 @@ class FeedLoad:
     raw_checks: Callable[[], list[Check]] = lambda: []
     pre_stage: Callable[[DataFrame], DataFrame] = lambda df: df
     history_shape: Callable[[DataFrame], DataFrame] | None = None
-    merge: Callable[..., DataFrame] | None = None
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    # Rows of the history, repeats collapsed, that the increments start from.
+    opening: Callable[[DataFrame], DataFrame] = lambda df: df
 
     @property
     def silver_columns(self) -> list[str]:
@@ -95,7 +98,6 @@ class SliceOutcome:
 class LoadReport:
     table: DataFrame
     slices: list[SliceOutcome] = field(default_factory=list)
-    last_key: int | None = None
 
 
 def gate(df: DataFrame, checks: list[Check]) -> None:
@@ -109,8 +111,8 @@ def unique_key_gate(df: DataFrame, keys: list[str]) -> None:
     batch_gate(df, [], keys)
 
 
-def batch_gate(df: DataFrame, checks: list[Check], keys: list[str]) -> int:
-    """Row checks and the one-row-per-key rule in a single job; returns rows.
+def batch_gate(df: DataFrame, checks: list[Check], keys: list[str]) -> None:
+    """Row checks and the one-row-per-key rule in a single job.
 
     Rows are first counted per key, with each check's violations, so a hot
     key collapses map-side before the shuffle; a global sum then gives the
@@ -129,7 +131,6 @@ def batch_gate(df: DataFrame, checks: list[Check], keys: list[str]) -> int:
                        "violations": int(totals["dups"])})
     if failed:
         raise GateFailed(failed)
-    return rows
 
 
 # --- team -----------------------------------------------------------------
@@ -170,9 +171,8 @@ def _player_history_shape(cleaned: DataFrame) -> DataFrame:
     return scd2_initial(rows.select(*_PLAYER_ATTRS, "effc_start_dt"), "Player_Id", "Player_team")
 
 
-def _player_merge(table: DataFrame, cleaned: DataFrame, rows: int, sequence: KeySequence) -> DataFrame:
-    return scd2_merge(table, cleaned.select(*_PLAYER_ATTRS, "effc_start_dt"), "Player_Id", "Player_team",
-                      "Player_SK", batch_rows=rows, sequence=sequence)
+def _player_merge(table: DataFrame, cleaned: DataFrame) -> DataFrame:
+    return scd2_merge(table, cleaned.select(*_PLAYER_ATTRS, "effc_start_dt"), "Player_Id", "Player_team", "Player_SK")
 
 
 PLAYER = FeedLoad(
@@ -195,6 +195,18 @@ PLAYER = FeedLoad(
 
 # --- match schedule -----------------------------------------------------------
 
+# Of different history rows for one match the greatest counts, in this order.
+_SCHEDULE_ORDER = ["match_date", "Team1", "Team2", "Season_Year", "Venue_Name", "City_Name", "Country_Name"]
+
+
+def _latest_schedule(rows: DataFrame) -> DataFrame:
+    """The row of each match with the latest date; rows without an id all stay."""
+    unknown = F.when(F.col("match_id").isNull(), F.col("match_schedule_sk"))
+    latest = rows.groupBy("match_id", unknown.alias("unknown")).agg(
+        F.max(F.struct(*_SCHEDULE_ORDER, "match_schedule_sk")).alias("row"))
+    return latest.select("match_id", "row.*").select(*rows.columns)
+
+
 SCHEDULE = FeedLoad(
     feed="schedule_feed", table="match_schedule", staging="stg_match_schedule",
     stage_columns=[("match_id", "bigint"), ("Team1", "string"), ("Team2", "string"), ("match_date", "date"),
@@ -207,6 +219,7 @@ SCHEDULE = FeedLoad(
     checks=lambda history: [] if history else [not_null("match_id")],
     raw_checks=lambda: [Check("valid_date", "match_date", is_malformed_mdy(F.col("match_date")))],
     pre_stage=lambda raw: raw.withColumn("match_date", parse_mdy("match_date")),
+    opening=_latest_schedule,
 )
 
 
@@ -284,34 +297,35 @@ LOADS = {"team": TEAM, "player": PLAYER, "schedule": SCHEDULE, "status": STATUS,
 
 # --- runners ------------------------------------------------------------------
 
-def _staged_slice(run: LeagueRun, load: FeedLoad, raw: DataFrame, version: int) -> DataFrame:
+def _cleaned(run: LeagueRun, load: FeedLoad, load_slice: str) -> DataFrame:
+    """A staged slice read back and cleaned."""
+    staged = read_staged(run.spark, run.wh.path(load.staging), load.stage_columns)
+    return load.clean(single_version(staged, slice_version(load_slice)).drop(VERSION, CHANGE))
+
+
+def _staged_slice(run: LeagueRun, load: FeedLoad, load_slice: str) -> DataFrame:
+    """Stage a slice under its version, check its raw text and clean it."""
+    raw = run.feed(load.feed).read_slice(load_slice)
+    stage_append(load.pre_stage(raw), run.wh.path(load.staging), load.stage_columns, slice_version(load_slice))
     gate(raw, load.raw_checks())
-    path = run.wh.path(load.staging)
-    stage_append(load.pre_stage(raw), path, load.stage_columns, version)
-    staged = read_staged(run.spark, path, load.stage_columns)
-    batch = single_version(staged, version)
-    return batch.drop(VERSION, CHANGE)
+    return _cleaned(run, load, load_slice)
 
 
 def history_load(run: LeagueRun, load: FeedLoad, process: str) -> LoadReport:
     """One-time load of the history slice; refuses a non-empty target."""
     if not run.wh.is_empty(load.table):
         raise TargetNotEmpty(f"{load.table} already holds rows")
-    feed = run.feed(load.feed)
     outcome = SliceOutcome(HISTORY_SLICE, 1, True)
     try:
         with run.audit.step(f"{process}:{HISTORY_SLICE}"):
-            batch = _staged_slice(run, load, feed.read_slice(HISTORY_SLICE), 1)
-            cleaned = load.clean(batch)
+            cleaned = _staged_slice(run, load, HISTORY_SLICE)
             gate(cleaned, load.checks(True))
             shaped = load.history_shape(cleaned) if load.history_shape else cleaned
-            keyed, last = assign_surrogate_keys(shaped, load.surrogate_key)
-            rows = keyed.select(*load.silver_columns)
+            rows = with_surrogate_keys(shaped, load.surrogate_key).select(*load.silver_columns)
     except (GateFailed, HistoryConflict) as exc:
         outcome = SliceOutcome(HISTORY_SLICE, 1, False, str(exc))
-        rows, last = run.spark.createDataFrame([], load.silver_schema), 0
-    table = run.wh.write(rows, load.table, note=HISTORY_SLICE)
-    return LoadReport(table, [outcome], last)
+        rows = run.spark.createDataFrame([], load.silver_schema)
+    return LoadReport(run.wh.write(rows, load.table, notes=[HISTORY_SLICE]), [outcome])
 
 
 def resume_or_load_history(run: LeagueRun, load: FeedLoad, process: str) -> LoadReport:
@@ -322,47 +336,92 @@ def resume_or_load_history(run: LeagueRun, load: FeedLoad, process: str) -> Load
     return history_load(run, load, process)
 
 
+def opening_rows(load: FeedLoad, history: DataFrame) -> DataFrame:
+    """The table that increments start from: the history with repeats once."""
+    return load.opening(collapse_repeats(history, load.surrogate_key))
+
+
 def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
-                     last_key: int | None = None, only: list[str] | None = None) -> LoadReport:
-    """Apply the increments after the history slice, in order, to ``start``.
+                     only: list[str] | None = None) -> LoadReport:
+    """Apply the increments after the history slice to ``start``.
 
-    ``last_key`` is the largest surrogate key in ``start`` when known.
     ``only`` restricts the call to the named slices, as when each increment
     is loaded on arrival.  Slices this warehouse already applied or rejected
     (recorded with its snapshots) are skipped, so a run restarted after a
     stop continues where it stopped and gives the same table.
     """
-    feed = run.feed(load.feed)
-    table = start
-    sequence = KeySequence(last_key)
     done = set(run.wh.notes(load.table))
-    if load.merge is None and COLLAPSED not in done:
-        table = run.wh.write(collapse_repeats(start, load.surrogate_key), load.table, note=COLLAPSED)
-    report = LoadReport(table)
-    for version, name in enumerate(feed.slices(), start=1):
-        if name == HISTORY_SLICE or (only is not None and name not in only):
-            continue
-        if name in done or f"{REJECTED}{name}" in done:
-            report.slices.append(SliceOutcome(name, version, name in done, "done earlier"))
-            continue
-        try:
-            with run.audit.step(f"{process}:{name}"):
-                batch = _staged_slice(run, load, feed.read_slice(name), version)
-                cleaned = pin(load.clean(batch).dropDuplicates())
-                rows = batch_gate(cleaned, load.checks(False), load.keys)
-                if load.merge is not None:
-                    merged = load.merge(table, cleaned, rows, sequence)
-                else:
-                    merged = upsert(table, cleaned, load.keys, load.surrogate_key, source_rows=rows,
-                                    sequence=sequence)
-                table = run.wh.write(merged.select(*load.silver_columns), load.table, note=name)
-            report.slices.append(SliceOutcome(name, version, True))
-        except (GateFailed, HistoryConflict) as exc:
-            run.wh.mark(load.table, f"{REJECTED}{name}")
-            report.slices.append(SliceOutcome(name, version, False, str(exc)))
-    report.table = table
-    report.last_key = sequence.last
-    return report
+    names = [n for n in run.feed(load.feed).slices() if n != HISTORY_SLICE and (only is None or n in only)]
+    earlier = [SliceOutcome(n, slice_version(n), n in done, "done earlier")
+               for n in names if n in done or f"{REJECTED}{n}" in done]
+    new = [n for n in names if n not in {o.load_slice for o in earlier}]
+    apply = _merge_in_order if load.merge else _merge_at_once
+    table, outcomes = apply(run, load, process, start, new)
+    run.wh.refresh(load.staging, partitioned=True)
+    return LoadReport(table, sorted(earlier + outcomes, key=lambda o: o.version))
+
+
+def _accepted_slice(run: LeagueRun, load: FeedLoad, process: str, name: str,
+                    use: Callable[[DataFrame], None] = lambda cleaned: None) -> SliceOutcome:
+    """Stage and gate one increment, then ``use`` its cleaned rows."""
+    try:
+        with run.audit.step(f"{process}:{name}"):
+            cleaned = _staged_slice(run, load, name).dropDuplicates()
+            batch_gate(cleaned, load.checks(False), load.keys)
+            use(cleaned)
+    except (GateFailed, HistoryConflict) as exc:
+        return SliceOutcome(name, slice_version(name), False, str(exc))
+    return SliceOutcome(name, slice_version(name), True)
+
+
+def _merge_at_once(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
+                   names: list[str]) -> tuple[DataFrame, list[SliceOutcome]]:
+    """Gate all slices side by side, then merge each key's last accepted row."""
+    outcomes = run.in_parallel([(lambda n=n: _accepted_slice(run, load, process, n)) for n in names])
+    accepted = [o for o in outcomes if o.accepted]
+    notes = [o.load_slice if o.accepted else f"{REJECTED}{o.load_slice}" for o in outcomes]
+    table, collapsed = start, COLLAPSED in run.wh.notes(load.table)
+    if not collapsed:
+        table, notes = opening_rows(load, start), [COLLAPSED, *notes]
+    if accepted:
+        table = upsert(table, written(last_rows(run, load, accepted), f"{load.table}-batch"), load.keys,
+                       load.surrogate_key)
+    if accepted or not collapsed:
+        table = run.wh.write(table.select(*load.silver_columns), load.table, notes=notes)
+    elif notes:
+        run.wh.mark(load.table, notes)
+    return table, outcomes
+
+
+def versioned_rows(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutcome]) -> DataFrame:
+    """Cleaned rows of accepted slices with the version they came in."""
+    slices = [_cleaned(run, load, o.load_slice).withColumn(VERSION, F.lit(o.version)) for o in accepted]
+    return functools.reduce(DataFrame.unionByName, slices)
+
+
+def last_rows(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutcome]) -> DataFrame:
+    """The last row that accepted slices hold for each key."""
+    rows = versioned_rows(run, load, accepted)
+    values = [c for c in rows.columns if c not in (*load.keys, VERSION)]
+    return (rows.groupBy(*load.keys).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
+            .select(*load.keys, "row.*"))
+
+
+def _merge_in_order(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
+                    names: list[str]) -> tuple[DataFrame, list[SliceOutcome]]:
+    """Merge slice after slice, each into the table that the one before left."""
+    table, outcomes = start, []
+    for name in names:
+        def merge(cleaned: DataFrame, name: str = name) -> None:
+            nonlocal table
+            merged = load.merge(table, written(cleaned, f"{load.table}-batch"))
+            table = run.wh.write(merged.select(*load.silver_columns), load.table, notes=[name])
+
+        outcome = _accepted_slice(run, load, process, name, merge)
+        if not outcome.accepted:
+            run.wh.mark(load.table, [f"{REJECTED}{name}"])
+        outcomes.append(outcome)
+    return table, outcomes
 
 
 HISTORY_PROCESS = {"team": "team_history_load", "player": "player_history_scd2",
@@ -385,10 +444,14 @@ def history_table(run: LeagueRun, name: str) -> DataFrame:
 
 def silver_table(run: LeagueRun, name: str) -> DataFrame:
     """Silver table after the history load and every increment (once per run)."""
-    def build() -> DataFrame:
+    return silver_report(run, name).table
+
+
+def silver_report(run: LeagueRun, name: str) -> LoadReport:
+    """The same table with what became of each increment."""
+    def build() -> LoadReport:
         history = _history_report(run, name)
-        return incremental_load(run, LOADS[name], INCREMENT_PROCESS[name], history.table,
-                                history.last_key).table
+        return incremental_load(run, LOADS[name], INCREMENT_PROCESS[name], history.table)
     return run.once(f"silver:{name}", build)
 
 

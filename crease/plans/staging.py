@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators.staging import changes_since, latest_version, read_staged, stage_append
 from crease.plans.context import LeagueRun
 from crease.plans.loads import STATUS
+from crease.sources.feeds import slice_version
 
 # First version read back by the change-feed view.
 CHANGES_FROM_VERSION = 3
-# Season of the first increment, which is version 2.
-FIRST_INCREMENT = 2017
 
 
 def stage_all_slices(run: LeagueRun) -> DataFrame:
-    """Stage every slice of the results feed under its own version.
-
-    The history is version 1 and each season's increment has a fixed number
-    after it, so a slice that is missing or arrives late moves no other."""
+    """Stage every slice of the results feed under its own version."""
     feed = run.feed(STATUS.feed)
     path = run.wh.path(STATUS.staging)
     for name in feed.slices():
-        version = 1 if name == "all" else int(name) - FIRST_INCREMENT + 2
-        stage_append(feed.read_slice(name), path, STATUS.stage_columns, version)
+        stage_append(feed.read_slice(name), path, STATUS.stage_columns, slice_version(name))
     return read_staged(run.spark, path, STATUS.stage_columns)
 
 

@@ -1,26 +1,11 @@
-"""Session helpers: the shared working folder and size-checked broadcasts."""
+"""Session helpers: the shared working folder and tables written to it."""
 
 from __future__ import annotations
 
-import threading
 import uuid
 
-from pyspark import StorageLevel
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows below which a join side is broadcast instead of shuffled.  The side is
-# counted first, so the broadcast is always bounded by this number of rows.
-# A session can set its own with the `crease.broadcast.maxRows` option.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_ROWS_OPTION = "crease.broadcast.maxRows"
-
-
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """The session's broadcast row limit (see :data:`BROADCAST_ROW_LIMIT`)."""
-    return int(spark.conf.get(BROADCAST_ROWS_OPTION, str(BROADCAST_ROW_LIMIT)))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,48 +29,25 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/crease/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Row count of ``df`` if it is at most ``limit``, else ``None``.
-
-    Counting stops early: only ``limit + 1`` rows are ever looked at.
-    """
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a table in the shared folder.
 
+    What several joins read is computed once, and Spark knows its size when it
+    chooses how to join it."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
 
-    Larger inputs are returned unchanged and joined by shuffle, so the size of
-    what is broadcast never grows with the data beyond ``limit``.
-    """
-    limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
-    return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
-
-
-_PINNED = threading.local()
-
-
-def pin(df: DataFrame) -> DataFrame:
-    """Keep ``df``'s computed partitions (memory, spilling to disk).
-
-    The first action fills the cache; later actions see the same partitions.
-    A lost executor's blocks are recomputed from lineage, which yields the
-    same rows per partition, so counts taken per partition stay valid.
-    Frames pinned by a thread are released by :func:`release_pins`.
-    """
-    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not hasattr(_PINNED, "frames"):
-        _PINNED.frames = []
-    _PINNED.frames.append(pinned)
-    return pinned
-
-
-def release_pins() -> None:
-    """Release the frames this thread pinned, once what they fed is written."""
-    for frame in getattr(_PINNED, "frames", []):
-        frame.unpersist()
-    _PINNED.frames = []
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Parquet data in ``path``, or None where the folder does not exist yet.
+    Any other failure is raised, so that a broken table never looks empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -97,12 +59,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``.  No job runs."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def write_completed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into ``path`` committed (its ``_SUCCESS``
     marker exists).  A write that crashed part-way has no marker.  Only the
     folder is listed; no job runs."""
-    try:
-        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+    return folder_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -1,30 +1,16 @@
 """Readers for files, slices of feeds, whole tables and staged change rows."""
 
 from crease.sources.feeds import FEEDS, FeedSpec, LandedFeed, TableFeed, land_feed, slices_in_order
-from crease.sources.files import (
-    csv_scan,
-    csv_scan_inferred,
-    json_scan,
-    parquet_scan,
-    read_table,
-    slice_scan,
-    sql_over_view,
-    table_scan,
-)
+from crease.sources.files import read_table, slice_scan, sql_over_view
 
 __all__ = [
     "FEEDS",
     "FeedSpec",
     "LandedFeed",
     "TableFeed",
-    "csv_scan",
-    "csv_scan_inferred",
-    "json_scan",
     "land_feed",
-    "parquet_scan",
     "read_table",
     "slice_scan",
     "slices_in_order",
     "sql_over_view",
-    "table_scan",
 ]

@@ -9,16 +9,17 @@ own file format (:class:`LandedFeed`).
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.session import folder_exists
 from crease.sources.files import slice_scan
 
 HISTORY_SLICE = "all"
+# Season of the first increment.
+FIRST_INCREMENT = 2017
 
 PLAYER_JSON_SCHEMA = (
     "Player_Id bigint, Player_Name string, DOB string, Batting_hand string, "
@@ -34,22 +35,29 @@ class FeedSpec:
     file_format: str
     options: dict[str, str] = field(default_factory=dict)
     schema: str | None = None
-    as_text: bool = False
 
 
-# Marker written for NULL in landed CSV, so that empty text survives the
-# round trip as empty text instead of turning into NULL.
-CSV_NULL = "\\N"
-
-_CSV_TEXT = {"header": "true", "inferSchema": "false", "nullValue": CSV_NULL}
-_CSV_INFER = {"header": "true", "inferSchema": "true", "nullValue": CSV_NULL}
+# Headed CSV that keeps text as it was sent: everything quoted, quotes doubled,
+# line breaks inside values allowed.  NULL is written as a code point that
+# Unicode reserves for such marks and that no text holds.
+CSV_FORMAT = {
+    "header": "true",
+    "multiLine": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "nullValue": "\ufdd0",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
 
 FEEDS: dict[str, FeedSpec] = {
-    "team_feed": FeedSpec("team_feed", "csv", _CSV_TEXT),
+    "team_feed": FeedSpec("team_feed", "csv", CSV_FORMAT),
     "player_feed": FeedSpec("player_feed", "json", {}, PLAYER_JSON_SCHEMA),
     "schedule_feed": FeedSpec("schedule_feed", "parquet"),
-    "status_feed": FeedSpec("status_feed", "csv", _CSV_TEXT),
-    "appearance_feed": FeedSpec("appearance_feed", "csv", _CSV_INFER, as_text=True),
+    "status_feed": FeedSpec("status_feed", "csv", CSV_FORMAT),
+    "appearance_feed": FeedSpec("appearance_feed", "csv", CSV_FORMAT),
 }
 
 
@@ -58,6 +66,12 @@ def slice_order_key(load_slice: str) -> tuple[int, str]:
     return (0, "") if load_slice == HISTORY_SLICE else (1, load_slice)
 
 
+def slice_version(load_slice: str) -> int:
+    """Number of a slice in its staging table: 1 for the history, then one for
+    each season.  A slice that is missing or arrives late moves no other."""
+    return 1 if load_slice == HISTORY_SLICE else int(load_slice) - FIRST_INCREMENT + 2
+
+
 def slices_in_order(df: DataFrame, column: str = "load_slice") -> list[str]:
     """Distinct slices of a feed, history first (a tiny aggregate)."""
     names = [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
@@ -93,43 +107,25 @@ class LandedFeed:
         self._slices = slices
 
     def read_slice(self, load_slice: str) -> DataFrame:
-        df = slice_scan(self.spark, self.root, self.spec.name, slice_folder(load_slice),
-                        self.spec.file_format, self.spec.options, self.spec.schema)
-        if self.spec.as_text:
-            df = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-        return df
+        return slice_scan(self.spark, self.root, self.spec.name, slice_folder(load_slice),
+                          self.spec.file_format, self.spec.options, self.spec.schema)
 
     def slices(self) -> list[str]:
         return list(self._slices)
 
 
-# CSV writer options that keep every value as sent: no whitespace trimming,
-# NULL as the marker and an empty string quoted.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": CSV_NULL,
-}
-
-
 def land_feed(df: DataFrame, root: str, spec: FeedSpec, column: str = "load_slice") -> None:
-    """Write a feed table into one folder per slice in its file format.
+    """Write the slices in ``df`` into one folder each, in the feed's file format.
 
-    A single write partitioned by slice gives ``root/name/load_slice=<slice>``
-    folders; :class:`LandedFeed` reads one such folder at a time.
+    Spark writes them aside and then moves each folder into its place
+    ``root/name/load_slice=<slice>`` at once, so a folder that is there is
+    whole, and a landing that was stopped leaves nothing in the way.
     """
-    writer = df.write.mode("errorifexists").partitionBy(column)
-    if spec.file_format == "csv":
-        writer = writer.options(**CSV_WRITE_OPTIONS)
-    writer.format(spec.file_format).save(f"{root.rstrip('/')}/{spec.name}")
-
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+     .options(**(spec.options if spec.file_format == "csv" else {}))
+     .format(spec.file_format).save(f"{root.rstrip('/')}/{spec.name}"))
 
-def landed_slices(spark: SparkSession, root: str, spec: FeedSpec) -> list[str]:
-    """Slices present in a feed's landing folders, in load order.
 
-    Taken from the folder names by listing the files; no data is read.
-    """
-    files = spark.read.format("text").load(f"{root.rstrip('/')}/{spec.name}").inputFiles()
-    found = {m.group(1) for m in (re.search(r"/load_slice=([^/]+)/", f) for f in files) if m}
-    return sorted((unquote(v) for v in found), key=slice_order_key)
+def is_landed(spark: SparkSession, root: str, spec: FeedSpec, load_slice: str) -> bool:
+    """Whether a slice has its folder; nothing in it is read."""
+    return folder_exists(spark, f"{root.rstrip('/')}/{spec.name}/{slice_folder(load_slice)}")

@@ -10,31 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def csv_scan(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None) -> DataFrame:
-    """Headed CSV; every column is text unless a schema is given."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", False)
-    return reader.csv(path)
-
-
-def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Headed CSV with column types inferred by an extra pass over the files."""
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
-
-
-def json_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """JSON lines read with a declared schema; missing fields are NULL."""
-    return spark.read.schema(schema).json(path)
-
-
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet files, typed by their own schema."""
-    return spark.read.parquet(path)
-
-
 def slice_scan(spark: SparkSession, root: str, name: str, load_slice: str, file_format: str,
                options: dict[str, str] | None = None, schema: StructType | str | None = None) -> DataFrame:
     """One slice folder ``root/name/load_slice`` in the feed's own format."""
@@ -49,13 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A whole table, by catalog name or by Parquet path."""
-    if "/" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
 def sql_over_view(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Run SQL over DataFrames bound as named arguments, e.g. ``{src}``."""
     return spark.sql(query, **frames)

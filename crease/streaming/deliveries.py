@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from crease.functions.text import concat_label
-from crease.operators.joins import lookup_join
 from crease.session import write_completed
-from crease.sources.feeds import CSV_NULL, CSV_WRITE_OPTIONS
+from crease.sources.feeds import CSV_FORMAT
 from crease.streaming.expectations import (
     dropped_rows,
     expect,
@@ -86,7 +85,7 @@ def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str =
     the ones already there, as an upstream system delivering more data does.
     """
     out = df.repartition(files) if files else df
-    writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    writer = out.write.mode(mode).options(**CSV_FORMAT)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.csv(folder)
@@ -94,8 +93,7 @@ def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str =
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read headed CSV back, inferring the narrowest types."""
-    return (spark.read.option("header", True).option("inferSchema", True).option("nullValue", CSV_NULL)
-            .csv(folder))
+    return spark.read.options(**CSV_FORMAT).option("inferSchema", True).csv(folder)
 
 
 @dataclass
@@ -131,7 +129,7 @@ class DeliveryPaths:
 def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: int | None = None,
                schema: str = DELIVERY_SCHEMA) -> None:
     """Drain the landing folder into bronze once (``availableNow``)."""
-    reader = spark.readStream.schema(schema).option("header", True).option("nullValue", CSV_NULL)
+    reader = spark.readStream.schema(schema).options(**CSV_FORMAT)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.csv(paths.landing)
@@ -161,7 +159,15 @@ def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: i
 
 
 def run_silver(spark: SparkSession, paths: DeliveryPaths, partition_by: str = "season") -> None:
-    """Drain new bronze files into silver's nine columns (``availableNow``)."""
+    """Drain new bronze files into silver's nine columns (``availableNow``).
+
+    A bronze batch that stopped half-way is written again under new file names,
+    so silver waits until bronze has finished it."""
+    finished = read_log(spark, paths).select(BATCH).distinct()
+    unfinished = (spark.read.schema(f"{bronze_schema()}, {BATCH} int").parquet(paths.bronze)
+                  .select(BATCH).distinct().join(finished, BATCH, "left_anti"))
+    if not unfinished.isEmpty():
+        raise RuntimeError("a bronze batch is unfinished; run bronze again first")
     bronze = (spark.readStream.schema(f"{bronze_schema()}, {BATCH} int")
               .option("basePath", paths.bronze).parquet(paths.bronze))
     query = (bronze.select(*SILVER_COLUMNS).writeStream.format("parquet")
@@ -193,7 +199,7 @@ def read_silver(spark: SparkSession, paths: DeliveryPaths) -> DataFrame:
 def gold_rows(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Silver balls joined to their match: label ``Team1 vs Team2`` and winner."""
     matches = lookup.select("match_id", concat_label("Team1", "Team2").alias("match"), "match_winner")
-    joined = lookup_join(silver, matches, "match_id", "inner")
+    joined = silver.join(matches, "match_id")
     return joined.select("match_id", "over_id", "innings_no", "team_batting", "team_bowling", "match",
                          "runs_scored", "out_type", "match_date", "season", "match_winner")
 

@@ -79,6 +79,7 @@ def delivery_expectation_log(spark: SparkSession, feed_dir: str) -> DataFrame:
     name = paths.root.rsplit("/", 1)[-1].replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{paths.root}/_catalog'")
     spark.catalog.createTable(f"{name}.expectation_batches", path=paths.log, source="parquet")
+    spark.catalog.recoverPartitions(f"{name}.expectation_batches")
     expectation_totals(spark, paths).write.mode("errorifexists").format("parquet").saveAsTable(
         f"{name}.expectation_log")
     return spark.table(f"{name}.expectation_log").select("rule", "action", "rows", "violations", "dropped")

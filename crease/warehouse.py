@@ -2,8 +2,8 @@
 
 Plain Parquet has no transactions, and overwriting a folder that the same
 plan reads destroys it.  So every write of a table goes to a new snapshot
-folder ``root/<table>/v<n>``, and only after the data is written does a
-one-row pointer naming that snapshot get appended to the table's pointer
+folder ``root/<table>/v<n>-<attempt>``, and only after the data is written does
+a one-row pointer naming that snapshot get appended to the table's pointer
 folder ``root/_current/<table>``.  Tables never share a folder, so loads of
 different tables may run concurrently.  A
 crash mid-write therefore leaves the previous snapshot current, and a rerun
@@ -13,14 +13,16 @@ registered in the session catalog over its current snapshot.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crease.session import release_pins
+from crease.session import read_if_present
 
-_POINTER_SCHEMA = "table string, version int, path string, note string"
+_POINTER_SCHEMA = "table string, version int, path string, notes array<string>"
 
 
 class Warehouse:
@@ -40,10 +42,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _pointers(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_POINTER_SCHEMA).parquet(f"{self.root}/_current/{name}")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.root}/_current/{name}", _POINTER_SCHEMA)
 
     def current(self, name: str) -> tuple[int, str] | None:
         """(version, path) of the table's current snapshot, if any."""
@@ -75,54 +74,62 @@ class Warehouse:
         if name not in self._notes:
             pointers = self._pointers(name)
             rows = [] if pointers is None else pointers.orderBy("version").collect()
-            self._notes[name] = [r["note"] for r in rows if r["note"] is not None]
+            self._notes[name] = [note for r in rows for note in r["notes"]]
         return list(self._notes[name])
 
-    def mark(self, name: str, note: str) -> None:
-        """Record a note against the current snapshot without writing data,
+    def mark(self, name: str, notes: Sequence[str]) -> None:
+        """Record notes against the current snapshot without writing data,
         such as a slice that was looked at and rejected."""
-        cur = self.current(name)
-        version, path = cur if cur is not None else (0, None)
-        self._append_pointer(name, version, path, note)
+        version, path = self.current(name) or (0, None)
+        self._append_pointer(name, version, path, notes)
 
-    def _append_pointer(self, name: str, version: int, path: str | None, note: str | None) -> None:
+    def _append_pointer(self, name: str, version: int, path: str | None, notes: Sequence[str]) -> None:
         known = self.notes(name)
-        (self.spark.createDataFrame([(name, version, path, note)], _POINTER_SCHEMA)
+        (self.spark.createDataFrame([(name, version, path, list(notes))], _POINTER_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_current/{name}"))
-        if note is not None:
-            self._notes[name] = known + [note]
+        self._notes[name] = [*known, *notes]
 
     def is_empty(self, name: str) -> bool:
         cur = self.current(name)
         return cur is None or self.spark.read.parquet(cur[1]).limit(1).count() == 0
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-              note: str | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+              notes: Sequence[str] = ()) -> DataFrame:
         """Write a new snapshot, make it current and return it read back.
 
-        ``note`` is kept with the snapshot's pointer, e.g. the slice it applied.
+        ``notes`` are kept with the snapshot's pointer, e.g. the slices it
+        applied.  Every attempt has a folder of its own, so what a stopped run
+        left behind is never in the way.
         """
         cur = self.current(name)
         version = 1 if cur is None else cur[0] + 1
-        path = f"{self.path(name)}/v{version:05d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        # The snapshot is on disk; batches cached to compute it are done.
-        release_pins()
-        self._append_pointer(name, version, path, note)
+        path = f"{self.path(name)}/v{version:05d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(*partition_by).parquet(path)
+        self._append_pointer(name, version, path, notes)
         self._current[name] = (version, path)
-        self._register(name, path, df.schema)
+        self.register(name, path, df.schema, partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _register(self, name: str, path: str, schema: StructType) -> None:
-        """Name the snapshot in the catalog; an empty snapshot keeps its schema."""
+    def register(self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Let the table's name in the catalog mean the files in ``path``.
+
+        A table that is there keeps its comment and properties."""
         if not self.database:
             return
         qualified = f"`{self.database}`.`{name}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        try:
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")
-        except AnalysisException:
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet", schema=schema)
+        if self.spark.catalog.tableExists(qualified) and not partition_by:
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        else:
+            partitioned = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet {partitioned} LOCATION '{path}'")
+        self.refresh(name, bool(partition_by))
+
+    def refresh(self, name: str, partitioned: bool = False) -> None:
+        """Let the catalog see files and partitions added to a table's folder."""
+        if not self.database:
+            return
+        if partitioned:
+            self.spark.catalog.recoverPartitions(f"`{self.database}`.`{name}`")
+        self.spark.catalog.refreshTable(f"`{self.database}`.`{name}`")

@@ -75,7 +75,7 @@ class Rejected(Exception):
     pass
 
 
-def upsert_chain(rows, clean, gate, key, history_gate=None):
+def upsert_chain(rows, clean, gate, key, history_gate=None, order=None):
     """History rows (repeats kept) then increments merged by key.
 
     Returns (history rows, final rows without keys, rejected slices)."""
@@ -92,6 +92,9 @@ def upsert_chain(rows, clean, gate, key, history_gate=None):
         rejected.append("all")
     # Merge semantics: a source row replaces every table row with its key.
     table = list({tuple(sorted(x.items())): x for x in history}.values())
+    if order:  # of different history rows for one key, the greatest enters; NULL is lowest
+        table.sort(key=lambda r: [(r[c] is not None, r[c] if r[c] is not None else "") for c in order])
+        table = [r for r in table if key(r) is None] + list({key(r): r for r in table if key(r) is not None}.values())
     for name, raw in by_slice.items():
         if name == "all":
             continue
@@ -142,7 +145,8 @@ def schedule(folder):
         history_gate(cleaned, raw)
         if any(r["match_id"] is None for r in cleaned):
             raise Rejected("null id")
-    return upsert_chain(read(folder, "schedule_feed"), clean, gate, lambda r: r["match_id"], history_gate)
+    return upsert_chain(read(folder, "schedule_feed"), clean, gate, lambda r: r["match_id"], history_gate,
+                        ["match_date", *cols])
 
 
 def status(folder):

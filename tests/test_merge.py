@@ -17,7 +17,8 @@ def test_upsert_overwrites_with_nulls_and_keeps_keys(spark):
     target = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "sk bigint, k int, v string")
     source = spark.createDataFrame([(20, None), (30, "c")], "k int, v string")
     out = upsert(target, source, ["k"], "sk")
-    assert sorted(tuple(r) for r in out.collect()) == [(1, 10, "a"), (2, 20, None), (3, 30, "c")]
+    kept, new = (sorted(tuple(r) for r in out.where(c).collect()) for c in ("sk <= 2", "sk > 2"))
+    assert kept == [(1, 10, "a"), (2, 20, None)] and [r[1:] for r in new] == [(30, "c")]
     again = upsert(out, source, ["k"], "sk")
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
 
@@ -27,15 +28,20 @@ def test_upsert_shuffle_path_matches_broadcast_path(spark):
     target = target.dropDuplicates(["k"])
     source = spark.createDataFrame([(k, f"n{k}") for k in range(30, 60)], "k int, v string")
     small = sorted(tuple(r)[1:] for r in upsert(target, source, ["k"], "sk").collect())
-    big = sorted(tuple(r)[1:] for r in upsert(target, source, ["k"], "sk", limit=1).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = sorted(tuple(r)[1:] for r in upsert(target, source, ["k"], "sk").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert small == big
 
 
-def test_surrogate_keys_are_dense_and_follow_order(spark):
+def test_surrogate_keys_are_unique_and_follow_order(spark):
     df = spark.range(0, 1000, numPartitions=7).select((F.col("id") * 7 % 1000).alias("x"))
     keyed = with_surrogate_keys(df, "sk", 100, order_by=["x"]).collect()
-    assert sorted(r.sk for r in keyed) == list(range(101, 1101))
-    assert all(r.sk == r.x + 101 for r in keyed)
+    assert len({r.sk for r in keyed}) == 1000 and min(r.sk for r in keyed) == 101
+    assert [r.x for r in sorted(keyed, key=lambda r: r.sk)] == list(range(1000))
 
 
 def dimension(spark, rows):
@@ -53,20 +59,27 @@ def rows(df):
 
 
 def test_scd2_sequence(spark):
+    """Versions in turn; a version keeps its key, and new ones get larger keys."""
     dim = dimension(spark, [(1, 1, "A", dt.date(2016, 1, 1), OPEN)])
     merge = lambda d, b: spark.createDataFrame(scd2_merge(d, b, "Player_Id", "Player_team", "Player_SK").collect(),
                                                d.schema)
+    versions = lambda d: [r[:4] for r in rows(d)]
+    keys = lambda d: {r[:3]: r[4] for r in rows(d)}
+    start = lambda year: dt.date(year, 1, 1)
     dim = merge(dim, batch(spark, 1, "B", 2017))
-    assert rows(dim) == [(1, "A", dt.date(2016, 1, 1), dt.date(2016, 12, 31), 1),
-                         (1, "B", dt.date(2017, 1, 1), OPEN, 2)]
+    assert versions(dim) == [(1, "A", start(2016), dt.date(2016, 12, 31)), (1, "B", start(2017), OPEN)]
+    second = keys(dim)[1, "B", start(2017)]
+    assert keys(dim)[1, "A", start(2016)] == 1 and second > 1
     assert rows(merge(dim, batch(spark, 1, "B", 2017))) == rows(dim)
     dim = merge(dim, batch(spark, 2, "A", 2017))
-    assert (2, "A", dt.date(2017, 1, 1), OPEN, 3) in rows(dim)
+    assert keys(dim)[2, "A", start(2017)] > second
     dim = merge(dim, batch(spark, 1, "C", 2018))
-    assert (1, "B", dt.date(2017, 1, 1), dt.date(2017, 12, 31), 2) in rows(dim)
-    assert (1, "C", dt.date(2018, 1, 1), OPEN, 4) in rows(dim)
+    assert (1, "B", start(2017), dt.date(2017, 12, 31), second) in rows(dim)
+    assert (1, "C", start(2018), OPEN) in versions(dim)
+    third = keys(dim)[1, "C", start(2018)]
+    assert third > keys(dim)[2, "A", start(2017)]
     dim = merge(dim, batch(spark, 1, "D", 2018))
-    assert (1, "D", dt.date(2018, 1, 1), OPEN, 4) in rows(dim)
+    assert (1, "D", start(2018), OPEN, third) in rows(dim)
     assert rows(merge(dim, batch(spark, 1, "A", 2016))) == rows(dim)
     with pytest.raises(HistoryConflict):
         merge(dim, batch(spark, 1, "E", 2016))
@@ -113,14 +126,3 @@ def test_validity_audit_counts_overlaps_without_pairs(spark):
                             (4, 1, "D", dt.date(2020, 1, 1), dt.date(2019, 1, 1))])
     r = validity_audit(dim).first()
     assert (r.versions, r.open_rows, r.overlaps, r.inverted) == (4, 1, 3, 1)
-
-
-def test_lookup_join_splits_hot_keys_with_same_result(spark):
-    from crease.operators.joins import lookup_join
-    # One key holds most of the facts, as a re-sent match does.
-    facts = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)] + [(None, 0)],
-                                  "k int, v int")
-    lookup = spark.createDataFrame([(k, f"m{k}") for k in range(1, 30)], "k int, label string")
-    plain = sorted(tuple(r) for r in facts.join(lookup, "k", "inner").collect())
-    split = sorted(tuple(r) for r in lookup_join(facts, lookup, "k", "inner", limit=1, hot_rows=50).collect())
-    assert split == plain and len(plain) == 328

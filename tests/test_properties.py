@@ -6,7 +6,6 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from crease.operators.keys import KeySequence
 from crease.operators.scd2 import HistoryConflict, scd2_merge
 from crease.operators.upsert import upsert
 
@@ -48,14 +47,13 @@ def model_merge(dim, batch):
 def test_merge_matches_model_and_keeps_invariants(spark, batches):
     dim = spark.createDataFrame([], DIM_SCHEMA)
     model = []
-    sequence = KeySequence(0)
     for batch in batches:
         rows = [(pid, team, dt.date(year, 1, 1)) for pid, (team, year) in batch.items()]
         before = {(r.Player_SK, r.Player_Id, r.effc_start_dt) for r in dim.collect()}
         expected = model_merge(model, batch)
         try:
             merged = scd2_merge(dim, spark.createDataFrame(rows, BATCH_SCHEMA), "Player_Id", "Player_team",
-                                "Player_SK", sequence=sequence)
+                                "Player_SK")
             out = spark.createDataFrame(merged.collect(), DIM_SCHEMA)
         except HistoryConflict:
             assert expected is None
@@ -73,7 +71,7 @@ def test_merge_matches_model_and_keeps_invariants(spark, batches):
             assert sum(e == OPEN for _, e in mine) == 1
             assert all(a[1] < b[0] for a, b in zip(mine, mine[1:]))
         again = scd2_merge(out, spark.createDataFrame(rows, BATCH_SCHEMA), "Player_Id", "Player_team",
-                           "Player_SK", sequence=KeySequence(sequence.last))
+                           "Player_SK")
         assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, got), key=repr)
         dim, model = out, expected
 

@@ -16,7 +16,6 @@ from crease.operators.transforms import (
     single_version,
     union_all,
 )
-from crease.session import broadcast_if_small
 from crease.streaming.expectations import expect, expect_or_drop, expectation_counts, observe_rules
 
 
@@ -65,9 +64,3 @@ def test_rule_counts_by_observation_equal_an_aggregation(spark):
     by_observation = sorted(tuple(r) for r in counts().collect())
     assert by_observation == sorted(tuple(r) for r in expectation_counts(df, rules).collect())
     assert by_observation == [("valid ball", "drop", 4, 2, 2), ("valid match", "warn", 4, 1, 0)]
-
-
-def test_broadcast_only_below_the_limit(spark):
-    df = spark.range(10)
-    assert broadcast_if_small(df, 100).count() == 10
-    assert broadcast_if_small(df, 5).count() == 10
