@@ -157,12 +157,3 @@ def enforce(report: DataFrame) -> None:
     bad = failures(report)
     if bad:
         raise GateFailed(bad)
-
-
-def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> int:
-    """Number of keys that still have two different rows after de-duplication.
-
-    ``df`` should already hold distinct rows.  Map-side partial aggregation
-    collapses a hot key before the shuffle.
-    """
-    return (df.groupBy(*keys).count().where(F.col("count") > 1).count())

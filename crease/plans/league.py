@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans.catalog import reset_tables
+from crease.plans.catalog import reset_tables, warehouse_tables
 from crease.plans.context import LeagueRun
 from crease.plans.gold import build_match_stats, build_player_match
 from crease.plans.loads import LOADS, history_table, silver_table, silver_tables
@@ -27,9 +29,13 @@ def full_load(run: LeagueRun) -> DataFrame:
     ])
     tables = {"aggr_match_stats": match_stats, "aggr_player_match": player_match}
     tables["ball_by_ball_gold"] = refresh_gold(run, paths)
+    run.wh.register("ball_by_ball_bronze", paths.bronze, spark.read.parquet(paths.bronze).schema, ["batch"])
+    # The stream's own log lists the files and partitions of silver.
+    run.wh.register("ball_by_ball_silver", paths.silver, spark.read.parquet(paths.silver).schema)
     for name in LOADS:
         tables[LOADS[name].table] = silver_table(run, name)
     tables["batch_audit_table"] = run.audit.read()
+    run.wh.refresh("batch_audit_table")
     counts = None
     for name, df in tables.items():
         c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
@@ -37,8 +43,28 @@ def full_load(run: LeagueRun) -> DataFrame:
     return counts
 
 
-def league_full_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+def _named_run(spark: SparkSession, feed_dir: str) -> LeagueRun:
+    """A run whose tables have names in a database of its own."""
     run = LeagueRun.fresh(spark, feed_dir)
     run.database = f"league_{run.root.rsplit('-', 1)[-1]}"
     run.wh.database = run.database
-    return full_load(run)
+    return run
+
+
+def league_full_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The whole warehouse from reset tables; the row count of each table."""
+    return full_load(_named_run(spark, feed_dir))
+
+
+DELIVERY_TABLES = ["ball_by_ball_bronze", "ball_by_ball_silver", "ball_by_ball_gold"]
+
+
+def warehouse_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run the whole warehouse, then count every table as its readers see it,
+    by name."""
+    run = _named_run(spark, feed_dir)
+    full_load(run)
+    counts = [spark.table(f"`{run.database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name.lower()).alias("table_name"), "rows")
+              for name in [*(table[0] for table in warehouse_tables()), *DELIVERY_TABLES]]
+    return functools.reduce(DataFrame.unionByName, counts)

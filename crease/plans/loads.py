@@ -98,6 +98,8 @@ class SliceOutcome:
 class LoadReport:
     table: DataFrame
     slices: list[SliceOutcome] = field(default_factory=list)
+    # Version and table after each accepted slice, where slices are merged in turn.
+    snapshots: list[tuple[int, DataFrame]] = field(default_factory=list)
 
 
 def gate(df: DataFrame, checks: list[Check]) -> None:
@@ -356,9 +358,10 @@ def incremental_load(run: LeagueRun, load: FeedLoad, process: str, start: DataFr
                for n in names if n in done or f"{REJECTED}{n}" in done]
     new = [n for n in names if n not in {o.load_slice for o in earlier}]
     apply = _merge_in_order if load.merge else _merge_at_once
-    table, outcomes = apply(run, load, process, start, new)
+    report = apply(run, load, process, start, new)
     run.wh.refresh(load.staging, partitioned=True)
-    return LoadReport(table, sorted(earlier + outcomes, key=lambda o: o.version))
+    report.slices = sorted(earlier + report.slices, key=lambda o: o.version)
+    return report
 
 
 def _accepted_slice(run: LeagueRun, load: FeedLoad, process: str, name: str,
@@ -375,7 +378,7 @@ def _accepted_slice(run: LeagueRun, load: FeedLoad, process: str, name: str,
 
 
 def _merge_at_once(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
-                   names: list[str]) -> tuple[DataFrame, list[SliceOutcome]]:
+                   names: list[str]) -> LoadReport:
     """Gate all slices side by side, then merge each key's last accepted row."""
     outcomes = run.in_parallel([(lambda n=n: _accepted_slice(run, load, process, n)) for n in names])
     accepted = [o for o in outcomes if o.accepted]
@@ -390,7 +393,7 @@ def _merge_at_once(run: LeagueRun, load: FeedLoad, process: str, start: DataFram
         table = run.wh.write(table.select(*load.silver_columns), load.table, notes=notes)
     elif notes:
         run.wh.mark(load.table, notes)
-    return table, outcomes
+    return LoadReport(table, outcomes)
 
 
 def versioned_rows(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutcome]) -> DataFrame:
@@ -408,20 +411,20 @@ def last_rows(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutcome])
 
 
 def _merge_in_order(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
-                    names: list[str]) -> tuple[DataFrame, list[SliceOutcome]]:
+                    names: list[str]) -> LoadReport:
     """Merge slice after slice, each into the table that the one before left."""
-    table, outcomes = start, []
+    report = LoadReport(start)
     for name in names:
         def merge(cleaned: DataFrame, name: str = name) -> None:
-            nonlocal table
-            merged = load.merge(table, written(cleaned, f"{load.table}-batch"))
-            table = run.wh.write(merged.select(*load.silver_columns), load.table, notes=[name])
+            merged = load.merge(report.table, written(cleaned, f"{load.table}-batch"))
+            report.table = run.wh.write(merged.select(*load.silver_columns), load.table, notes=[name])
+            report.snapshots.append((slice_version(name), report.table))
 
         outcome = _accepted_slice(run, load, process, name, merge)
         if not outcome.accepted:
             run.wh.mark(load.table, [f"{REJECTED}{name}"])
-        outcomes.append(outcome)
-    return table, outcomes
+        report.slices.append(outcome)
+    return report
 
 
 HISTORY_PROCESS = {"team": "team_history_load", "player": "player_history_scd2",
@@ -432,14 +435,14 @@ INCREMENT_PROCESS = {"team": "team_incremental_upsert", "player": "player_increm
                      "appearance": "appearance_incremental_upsert"}
 
 
-def _history_report(run: LeagueRun, name: str) -> LoadReport:
+def history_report(run: LeagueRun, name: str) -> LoadReport:
     return run.once(f"history:{name}",
                     lambda: resume_or_load_history(run, LOADS[name], HISTORY_PROCESS[name]))
 
 
 def history_table(run: LeagueRun, name: str) -> DataFrame:
     """Silver table after the history load of feed ``name`` (once per run)."""
-    return _history_report(run, name).table
+    return history_report(run, name).table
 
 
 def silver_table(run: LeagueRun, name: str) -> DataFrame:
@@ -450,7 +453,7 @@ def silver_table(run: LeagueRun, name: str) -> DataFrame:
 def silver_report(run: LeagueRun, name: str) -> LoadReport:
     """The same table with what became of each increment."""
     def build() -> LoadReport:
-        history = _history_report(run, name)
+        history = history_report(run, name)
         return incremental_load(run, LOADS[name], INCREMENT_PROCESS[name], history.table)
     return run.once(f"silver:{name}", build)
 
