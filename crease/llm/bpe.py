@@ -13,6 +13,7 @@ import functools
 import itertools
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,11 +31,14 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 # numbers or other characters with the space before them, then white space.
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                       rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Pieces whose ids a task remembers before it starts anew, pieces that the
-# library gets at once, and bytes of text and rows of ids that are in work at a
+# White space and the characters up to the next one.  No piece of SPLIT reaches over
+# such a bound or looks beyond it, so each run can be split and remembered alone.
+RUNS = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Characters of runs whose ids a task remembers before it starts anew, runs that
+# are encoded at once, and bytes of text and rows of ids that are in work at a
 # time.  They bound a task's memory and change no result.
-REMEMBERED = 500_000
-PIECES_AT_ONCE = 4096
+REMEMBERED = 8_000_000
+RUNS_AT_ONCE = 4096
 BYTES_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 500
 
@@ -87,24 +91,32 @@ def library_model(ranks: dict[bytes, int]) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces it has seen."""
+    """Encodes texts piece by piece and remembers the runs it has seen."""
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(model)
         self.seen: dict[str, tuple[int, ...]] = {}
+        self.characters = 0
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        pieces = [SPLIT.findall(text) for text in texts]
-        if len(self.seen) > REMEMBERED:
-            self.seen = {}
-        new = list(set(itertools.chain.from_iterable(pieces)) - self.seen.keys())
-        for at in range(0, len(new), PIECES_AT_ONCE):
-            some = new[at:at + PIECES_AT_ONCE]
-            encodings = self.library.encode_batch_fast(some, add_special_tokens=False)
-            self.seen.update(zip(some, (tuple(encoding.ids) for encoding in encodings)))
+        runs = [RUNS.findall(text) for text in texts]
+        if self.characters > REMEMBERED:
+            self.seen, self.characters = {}, 0
+        new = list(set(itertools.chain.from_iterable(runs)) - self.seen.keys())
+        self.characters += sum(map(len, new))
+        for at in range(0, len(new), RUNS_AT_ONCE):
+            self._remember(new[at:at + RUNS_AT_ONCE])
         ids = self.seen.__getitem__
-        return [list(itertools.chain.from_iterable(map(ids, found))) for found in pieces]
+        return [list(itertools.chain.from_iterable(map(ids, found))) for found in runs]
+
+    def _remember(self, runs: list[str]) -> None:
+        pieces = [SPLIT.findall(run) for run in runs]
+        different = list(set(itertools.chain.from_iterable(pieces)))
+        encodings = self.library.encode_batch_fast(different, add_special_tokens=False)
+        ids = dict(zip(different, (encoding.ids for encoding in encodings)))
+        self.seen.update((run, tuple(itertools.chain.from_iterable(map(ids.__getitem__, found))))
+                         for run, found in zip(runs, pieces))
 
 
 @functools.lru_cache(1)
