@@ -11,15 +11,14 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import hashlib
 import json
-import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crease.llm.common import text_blocks
@@ -30,11 +29,10 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 # numbers or other characters with the space before them, then white space.
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                       rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Pieces whose ids a task remembers before it starts anew, pieces that the
-# library gets at once, and bytes of text and rows of ids that are in work at a
-# time.  They bound a task's memory and change no result.
+# Pieces whose ids a task remembers before it starts anew, and bytes of text and
+# rows of ids that are in work at a time.  They bound a task's memory and change
+# no result.
 REMEMBERED = 500_000
-PIECES_AT_ONCE = 4096
 BYTES_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 500
 
@@ -69,7 +67,7 @@ def parts_merged(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] |
 def library_model(ranks: dict[bytes, int]) -> str:
     """A rank file's vocabulary as a model of the `tokenizers` library, in JSON.
 
-    The model takes pieces that are already split."""
+    The model takes pieces that are already split and written in these characters."""
     characters = byte_characters()
     written_as = {token: "".join(characters[b] for b in token) for token in ranks}
     merges = []
@@ -79,8 +77,7 @@ def library_model(ranks: dict[bytes, int]) -> str:
             merges.append([written_as[parts[0]], written_as[parts[1]]])
     return json.dumps({
         "version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
-        "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False},
-        "post_processor": None, "decoder": None,
+        "pre_tokenizer": None, "post_processor": None, "decoder": None,
         "model": {"type": "BPE", "dropout": None, "unk_token": None, "continuing_subword_prefix": None,
                   "end_of_word_suffix": None, "fuse_unk": False, "byte_fallback": False, "ignore_merges": True,
                   "vocab": {written_as[token]: rank for token, rank in ranks.items()}, "merges": merges}})
@@ -90,19 +87,18 @@ class PieceEncoder:
     """Encodes texts piece by piece and remembers the pieces it has seen."""
 
     def __init__(self, model: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.library = Tokenizer.from_str(model)
+        self.tokenize = Tokenizer.from_str(model).model.tokenize
+        self.characters = dict(enumerate(byte_characters()))
         self.seen: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         pieces = [SPLIT.findall(text) for text in texts]
         if len(self.seen) > REMEMBERED:
             self.seen = {}
-        new = list(set(itertools.chain.from_iterable(pieces)) - self.seen.keys())
-        for at in range(0, len(new), PIECES_AT_ONCE):
-            some = new[at:at + PIECES_AT_ONCE]
-            encodings = self.library.encode_batch_fast(some, add_special_tokens=False)
-            self.seen.update(zip(some, (tuple(encoding.ids) for encoding in encodings)))
+        new = set(itertools.filterfalse(self.seen.__contains__, itertools.chain.from_iterable(pieces)))
+        for piece in new:
+            as_characters = piece.encode().decode("latin-1").translate(self.characters)
+            self.seen[piece] = tuple(token.id for token in self.tokenize(as_characters))
         ids = self.seen.__getitem__
         return [list(itertools.chain.from_iterable(map(ids, found))) for found in pieces]
 
@@ -113,6 +109,14 @@ def piece_encoder(model: str) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+def _encoded_blocks(batches: Iterable[pa.RecordBatch], encoder: PieceEncoder
+                    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[list[int]]]]:
+    """Rows, the bounds of their texts in bytes, and the ids of each text."""
+    for rows, data, bounds in text_blocks(batches, limit=BYTES_AT_ONCE):
+        text = data.tobytes()
+        yield rows, bounds, encoder.encode([text[a:b].decode() for a, b in zip(bounds.tolist(), bounds[1:].tolist())])
+
+
 def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> DataFrame:
     """Token ids of every whole text of ``docs`` (``doc_id``, ``text``).
 
@@ -128,9 +132,7 @@ def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> Data
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
-        for rows, data, bounds in text_blocks(batches, limit=BYTES_AT_ONCE):
-            text = data.tobytes()
-            ids = encoder.encode([text[a:b].decode() for a, b in zip(bounds.tolist(), bounds[1:].tolist())])
+        for rows, bounds, ids in _encoded_blocks(batches, encoder):
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, ends[-1])
             columns = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(ends, flat)}
@@ -144,6 +146,14 @@ def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> Data
         encode, f"doc_id {kind}, ids array<int>" + ", starts array<int>" * with_starts)
 
 
+def tokens_by_id(ranks: dict[bytes, int]) -> list[bytes | None]:
+    """The bytes of each id; None where a vocabulary leaves an id free."""
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """Turn ``ids`` back into bytes: adds ``decoded``, binary.
 
@@ -153,12 +163,10 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     ranks = read_ranks(ranks_path)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens_by_id = np.full(max(ranks.values()) + 1, None, object)
-        for token, rank in ranks.items():
-            tokens_by_id[rank] = token
+        token = tokens_by_id(ranks).__getitem__
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [None if x.values is None else b"".join(tokens_by_id[x.values.to_numpy()]) for x in ids]
+            texts = [None if x.values is None else b"".join(map(token, x.values.to_pylist())) for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              [*batch.schema.names, "decoded"])
 
@@ -167,10 +175,24 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode and decode every text: ``doc_id``, ``n_tokens``, ``ids_sha256``
-    (of the decimal ids joined by spaces) and ``decoded_sha256``."""
-    tokens = encoded(docs, ranks_path)
-    return decoded(tokens, ranks_path).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Encode every text of ``docs`` and decode its ids, in one pass.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined
+    by spaces) and ``decoded_sha256`` (of the bytes that the ids stand for).
+    Odd rows count as in ``encoded``.
+    """
+    ranks = read_ranks(ranks_path)
+    model = library_model(ranks)
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = piece_encoder(model), tokens_by_id(ranks)
+        token, name = tokens.__getitem__, [str(rank) for rank in range(len(tokens))].__getitem__
+        for rows, _, ids in _encoded_blocks(batches, encoder):
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": rows.column(0), "n_tokens": pa.array(map(len, ids), pa.int64()),
+                "ids_sha256": [hashlib.sha256(" ".join(map(name, x)).encode()).hexdigest() for x in ids],
+                "decoded_sha256": [hashlib.sha256(b"".join(map(token, x))).hexdigest() for x in ids]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
