@@ -1,41 +1,121 @@
-"""Near-duplicate lines by MinHash, with built-in functions only.
+"""Near-duplicate lines by MinHash.
 
 A line's signature is its smallest hashes of character shingles.  Three that
 follow each other in it make a band; lines that share a band are compared by
 the exact Jaccard similarity of all their shingles, and a union of the links
-leaves one line of each component.
+leaves one line of each component.  Signatures and similarities are worked out
+with numpy over Arrow batches, all else with joins and aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import written
+from crease.llm.common import text_blocks, written
 from crease.llm.graph import connected
 
 # Characters of a shingle, hashes of a signature and hashes of a band.
 SHINGLE = 5
 SIGNATURE = 12
 BAND = 3
+# Scripts that set no spaces between words lie from this character on.
+UNSPACED = 0x0E00
+
+_FACTORS = np.random.default_rng(11).integers(0, 1 << 64, SHINGLE + 1, dtype=np.uint64) | np.uint64(1)
+
+
+def _characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts of a block, and the bounds of each text in them."""
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    characters_before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    return codes, characters_before[bounds]
+
+
+def _shingle_values(codes: np.ndarray, places: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit value for the ``width`` characters from each place on, or as many as its text has."""
+    values = np.zeros(len(places), np.uint64)
+    for k in range(width):
+        at = places + k
+        inside = at < ends
+        values += (codes[np.where(inside, at, 0)].astype(np.uint64) + np.uint64(1)) * inside * _FACTORS[k]
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def _distinct(owners: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.uint64]:
+    """Sorted keys of the different values of each of ``count`` owners: the owner,
+    then as much of the value as 64 bits hold.  Also returns how many bits that is."""
+    bits = np.uint64(max(count, 2).bit_length())
+    return np.unique(owners.astype(np.uint64) << (np.uint64(64) - bits) | values >> bits), np.uint64(64) - bits
+
+
+def line_bands(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bands of each line of a block: the line's index and the band's hash.
+
+    Shingles of a signature start where a word does, or at any character of a
+    script that sets no spaces.  A line with fewer hashes than a band takes has
+    one band of them all."""
+    codes, begins = _characters(data, bounds)
+    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    after_space = np.concatenate([[True], space[:-1]])
+    after_space[begins[:-1][begins[:-1] < len(codes)]] = True
+    starts = np.flatnonzero(~space & (after_space | (codes >= UNSPACED)))
+    owners = np.searchsorted(begins, starts, side="right") - 1
+    keys, bits = _distinct(owners, _shingle_values(codes, starts, begins[owners + 1], SHINGLE + 1), len(bounds))
+    owners = (keys >> bits).astype(np.int64)
+    firsts = np.searchsorted(owners, np.arange(len(bounds)))
+    chosen = np.arange(len(keys)) - firsts[owners] < SIGNATURE
+    owners, values = owners[chosen], keys[chosen] & ((np.uint64(1) << bits) - np.uint64(1))
+    firsts = np.searchsorted(owners, np.arange(len(bounds)))
+    place = np.arange(len(owners))
+    ends = firsts[owners + 1]
+    full = (place + BAND <= ends) | (place == firsts[owners])
+    place, ends = place[full], ends[full]
+    bands = np.zeros(len(place), np.uint64)
+    for k in range(BAND):
+        inside = place + k < ends
+        bands += (values[np.where(inside, place + k, 0)] + np.uint64(1)) * inside * _FACTORS[k]
+    return owners[place], bands ^ (bands >> np.uint64(29))
+
+
+def alike(data: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the two lines of each text, parted by a line break, reach the
+    Jaccard similarity; a line shorter than a shingle is one of its own."""
+    codes, begins = _characters(data, bounds)
+    breaks = np.flatnonzero(codes == 10)
+    sides = []
+    for first, end in ((begins[:-1], breaks), (breaks + 1, begins[1:])):
+        counts = np.maximum(end - first - SHINGLE + 1, 1)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        places = first[owners] + np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys, bits = _distinct(owners, _shingle_values(codes, places, end[owners], SHINGLE), len(counts))
+        sides.append(keys)
+    left, right, common = (np.bincount((keys >> bits).astype(np.int64), minlength=len(breaks))
+                           for keys in (*sides, np.intersect1d(*sides, assume_unique=True)))
+    return common * 100 >= percent * (left + right - common)
+
 
-# Shingles of a signature start where a word does, or at any character of a
-# script that sets no spaces.
-_STARTS = r"(?s)(?:(?<!\S)(?=\S)|(?=\p{Lo}))(?=(.{1,%d}))" % (SHINGLE + 1)
+def _banded(lines: DataFrame) -> DataFrame:
+    def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_blocks(batches, "content"):
+            owners, values = line_bands(data, bounds)
+            yield pa.RecordBatch.from_pydict({"line_id": rows.column(0).take(pa.array(owners)),
+                                              "band": values.view(np.int64)})
 
+    return lines.select("line_id", "content").mapInArrow(bands, "line_id long, band long")
 
-def shingles(line: Column) -> Column:
-    """All different character shingles; a shorter line is one of its own."""
-    every = F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{%d}))" % SHINGLE), F.lit(1))
-    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(every))
 
+def _linked(pairs: DataFrame, percent: int) -> DataFrame:
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_blocks(batches, "both"):
+            yield rows.select(["a", "b"]).filter(pa.array(alike(data, bounds, percent)))
 
-def bands(line: Column) -> Column:
-    """Hashes of each BAND neighbours among the SIGNATURE smallest of the line."""
-    starts = F.regexp_extract_all(line, F.lit(_STARTS), F.lit(1))
-    hashes = F.slice(F.sort_array(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes) - BAND + 1, F.lit(1))),
-                       lambda i: F.xxhash64(F.slice(hashes, i, F.lit(BAND))))
+    return pairs.select("a", "b", F.concat_ws("\n", "line_a", "line_b").alias("both")).mapInArrow(links, "a long, b long")
 
 
 def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -56,19 +136,17 @@ def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     different = written(every.where(~blank).select("content").distinct().withColumn("line_id", F.xxhash64("content")),
                         "lines-different")
 
-    banded = written(different.select("line_id", F.explode(bands(F.col("content"))).alias("band")), "line-bands")
+    banded = written(_banded(different), "line-bands")
     # Each line of a band is compared with two of it, so work follows the lines.
-    hubs = written(banded.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
-                   .where("low != high"), "line-hubs")
+    # The band's own bits set the order, so that bands differ in whom they choose.
+    order = F.col("line_id").bitwiseXOR(F.col("band"))
+    hubs = written(banded.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low != high")
+                   .select("band", *(F.col(x).bitwiseXOR(F.col("band")).alias(x) for x in ("low", "high"))), "line-hubs")
     pairs = (banded.join(hubs, "band").select("line_id", F.explode(F.array("low", "high")).alias("hub"))
              .where("line_id != hub").select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b")).distinct())
     pairs = written(pairs, "line-pairs")
     one, other = (different.select(F.col("line_id").alias(name), F.col("content").alias(f"line_{name}")) for name in "ab")
-    left, right = shingles(F.col("line_a")), shingles(F.col("line_b"))
-    common = F.size(F.array_intersect("left", "right"))
-    links = (pairs.join(one, "a").join(other, "b")
-             .select("a", "b", left.alias("left"), right.alias("right"))
-             .where(common * 100 >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"))
+    links = _linked(pairs.join(one, "a").join(other, "b"), percent)
     components = connected(written(links, "line-links"))
 
     members = places.join(components, F.col("line_id") == F.col("node"), "left").select(

@@ -136,6 +136,14 @@ def test_encoding_equals_the_rank_library_and_decodes(docs):
         assert row.starts == [sum(lengths[:k]) for k in range(len(lengths))][:len(lengths)] if len(lengths) < 2000 else True
 
 
+def test_digests_of_a_round_trip(docs):
+    wanted = sorted(hashlib.sha256((r.text or "").encode()).hexdigest() for r in docs.collect())
+    ids = sorted(hashlib.sha256(" ".join(map(str, r.ids)).encode()).hexdigest() for r in bpe.encoded(docs, RANKS).collect())
+    found = bpe.round_trip(docs, RANKS).collect()
+    assert sorted(r.decoded_sha256 for r in found) == wanted
+    assert sorted(r.ids_sha256 for r in found) == ids
+
+
 def test_transducers_count_as_the_library_does():
     library, counter = Tokenizer.from_file(VOCABULARY), transducer.TextCounter(*transducer.vocabulary(VOCABULARY))
     draw = random.Random(5)
@@ -222,6 +230,28 @@ def test_lines_that_are_alike_leave_one(spark):
                      (4, 0): False, (4, 1): False}
 
 
+def test_alike_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+    made_up = [" ".join("".join(rng.choices("abcdefghijklmnoé漢", k=rng.randint(2, 9))) for _ in range(rng.randint(1, 30)))
+               for _ in range(150)]
+    edited = [x[:at] + "#" + x[at + rng.randint(0, 2):] for x in made_up * 2 for at in [rng.randint(0, len(x))]]
+    every = sorted({*made_up, *edited, "abc", "abcd", "a" * 70_000, "a" * 69_000, "\t"})
+    sets = [{x[i:i + 5] for i in range(max(len(x) - 4, 1))} for x in every]
+    links = [(i, j) for j in range(len(every)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    data = [f"{every[i]}\n{every[j]}".encode() for i in range(0, len(every), 7) for j in range(len(every))]
+    found = lines.alike(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), 80).reshape(-1, len(every))
+    assert {(i * 7, j) for i, j in np.argwhere(found) if i * 7 < j} == {(i, j) for i, j in links if i % 7 == 0}
+
+    class_of = list(range(len(every)))
+    for i, j in links:
+        class_of = [class_of[i] if c == class_of[j] else c for c in class_of]
+    rows = lines.near_duplicate_lines(spark.createDataFrame(list(enumerate(every)), "doc_id long, text string")).collect()
+    component = {r.doc_id: r.component for r in rows}
+    assert all(len({class_of[i] for i in component if component[i] == c}) == 1 for c in set(component.values()))
+    together = [component[i] == component[j] for i, j in links]
+    assert sum(together) >= 0.97 * len(links) > 100
+
+
 def test_nearest_vectors_and_odd_ones(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(900, 16))
