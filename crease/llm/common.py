@@ -74,3 +74,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield (batch.slice(first, last - first), raw[bounds[first]:bounds[last]],
                    bounds[first:last + 1] - bounds[first])
             first = last
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; for many random integers, several times
+    faster than `np.unique`, which hashes them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import row_key, rows_chosen, text_blocks, written
+from crease.llm.common import row_key, rows_chosen, sorted_distinct, text_blocks, written
 from crease.llm.graph import connected
 
 # Sets and n-grams that one side of a comparison in a task holds on average;
@@ -75,7 +75,7 @@ def ngram_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> Iterator[np.ndar
     joined = _mixed(joined)
     for a, b in zip(firsts.tolist(), firsts[1:].tolist()):
         if b - a >= n:
-            yield np.unique(joined[a:b - n + 1])
+            yield sorted_distinct(joined[a:b - n + 1])
         elif b > a:
             yield _mixed((words[a:b] * _FACTORS[:b - a]).sum(keepdims=True) + _FACTORS[n + b - a])
         else:
@@ -150,7 +150,7 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Common n-grams of each pair, counted fragment by fragment and summed."""
-    order = np.unique(np.concatenate(left))
+    order = sorted_distinct(np.concatenate(left))
     order = order[np.isin(order, np.concatenate(right), assume_unique=False)]
     total = np.zeros((len(left), len(right)), np.float32)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import text_blocks, written
+from crease.llm.common import sorted_distinct, text_blocks, written
 from crease.llm.graph import connected
 
 # Characters of a shingle, hashes of a signature and hashes of a band.
@@ -36,6 +36,11 @@ def _characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes, characters_before[bounds]
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
 def _shingle_values(codes: np.ndarray, places: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit value for the ``width`` characters from each place on, or as many as its text has."""
     values = np.zeros(len(places), np.uint64)
@@ -43,15 +48,24 @@ def _shingle_values(codes: np.ndarray, places: np.ndarray, ends: np.ndarray, wid
         at = places + k
         inside = at < ends
         values += (codes[np.where(inside, at, 0)].astype(np.uint64) + np.uint64(1)) * inside * _FACTORS[k]
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+    return _mixed(values)
+
+
+def _whole_shingle_values(codes: np.ndarray) -> np.ndarray:
+    """The same value for the SHINGLE characters from every place on, whatever text they are of."""
+    numbers = codes.astype(np.uint64) + np.uint64(1)
+    values = numbers * _FACTORS[0]
+    for k in range(1, SHINGLE):
+        values[:-k] += numbers[k:] * _FACTORS[k]
+    return _mixed(values)
 
 
 def _distinct(owners: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.uint64]:
     """Sorted keys of the different values of each of ``count`` owners: the owner,
     then as much of the value as 64 bits hold.  Also returns how many bits that is."""
     bits = np.uint64(max(count, 2).bit_length())
-    return np.unique(owners.astype(np.uint64) << (np.uint64(64) - bits) | values >> bits), np.uint64(64) - bits
+    keys = owners.astype(np.uint64) << (np.uint64(64) - bits) | values >> bits
+    return sorted_distinct(keys), np.uint64(64) - bits
 
 
 def line_bands(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,15 +102,19 @@ def alike(data: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     Jaccard similarity; a line shorter than a shingle is one of its own."""
     codes, begins = _characters(data, bounds)
     breaks = np.flatnonzero(codes == 10)
+    values = _whole_shingle_values(codes)
     sides = []
     for first, end in ((begins[:-1], breaks), (breaks + 1, begins[1:])):
+        short = np.flatnonzero(end - first < SHINGLE)
+        values[first[short]] = _shingle_values(codes, first[short], end[short], SHINGLE)
         counts = np.maximum(end - first - SHINGLE + 1, 1)
         owners = np.repeat(np.arange(len(counts)), counts)
-        places = first[owners] + np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
-        keys, bits = _distinct(owners, _shingle_values(codes, places, end[owners], SHINGLE), len(counts))
+        places = np.arange(len(owners)) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        keys, bits = _distinct(owners, values[places], len(counts))
         sides.append(keys)
-    left, right, common = (np.bincount((keys >> bits).astype(np.int64), minlength=len(breaks))
-                           for keys in (*sides, np.intersect1d(*sides, assume_unique=True)))
+    both = np.sort(np.concatenate(sides), kind="stable")
+    common = both[1:][both[1:] == both[:-1]]
+    left, right, common = (np.bincount((keys >> bits).astype(np.int64), minlength=len(breaks)) for keys in (*sides, common))
     return common * 100 >= percent * (left + right - common)
 
 
