@@ -1,10 +1,12 @@
 """Near-duplicate lines by MinHash.
 
-A line's signature is its smallest hashes of character shingles.  Three that
-follow each other in it make a band; lines that share a band are compared by
-the exact Jaccard similarity of all their shingles, and a union of the links
-leaves one line of each component.  Signatures and similarities are worked out
-with numpy over Arrow batches, all else with joins and aggregations.
+A line's signature is the least values of its character shingles under many
+hash functions.  A few of them make a band; lines that share a band are
+compared by the exact Jaccard similarity of their shingles, and a union of the
+links leaves one line of each component.  In a band of many lines, first two
+of them are compared with all others.
+Signatures and similarities are worked out with numpy over Arrow batches, all
+else with joins and aggregations.
 """
 
 from __future__ import annotations
@@ -19,14 +21,18 @@ from pyspark.sql import functions as F
 from crease.llm.common import sorted_distinct, text_blocks, written
 from crease.llm.graph import connected
 
-# Characters of a shingle, hashes of a signature and hashes of a band.
+# Characters of a shingle.
 SHINGLE = 5
-SIGNATURE = 12
-BAND = 3
-# Scripts that set no spaces between words lie from this character on.
-UNSPACED = 0x0E00
+# Bands of a line and hashes of a band.  Two lines that are 80 % alike share no
+# band with a probability of (1 - 0.8 ** 6) ** 32, one in 16,000.
+BANDS, BAND = 32, 6
+# Lines that are all compared with each other where they meet.
+FEW = 8
+# Bytes of text whose signatures are in work at a time, so that they fit a cache.
+SIGNED_AT_ONCE = 1 << 18
 
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 64, SHINGLE + 1, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(0, 1 << 64, SHINGLE, dtype=np.uint64) | np.uint64(1)
+_HASHES = np.random.default_rng(12).integers(0, 1 << 32, (BANDS, BAND), dtype=np.uint32) | np.uint32(1)
 
 
 def _characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,33 +74,28 @@ def _distinct(owners: np.ndarray, values: np.ndarray, count: int) -> tuple[np.nd
     return sorted_distinct(keys), np.uint64(64) - bits
 
 
-def line_bands(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bands of each line of a block: the line's index and the band's hash.
+def _line_shingles(codes: np.ndarray, values: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each line from ``first`` to ``end`` has, and their values
+    one line after the other; a line shorter than a shingle is one of its own."""
+    short = np.flatnonzero(end - first < SHINGLE)
+    values[first[short]] = _shingle_values(codes, first[short], end[short], SHINGLE)
+    counts = np.maximum(end - first - SHINGLE + 1, 1)
+    return counts, values[np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)]
 
-    Shingles of a signature start where a word does, or at any character of a
-    script that sets no spaces.  A line with fewer hashes than a band takes has
-    one band of them all."""
+
+def line_bands(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The hashes of the bands of each line of a block, a row for each line."""
     codes, begins = _characters(data, bounds)
-    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    after_space = np.concatenate([[True], space[:-1]])
-    after_space[begins[:-1][begins[:-1] < len(codes)]] = True
-    starts = np.flatnonzero(~space & (after_space | (codes >= UNSPACED)))
-    owners = np.searchsorted(begins, starts, side="right") - 1
-    keys, bits = _distinct(owners, _shingle_values(codes, starts, begins[owners + 1], SHINGLE + 1), len(bounds))
-    owners = (keys >> bits).astype(np.int64)
-    firsts = np.searchsorted(owners, np.arange(len(bounds)))
-    chosen = np.arange(len(keys)) - firsts[owners] < SIGNATURE
-    owners, values = owners[chosen], keys[chosen] & ((np.uint64(1) << bits) - np.uint64(1))
-    firsts = np.searchsorted(owners, np.arange(len(bounds)))
-    place = np.arange(len(owners))
-    ends = firsts[owners + 1]
-    full = (place + BAND <= ends) | (place == firsts[owners])
-    place, ends = place[full], ends[full]
-    bands = np.zeros(len(place), np.uint64)
-    for k in range(BAND):
-        inside = place + k < ends
-        bands += (values[np.where(inside, place + k, 0)] + np.uint64(1)) * inside * _FACTORS[k]
-    return owners[place], bands ^ (bands >> np.uint64(29))
+    counts, values = _line_shingles(codes, _whole_shingle_values(codes), begins[:-1], begins[1:])
+    values, firsts = (values >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
+    bands, hashed = np.empty((len(counts), BANDS), np.uint64), np.empty_like(values)
+    for number, factors in enumerate(_HASHES):
+        band = np.full(len(counts), number + 1, np.uint64)
+        for factor in factors:
+            np.multiply(values, factor, out=hashed)
+            band = _mixed(band * _FACTORS[0] + np.minimum.reduceat(hashed, firsts))
+        bands[:, number] = band
+    return bands
 
 
 def alike(data: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -105,12 +106,8 @@ def alike(data: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     values = _whole_shingle_values(codes)
     sides = []
     for first, end in ((begins[:-1], breaks), (breaks + 1, begins[1:])):
-        short = np.flatnonzero(end - first < SHINGLE)
-        values[first[short]] = _shingle_values(codes, first[short], end[short], SHINGLE)
-        counts = np.maximum(end - first - SHINGLE + 1, 1)
-        owners = np.repeat(np.arange(len(counts)), counts)
-        places = np.arange(len(owners)) + np.repeat(first - np.cumsum(counts) + counts, counts)
-        keys, bits = _distinct(owners, values[places], len(counts))
+        counts, shingles = _line_shingles(codes, values, first, end)
+        keys, bits = _distinct(np.repeat(np.arange(len(counts)), counts), shingles, len(counts))
         sides.append(keys)
     both = np.sort(np.concatenate(sides), kind="stable")
     common = both[1:][both[1:] == both[:-1]]
@@ -120,20 +117,28 @@ def alike(data: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
 
 def _banded(lines: DataFrame) -> DataFrame:
     def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_blocks(batches, "content"):
-            owners, values = line_bands(data, bounds)
-            yield pa.RecordBatch.from_pydict({"line_id": rows.column(0).take(pa.array(owners)),
-                                              "band": values.view(np.int64)})
+        for rows, data, bounds in text_blocks(batches, "content", SIGNED_AT_ONCE):
+            ids = np.repeat(rows.column(0).to_numpy(), BANDS)
+            yield pa.RecordBatch.from_pydict({"line_id": ids, "band": line_bands(data, bounds).ravel().view(np.int64)})
 
     return lines.select("line_id", "content").mapInArrow(bands, "line_id long, band long")
 
 
-def _linked(pairs: DataFrame, percent: int) -> DataFrame:
+def _pairs_of_few(groups: DataFrame) -> DataFrame:
+    """All pairs of the lines of each group of few; ``lines`` are in order."""
+    return (groups.where(F.size("lines") <= FEW).select("lines", F.posexplode("lines").alias("place", "a"))
+            .select("a", F.explode(F.slice("lines", F.col("place") + 2, FEW)).alias("b")).distinct())
+
+
+def _linked(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose lines reach the similarity."""
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches, "both"):
             yield rows.select(["a", "b"]).filter(pa.array(alike(data, bounds, percent)))
 
-    return pairs.select("a", "b", F.concat_ws("\n", "line_a", "line_b").alias("both")).mapInArrow(links, "a long, b long")
+    one, other = (lines.select(F.col("line_id").alias(name), F.col("content").alias(f"line_{name}")) for name in "ab")
+    return (written(pairs, "line-pairs").join(one, "a").join(other, "b")
+            .select("a", "b", F.concat_ws("\n", "line_a", "line_b").alias("both")).mapInArrow(links, "a long, b long"))
 
 
 def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -145,7 +150,8 @@ def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``kept``.  Blank lines stay and have no component.  Equal lines are
     compared once.  A null text has no lines; a null id counts as the first.
     Further columns play no part; an empty table gives an empty result.
-    Nearly all links are found, and every link is verified.
+    Every link is verified.  Where many lines share a band, each is compared
+    with two of them only.
     """
     every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     blank = F.trim("content") == ""
@@ -154,18 +160,15 @@ def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     different = written(every.where(~blank).select("content").distinct().withColumn("line_id", F.xxhash64("content")),
                         "lines-different")
 
-    banded = written(_banded(different), "line-bands")
-    # Each line of a band is compared with two of it, so work follows the lines.
-    # The band's own bits set the order, so that bands differ in whom they choose.
-    order = F.col("line_id").bitwiseXOR(F.col("band"))
-    hubs = written(banded.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low != high")
-                   .select("band", *(F.col(x).bitwiseXOR(F.col("band")).alias(x) for x in ("low", "high"))), "line-hubs")
-    pairs = (banded.join(hubs, "band").select("line_id", F.explode(F.array("low", "high")).alias("hub"))
-             .where("line_id != hub").select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b")).distinct())
-    pairs = written(pairs, "line-pairs")
-    one, other = (different.select(F.col("line_id").alias(name), F.col("content").alias(f"line_{name}")) for name in "ab")
-    links = _linked(pairs.join(one, "a").join(other, "b"), percent)
-    components = connected(written(links, "line-links"))
+    groups = (_banded(different).groupBy("band").agg(F.sort_array(F.collect_list("line_id")).alias("lines"))
+              .where(F.size("lines") > 1).select("lines").distinct())
+    groups = written(groups, "line-bands")
+    crowds = groups.where(F.size("lines") > FEW)
+    hubs = (crowds.select("lines", F.explode("lines").alias("line_id"))
+            .select("line_id", F.explode(F.array(F.element_at("lines", 1), F.element_at("lines", -1))).alias("hub"))
+            .where("line_id != hub").select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b")))
+    links = written(_linked(_pairs_of_few(groups).unionByName(hubs).distinct(), different, percent), "line-links")
+    components = connected(links)
 
     members = places.join(components, F.col("line_id") == F.col("node"), "left").select(
         "doc_id", "line", F.coalesce("component", "line_id").alias("component"))

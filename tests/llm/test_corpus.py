@@ -252,6 +252,22 @@ def test_alike_lines_equal_brute_force(spark):
     assert sum(together) >= 0.97 * len(links) > 100
 
 
+def made_up_names(count: int) -> list:
+    draw = random.Random(8)
+    return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(count)]
+
+
+def lines_kept(spark, stems: list) -> list:
+    """Ids of the lines that stay of two for each stem, which differ in their last digit."""
+    rows = [(2 * i + k, f"{stem}{k + 1}") for i, stem in enumerate(stems) for k in (0, 1)]
+    return sorted(r.doc_id for r in lines.near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.kept)
+
+
+def test_lines_of_few_words_meet_their_like(spark):
+    names = made_up_names(400)
+    assert lines_kept(spark, [f"{a} {b} " for a, b in zip(names[::2], names[1::2])]) == list(range(0, 400, 2))
+
+
 def test_nearest_vectors_and_odd_ones(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(900, 16))
