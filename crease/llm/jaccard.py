@@ -175,7 +175,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _verified(candidates: DataFrame, percent: int) -> DataFrame:
+def verified_links(candidates: DataFrame, percent: int) -> DataFrame:
     """Links among ``candidates`` (``group``, ``class``, ``ngrams``) that reach the similarity."""
     sizes = candidates.groupBy("group").agg(F.count("*").alias("sets"), F.sum(F.size("ngrams")).alias("all_ngrams"))
     blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("all_ngrams") / BLOCK_NGRAMS))
@@ -202,6 +202,20 @@ def _verified(candidates: DataFrame, percent: int) -> DataFrame:
     return placed.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long").where("a != b")
 
 
+def leading_ngrams(sets: DataFrame, percent: int) -> DataFrame:
+    """The first n-grams of each of ``sets`` (``class``, ``ngrams``), rarest first:
+    so many that two similar sets share one.  Those of one set alone are left out."""
+    ngrams = sets.select("class", F.explode("ngrams").alias("ngram"))
+    counts = written(ngrams.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1"), "jaccard-counts")
+    size = F.size("ngrams")
+    shared = (ngrams.join(counts, "ngram").groupBy("class")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "ngram"))).alias("shared")))
+    leading = size - least_overlap(size, percent) + 1 - (size - F.size("shared"))
+    return (sets.join(shared, "class").where(leading > 0)
+            .select("class", F.explode(F.slice("shared", F.lit(1), leading.cast("int"))).alias("key"))
+            .select("class", "key.ngram"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) whose word n-gram sets
     have a Jaccard similarity of ``percent`` or more, directly or over others.
@@ -232,22 +246,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sets = rows_chosen(docs, able).select("choice.class", "row.text")
     sets = written(_full_sets(sets, n).dropDuplicates(["class"]), "jaccard-sets")
 
-    # Rarest first, two similar sets share one of their first n-grams.
-    ngrams = sets.select("class", F.explode("ngrams").alias("ngram"))
-    counts = written(ngrams.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1"), "jaccard-counts")
-    size = F.size("ngrams")
-    shared = (ngrams.join(counts, "ngram").groupBy("class")
-              .agg(F.sort_array(F.collect_list(F.struct("holders", "ngram"))).alias("shared")))
-    leading = size - least_overlap(size, percent) + 1 - (size - F.size("shared"))
-    keys = (sets.join(shared, "class").where(leading > 0)
-            .select("class", F.explode(F.slice("shared", F.lit(1), leading.cast("int"))).alias("key"))
-            .select("class", "key.ngram"))
-    keys = written(keys, "jaccard-keys")
+    keys = written(leading_ngrams(sets, percent), "jaccard-keys")
     hubs = written(keys.groupBy("ngram").agg(F.min("class").alias("hub")), "jaccard-hubs")
     groups = connected(keys.join(hubs, "ngram").select(F.col("class").alias("a"), F.col("hub").alias("b")).where("a != b"))
     candidates = sets.join(groups.select(F.col("node").alias("class"), F.col("component").alias("group")), "class")
 
-    links = connected(written(_verified(candidates, percent), "jaccard-links"))
+    links = connected(written(verified_links(candidates, percent), "jaccard-links"))
     members = classes.join(links, F.col("class") == F.col("node"), "left").select(
         "digest", "first", F.coalesce("component", "class").alias("component"))
     leaders = written(members.groupBy("component").agg(F.min("first").alias("leader")), "jaccard-leaders")

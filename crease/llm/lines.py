@@ -4,7 +4,8 @@ A line's signature is the least values of its character shingles under many
 hash functions.  A few of them make a band; lines that share a band are
 compared by the exact Jaccard similarity of their shingles, and a union of the
 links leaves one line of each component.  In a band of many lines, first two
-of them are compared with all others.
+of them are compared with all others.  Lines that this leaves apart meet again
+by their rarest shingles, of which two similar lines always share one.
 Signatures and similarities are worked out with numpy over Arrow batches, all
 else with joins and aggregations.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crease.llm.common import sorted_distinct, text_blocks, written
 from crease.llm.graph import connected
+from crease.llm.jaccard import leading_ngrams, verified_links
 
 # Characters of a shingle.
 SHINGLE = 5
@@ -124,6 +126,17 @@ def _banded(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "content").mapInArrow(bands, "line_id long, band long")
 
 
+def _shingle_sets(lines: DataFrame) -> DataFrame:
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_blocks(batches, "content", SIGNED_AT_ONCE):
+            codes, begins = _characters(data, bounds)
+            counts, values = _line_shingles(codes, _whole_shingle_values(codes), begins[:-1], begins[1:])
+            found = [sorted_distinct(x).view(np.int64) for x in np.split(values, np.cumsum(counts)[:-1])]
+            yield pa.RecordBatch.from_pydict({"class": rows.column(0), "ngrams": pa.array(found, pa.list_(pa.int64()))})
+
+    return lines.select("line_id", "content").mapInArrow(sets, "class long, ngrams array<long>")
+
+
 def _pairs_of_few(groups: DataFrame) -> DataFrame:
     """All pairs of the lines of each group of few; ``lines`` are in order."""
     return (groups.where(F.size("lines") <= FEW).select("lines", F.posexplode("lines").alias("place", "a"))
@@ -141,6 +154,24 @@ def _linked(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", F.concat_ws("\n", "line_a", "line_b").alias("both")).mapInArrow(links, "a long, b long"))
 
 
+def _links_left(crowds: DataFrame, components: DataFrame, lines: DataFrame, percent: int) -> DataFrame | None:
+    """Links between lines of one crowd that are in different components so far."""
+    members = (crowds.select(F.monotonically_increasing_id().alias("crowd"), F.explode("lines").alias("node"))
+               .join(components, "node", "left").select("crowd", "node", F.coalesce("component", "node").alias("component")))
+    members = written(members, "line-crowds")
+    apart = members.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    apart = written(members.join(apart, "crowd").select(F.col("node").alias("line_id"), "component").distinct(), "lines-apart")
+    if apart.isEmpty():
+        return None
+    sets = written(_shingle_sets(lines.join(apart, "line_id")), "line-sets")
+    groups = (leading_ngrams(sets, percent).join(apart.withColumnRenamed("line_id", "class"), "class").groupBy("ngram")
+              .agg(F.sort_array(F.collect_list("class")).alias("lines"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low != high").select("lines").distinct())
+    groups = written(groups, "line-groups")
+    many = groups.where(F.size("lines") > FEW).select(F.monotonically_increasing_id().alias("group"), F.explode("lines").alias("class"))
+    return _linked(_pairs_of_few(groups), lines, percent).unionByName(verified_links(written(many, "line-many").join(sets, "class"), percent))
+
+
 def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Say for every line of ``docs`` (``doc_id``, ``text``) whether it stays.
 
@@ -150,8 +181,8 @@ def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``kept``.  Blank lines stay and have no component.  Equal lines are
     compared once.  A null text has no lines; a null id counts as the first.
     Further columns play no part; an empty table gives an empty result.
-    Every link is verified.  Where many lines share a band, each is compared
-    with two of them only.
+    Every link is verified.  Lines that are 80 % alike are missed with a
+    probability of one in 16,000, more similar ones with a far lower one.
     """
     every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     blank = F.trim("content") == ""
@@ -168,7 +199,11 @@ def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select("line_id", F.explode(F.array(F.element_at("lines", 1), F.element_at("lines", -1))).alias("hub"))
             .where("line_id != hub").select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b")))
     links = written(_linked(_pairs_of_few(groups).unionByName(hubs).distinct(), different, percent), "line-links")
-    components = connected(links)
+    components = written(connected(links), "line-components")
+    left = _links_left(crowds, components, different, percent)
+    if left is not None:
+        known = components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected(written(known.unionByName(left), "line-links"))
 
     members = places.join(components, F.col("line_id") == F.col("node"), "left").select(
         "doc_id", "line", F.coalesce("component", "line_id").alias("component"))

@@ -268,6 +268,14 @@ def test_lines_of_few_words_meet_their_like(spark):
     assert lines_kept(spark, [f"{a} {b} " for a, b in zip(names[::2], names[1::2])]) == list(range(0, 400, 2))
 
 
+def test_lines_of_one_template_meet_their_like(spark):
+    # The addresses are made up for the test.
+    names = made_up_names(900)
+    stems = [f"https://{a}.example/{b}/page?p=" for a, b in zip(names[:300], names[300:])]
+    stems += [f"https://archive.example/collections/public/{a}/page?p=" for a in names[600:]]
+    assert lines_kept(spark, stems) == list(range(0, 1200, 2))
+
+
 def test_nearest_vectors_and_odd_ones(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(900, 16))
