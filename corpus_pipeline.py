@@ -31,8 +31,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Turn each document into token ids, with digests that prove the round trip."""
-    return bpe.round_trip(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Turn each document into token ids and the bytes at which tokens start, with
+    digests that prove the round trip."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return bpe.digested(bpe.encoded(docs, ranks, with_starts=True), ranks)
 
 
 STAGES = [

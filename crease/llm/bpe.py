@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crease.llm.common import text_blocks
@@ -174,6 +175,15 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     return tokens.mapInArrow(decode, f"{columns}, decoded binary")
 
 
+def digested(tokens: DataFrame, ranks_path: str) -> DataFrame:
+    """Add to ``ids`` their number and digests that prove the round trip:
+    ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by spaces) and
+    ``decoded_sha256`` (of the bytes that the ids stand for)."""
+    return decoded(tokens, ranks_path).select(
+        *tokens.columns, F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode every text of ``docs`` and decode its ids, in one pass.
 

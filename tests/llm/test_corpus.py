@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from crease.llm import bpe, graph, jaccard, lines, mixing, neighbours, recipes, repeats, shuffling, toxicity, transducer
 
 SCHEMA = "doc_id long, text string, source string, kept string, size string"
@@ -144,6 +145,12 @@ def test_digests_of_a_round_trip(docs):
     assert sorted(r.ids_sha256 for r in found) == ids
 
 
+def test_the_last_stage_returns_tokens(docs):
+    wanted = {r.doc_id: (r.ids, r.starts) for r in bpe.encoded(docs, RANKS, with_starts=True).collect()}
+    found = corpus_pipeline.encode(docs.sparkSession, docs, "").collect()
+    assert len(found) == docs.count() and all((r.ids, r.starts) == wanted[r.doc_id] for r in found)
+
+
 def test_transducers_count_as_the_library_does():
     library, counter = Tokenizer.from_file(VOCABULARY), transducer.TextCounter(*transducer.vocabulary(VOCABULARY))
     draw = random.Random(5)
