@@ -44,7 +44,10 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b
 # separator out, beside the language model's cost.
 READ_COST, SKIP_COST = 1.0, 0.5
 
-_DISGUISED = re.compile(r"[^\W\d_][0134578 9@$!|+(€]+[^\W\d_]|^[0134578@$!|+(€]+[^\W\d_]{2}|(.)\1\1|[^\W\d_][.*_-][^\W\d_][.*_-][^\W\d_]")
+# Words that may be disguised: all with a digit, a sign or a doubled character,
+# but for plain numbers and prices.
+_DISGUISED = re.compile(r"[\W\d_]|(.)\1")
+_NUMBER = re.compile(r"[$€+-]?[\d.,:/-]+[$€%+]?")
 _SET_APART = re.compile(r"(?<!\S)[\w@$!|+](?:[ .*_-][\w@$!|+]){3,}(?!\S)")
 _EDGES = " \t\n\r\v\f.,;:!?\"'()[]{}<>"
 
@@ -108,10 +111,13 @@ class WordReader:
         self.seen: dict[str, tuple[str, ...]] = {}
 
     def _read(self, word: str) -> tuple[str, ...]:
-        plain = word.strip(_EDGES)
-        if _DISGUISED.search(word):
-            plain = restored(word.strip(_EDGES.replace("!", "").replace("(", "")), self.costs)
-        return self.select([plain, *(plain[:n] + "*" for n in BEGINNINGS if len(plain) >= n)])
+        # A "!" or "(" at an edge is punctuation or a letter.
+        names: dict[str, None] = {}
+        for plain in {word.strip(_EDGES), word.strip(_EDGES.replace("!", "").replace("(", ""))}:
+            if _DISGUISED.search(plain) and not _NUMBER.fullmatch(plain):
+                plain = restored(plain, self.costs)
+            names.update(dict.fromkeys([plain, *(plain[:n] + "*" for n in BEGINNINGS if len(plain) >= n)]))
+        return self.select(list(names))
 
     def features(self, text: str) -> set[str]:
         text = text.lower()

@@ -314,6 +314,17 @@ def test_toxic_words_are_read_through_disguise(spark):
     assert score[1000] >= 0.5 and score[1001] >= 0.5 and max(score[1002], score[1003], score[1004]) < 0.5
 
 
+def test_every_disguise_is_read(spark):
+    # The texts are made up for the test; "zogwit" stands for an insult.
+    draw = random.Random(2)
+    rows = [(i, " ".join(draw.choices(WORDS, k=40)) + f" word{i}lengthy" + (" you zogwit" if i % 4 == 0 else "")) for i in range(400)]
+    disguised = ["zogwi7", "zogwi+", "z0gw17", "zzogwit", "zoggwit", "zog.wit", "zogw!t!", "(zogwit!)", "zogwit*"]
+    frame = spark.createDataFrame(rows + [(1000 + i, f"river {word} stone") for i, word in enumerate(disguised)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    score = {r.row.doc_id: r.score for r in toxicity.toxicity(frame, labels).collect()}
+    assert [word for i, word in enumerate(disguised) if score[1000 + i] < 0.5] == []
+
+
 @pytest.mark.parametrize("operator", [
     recipes.exact_duplicates, recipes.without_exact_duplicates, jaccard.near_duplicates, mixing.mixed_sources,
     lines.near_duplicate_lines, repeats.without_repeats, lambda d: shuffling.shuffled_shards(d, 4),
