@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
-import hashlib
 import json
 from collections.abc import Iterable, Iterator
 
@@ -185,24 +184,10 @@ def digested(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode every text of ``docs`` and decode its ids, in one pass.
+    """Encode every text of ``docs`` and decode its ids.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined
     by spaces) and ``decoded_sha256`` (of the bytes that the ids stand for).
     Odd rows count as in ``encoded``.
     """
-    ranks = read_ranks(ranks_path)
-    model = library_model(ranks)
-
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens = piece_encoder(model), tokens_by_id(ranks)
-        token, name = tokens.__getitem__, [str(rank) for rank in range(len(tokens))].__getitem__
-        for rows, _, ids in _encoded_blocks(batches, encoder):
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column(0), "n_tokens": pa.array(map(len, ids), pa.int64()),
-                "ids_sha256": [hashlib.sha256(" ".join(map(name, x)).encode()).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(b"".join(map(token, x))).hexdigest() for x in ids]})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return digested(encoded(docs, ranks_path, with_starts=True), ranks_path).drop("ids", "starts")

@@ -145,6 +145,17 @@ def test_digests_of_a_round_trip(docs):
     assert sorted(r.ids_sha256 for r in found) == ids
 
 
+def test_a_round_trip_encodes_with_starts_and_decodes(docs, monkeypatch):
+    calls = []
+    for name in ("encoded", "decoded"):
+        def noted(*given, operator=getattr(bpe, name), name=name, **named):
+            calls.append((name, named))
+            return operator(*given, **named)
+        monkeypatch.setattr(bpe, name, noted)
+    assert bpe.round_trip(docs, RANKS).columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert calls == [("encoded", {"with_starts": True}), ("decoded", {})]
+
+
 def test_the_last_stage_returns_tokens(docs):
     wanted = {r.doc_id: (r.ids, r.starts) for r in bpe.encoded(docs, RANKS, with_starts=True).collect()}
     found = corpus_pipeline.encode(docs.sparkSession, docs, "").collect()
