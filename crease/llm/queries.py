@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, jaccard, lines, mixing, neighbours, recipes, repeats, shuffling, toxicity, transducer
+from crease.llm import (bpe, divergence, jaccard, lines, mixing, neighbours, privacy, recipes, repeats, search, shuffling,
+                        toxicity, transducer)
 
 # Shards of the shuffled documents.
 SHARDS = 16
@@ -91,3 +92,28 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of the documents stay when near duplicates of a line go."""
     return lines.near_duplicate_lines(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: how many identifiers of each kind, and where."""
+    found = privacy.sanitised(_table(spark, folder, "documents")).select("row.doc_id", "spans")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    identifiers = F.filter("spans", lambda s: s["kind"].isin(*privacy.KINDS))
+    return found.select("doc_id", *map(counted, privacy.KINDS), F.sha2(listed(identifiers), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return divergence.divergence(_table(spark, folder, "documents"))
