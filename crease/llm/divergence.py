@@ -95,7 +95,9 @@ def _kept_terms(chunks: DataFrame, terms: DataFrame, least: int) -> DataFrame:
     The documents of a term's most frequent chunk are a lower bound, those of all
     its chunks together an upper one.  Only terms in between need their documents
     compared; all chunks of such a term are rare and list them."""
-    held = chunks.groupBy("lang", "chunk").agg(F.sum("documents").alias("documents"))
+    # Dealt by chunk at once, counts need not move again to meet the terms.
+    held = (chunks.select("lang", "chunk", "documents").repartition("chunk")
+            .groupBy("lang", "chunk").agg(F.sum("documents").alias("documents")))
     bounds = written(held.join(terms, "chunk").groupBy("lang", "term")
                      .agg(F.max("documents").alias("low"), F.sum("documents").alias("high"))
                      .where(F.col("high") >= least), "divergence-bounds")
