@@ -29,7 +29,7 @@ def full_load(run: LeagueRun) -> DataFrame:
     ])
     tables = {"aggr_match_stats": match_stats, "aggr_player_match": player_match}
     tables["ball_by_ball_gold"] = refresh_gold(run, paths)
-    run.wh.register("ball_by_ball_bronze", paths.bronze, spark.read.parquet(paths.bronze).schema, ["batch"])
+    run.wh.register("ball_by_ball_bronze", paths.bronze, spark.read.parquet(paths.bronze).drop("rule").schema, ["batch"])
     # The stream's own log lists the files and partitions of silver.
     run.wh.register("ball_by_ball_silver", paths.silver, spark.read.parquet(paths.silver).schema)
     for name in LOADS:

@@ -38,18 +38,18 @@ class FeedSpec:
 
 
 # Headed CSV that keeps text as it was sent: everything quoted, quotes doubled,
-# line breaks inside values allowed.  NULL is written as a code point that
-# Unicode reserves for such marks and that no text holds.
+# line breaks inside values allowed.  Records end with the control character made
+# for it, which no text holds, so that several tasks can share a large file.  NULL
+# is written as a code point that Unicode reserves for such marks.
 CSV_FORMAT = {
     "header": "true",
-    "multiLine": "true",
     "quoteAll": "true",
     "escape": '"',
     "nullValue": "\ufdd0",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
+    "lineSep": "\x1e",
 }
 
 FEEDS: dict[str, FeedSpec] = {

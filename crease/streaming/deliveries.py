@@ -2,10 +2,10 @@
 
 * Bronze reads new CSV files of the landing folder with a declared 48-column
   schema, renames nine columns, applies two row rules ('valid ball' drops,
-  'valid match' only counts), quarantines dropped rows and keeps per-batch
-  rule counts.  Its ``foreachBatch`` writes every output into the folder of
-  its batch id and writes the counts last; a replayed batch finds its counts
-  and skips, so a restart neither loses nor repeats rows.
+  'valid match' only counts) and keeps per-batch rule counts.  One write sends
+  each row to the bronze or the quarantine partition of its batch, so files are
+  read once and nothing is cached.  The counts are written last; a replayed batch
+  finds them and skips, so a restart neither loses nor repeats rows.
 * Silver streams bronze's files into the nine warehouse columns with the
   built-in Parquet sink (exactly once through its commit log), partitioned
   by a chosen column.
@@ -15,23 +15,16 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from crease.functions.text import concat_label
-from crease.session import write_completed
+from crease.session import read_if_present, write_completed
 from crease.sources.feeds import CSV_FORMAT
-from crease.streaming.expectations import (
-    dropped_rows,
-    expect,
-    expect_or_drop,
-    kept_rows,
-    observe_rules,
-    total_counts,
-)
+from crease.streaming.expectations import broken_rule, expect, expect_or_drop, observe_rules, total_counts
 
 DELIVERY_SCHEMA = (
     "MatcH_id bigint, Over_id int, Ball_id int, Innings_No int, Team_Batting string, Team_Bowling string, "
@@ -62,7 +55,7 @@ BRONZE_RULES = [
     expect("valid match", "MatcH_id IS NOT NULL"),
 ]
 
-BATCH = "batch"
+BATCH, LAYER = "batch", "layer"
 LOG_SCHEMA = "rule string, action string, rows bigint, violations bigint, dropped bigint, batch int"
 
 
@@ -106,13 +99,18 @@ class DeliveryPaths:
     def landing(self) -> str:
         return f"{self.root}/landing"
 
+    @property
+    def received(self) -> str:
+        """All rows taken in, partitioned into bronze and quarantine."""
+        return f"{self.root}/received"
+
     @property
     def bronze(self) -> str:
-        return f"{self.root}/bronze"
+        return f"{self.received}/{LAYER}=bronze"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+        return f"{self.received}/{LAYER}=quarantine"
 
     @property
     def log(self) -> str:
@@ -138,19 +136,16 @@ def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: i
         log_part = f"{paths.log}/{BATCH}={batch_id}"
         if write_completed(spark, log_part):
             return
-        batch.persist()
-        try:
-            # Folders of this batch id are this stream's own; a replay after a
-            # crash replaces what the failed attempt left.
-            # The rule counts ride along with the bronze write: one pass.
-            observed, counts = observe_rules(batch, BRONZE_RULES, f"delivery_rules_{batch_id}")
-            (kept_rows(observed, BRONZE_RULES).withColumnsRenamed(RENAMES).write.mode("overwrite")
-             .parquet(f"{paths.bronze}/{BATCH}={batch_id}"))
-            (dropped_rows(batch, BRONZE_RULES).write.mode("overwrite")
-             .parquet(f"{paths.quarantine}/{BATCH}={batch_id}"))
-            counts().coalesce(1).write.mode("overwrite").parquet(log_part)
-        finally:
-            batch.unpersist()
+        # A task keeps a file open for each of the two layers instead of sorting.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+        observed, counts = observe_rules(batch, BRONZE_RULES, f"delivery_rules_{batch_id}")
+        routed = observed.withColumn("rule", broken_rule(BRONZE_RULES)).withColumnsRenamed(RENAMES).withColumns({
+            LAYER: F.when(F.col("rule").isNull(), "bronze").otherwise("quarantine"), BATCH: F.lit(batch_id)})
+        # Partitions of this batch id are this stream's own; a replay after a
+        # crash replaces what the failed attempt left.
+        (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LAYER, BATCH).parquet(paths.received))
+        counts().coalesce(1).write.mode("overwrite").parquet(log_part)
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", paths.checkpoint("bronze"))
@@ -158,15 +153,18 @@ def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: i
     query.awaitTermination()
 
 
+def batches_in(spark: SparkSession, folder: str) -> set[int]:
+    """Batches that have files in ``folder``, by their names; nothing is read."""
+    files = read_if_present(spark, folder, f"{BATCH} int")
+    return set() if files is None else {int(re.search(rf"/{BATCH}=([0-9]+)/", name)[1]) for name in files.inputFiles()}
+
+
 def run_silver(spark: SparkSession, paths: DeliveryPaths, partition_by: str = "season") -> None:
     """Drain new bronze files into silver's nine columns (``availableNow``).
 
     A bronze batch that stopped half-way is written again under new file names,
     so silver waits until bronze has finished it."""
-    finished = read_log(spark, paths).select(BATCH).distinct()
-    unfinished = (spark.read.schema(f"{bronze_schema()}, {BATCH} int").parquet(paths.bronze)
-                  .select(BATCH).distinct().join(finished, BATCH, "left_anti"))
-    if not unfinished.isEmpty():
+    if batches_in(spark, paths.bronze) - batches_in(spark, paths.log):
         raise RuntimeError("a bronze batch is unfinished; run bronze again first")
     bronze = (spark.readStream.schema(f"{bronze_schema()}, {BATCH} int")
               .option("basePath", paths.bronze).parquet(paths.bronze))
@@ -181,11 +179,12 @@ def read_bronze(spark: SparkSession, paths: DeliveryPaths) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, paths: DeliveryPaths) -> DataFrame:
-    schema = f"{DELIVERY_SCHEMA}, rule string, {BATCH} int"
-    try:
-        return spark.read.schema(schema).parquet(paths.quarantine).drop(BATCH)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{DELIVERY_SCHEMA}, rule string")
+    """Dropped rows under their names as sent, with the rule that dropped them."""
+    schema = f"{bronze_schema()}, rule string"
+    rows = read_if_present(spark, paths.quarantine, schema)
+    if rows is None:
+        rows = spark.createDataFrame([], schema)
+    return rows.withColumnsRenamed({new: old for old, new in RENAMES.items()})
 
 
 def read_log(spark: SparkSession, paths: DeliveryPaths) -> DataFrame:

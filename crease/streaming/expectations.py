@@ -70,23 +70,9 @@ def observe_rules(batch: DataFrame, rules: Sequence[Expectation],
     return observed, counts
 
 
-def kept_rows(batch: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    keep = F.lit(True)
-    for r in rules:
-        if r.action == "drop":
-            keep = keep & r.holds
-    return batch.where(keep)
-
-
-def dropped_rows(batch: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """Rows a drop rule removes, with the first rule each one broke."""
-    drops = [r for r in rules if r.action == "drop"]
-    first = None
-    for r in reversed(drops):
-        first = F.when(~r.holds, F.lit(r.name)) if first is None else F.when(~r.holds, F.lit(r.name)).otherwise(first)
-    if first is None:
-        return batch.limit(0).withColumn("rule", F.lit(None).cast("string"))
-    return batch.withColumn("rule", first).where(F.col("rule").isNotNull())
+def broken_rule(rules: Sequence[Expectation]) -> Column:
+    """The first drop rule that a row breaks; NULL for a row that stays."""
+    return F.coalesce(F.lit(None).cast("string"), *[F.when(~r.holds, F.lit(r.name)) for r in rules if r.action == "drop"])
 
 
 def total_counts(log: DataFrame) -> DataFrame:
