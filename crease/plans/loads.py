@@ -102,6 +102,14 @@ class LoadReport:
     snapshots: list[tuple[int, DataFrame]] = field(default_factory=list)
 
 
+def last_appended(keys: list[str], surrogate_key: str) -> Callable[[DataFrame], DataFrame]:
+    """Of different history rows with one key, the one appended last stays."""
+    def last(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), surrogate_key).alias("row"))
+                .select("row.*"))
+    return last
+
+
 def gate(df: DataFrame, checks: list[Check]) -> None:
     """Run all checks in one aggregation and raise if any failed."""
     if checks:
@@ -149,6 +157,7 @@ TEAM = FeedLoad(
     surrogate_key="id", keys=["Team_Id"],
     clean=_clean_team,
     checks=lambda history: [not_null("Team_Id")],
+    opening=last_appended(["Team_Id"], "id"),
 )
 
 
@@ -263,6 +272,7 @@ STATUS = FeedLoad(
     surrogate_key="match_status_sk", keys=["match_id"],
     clean=_clean_status,
     checks=status_checks,
+    opening=last_appended(["match_id"], "match_status_sk"),
 )
 
 
@@ -292,6 +302,7 @@ APPEARANCE = FeedLoad(
     surrogate_key="Match_Player_SK", keys=["Match_Id", "Player_Id"],
     clean=_clean_appearance,
     checks=lambda history: [not_null("Match_Id"), not_null("Player_Id")],
+    opening=last_appended(["Match_Id", "Player_Id"], "Match_Player_SK"),
 )
 
 LOADS = {"team": TEAM, "player": PLAYER, "schedule": SCHEDULE, "status": STATUS, "appearance": APPEARANCE}
@@ -379,7 +390,9 @@ def _accepted_slice(run: LeagueRun, load: FeedLoad, process: str, name: str,
 
 def _merge_at_once(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,
                    names: list[str]) -> LoadReport:
-    """Gate all slices side by side, then merge each key's last accepted row."""
+    """Gate all slices side by side, then merge each key's last accepted row.
+
+    A slice that arrives late leaves alone the keys that a later one has set."""
     outcomes = run.in_parallel([(lambda n=n: _accepted_slice(run, load, process, n)) for n in names])
     accepted = [o for o in outcomes if o.accepted]
     notes = [o.load_slice if o.accepted else f"{REJECTED}{o.load_slice}" for o in outcomes]
@@ -387,8 +400,8 @@ def _merge_at_once(run: LeagueRun, load: FeedLoad, process: str, start: DataFram
     if not collapsed:
         table, notes = opening_rows(load, start), [COLLAPSED, *notes]
     if accepted:
-        table = upsert(table, written(last_rows(run, load, accepted), f"{load.table}-batch"), load.keys,
-                       load.surrogate_key)
+        rows = last_rows(run, load, accepted, later_slices(run, load, accepted))
+        table = upsert(table, written(rows, f"{load.table}-batch"), load.keys, load.surrogate_key)
     if accepted or not collapsed:
         table = run.wh.write(table.select(*load.silver_columns), load.table, notes=notes)
     elif notes:
@@ -402,12 +415,24 @@ def versioned_rows(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutco
     return functools.reduce(DataFrame.unionByName, slices)
 
 
-def last_rows(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutcome]) -> DataFrame:
-    """The last row that accepted slices hold for each key."""
+def later_slices(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutcome]) -> list[SliceOutcome]:
+    """Slices merged by earlier calls that come after the first of ``accepted``."""
+    merged = set(run.wh.notes(load.table)) & set(run.feed(load.feed).slices()) - {HISTORY_SLICE}
+    first = min(o.version for o in accepted)
+    return [SliceOutcome(n, slice_version(n), True) for n in sorted(merged) if slice_version(n) > first]
+
+
+def last_rows(run: LeagueRun, load: FeedLoad, accepted: Sequence[SliceOutcome],
+              later: Sequence[SliceOutcome] = ()) -> DataFrame:
+    """The last row that accepted slices hold for each key, where no ``later``
+    slice, merged before, holds the key."""
     rows = versioned_rows(run, load, accepted)
+    if later:
+        # Only keys and versions of the later slices are read again.
+        rows = rows.unionByName(versioned_rows(run, load, later).select(*load.keys, VERSION), allowMissingColumns=True)
     values = [c for c in rows.columns if c not in (*load.keys, VERSION)]
-    return (rows.groupBy(*load.keys).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
-            .select(*load.keys, "row.*"))
+    last = rows.groupBy(*load.keys).agg(F.max_by(F.struct(*values), VERSION).alias("row"), F.max(VERSION).alias(VERSION))
+    return last.where(F.col(VERSION).isin([o.version for o in accepted])).select(*load.keys, "row.*")
 
 
 def _merge_in_order(run: LeagueRun, load: FeedLoad, process: str, start: DataFrame,

@@ -14,7 +14,7 @@ from crease.functions.numbers import flag_to_boolean, lenient_int
 from crease.functions.text import name_initials
 from crease.plans.context import LeagueRun
 from crease.plans.loads import history_table, normalise_results, silver_table
-from crease.operators.keys import with_surrogate_keys
+from crease.operators.keys import keep_keys
 from crease.session import new_run_dir
 from crease.sources.feeds import slices_in_order
 from crease.sources.files import read_table
@@ -120,24 +120,25 @@ def match_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
     return parsed
 
 
-def match_keys_by_arrival(schedule: DataFrame) -> DataFrame:
+def match_keys_by_arrival(schedule: DataFrame, store: str) -> DataFrame:
     """A bigint key per match id, given slice by slice in load order.
 
-    Each match id is keyed in the first slice that holds it; every key given
-    in a later slice is larger than every key given in an earlier one.
+    Keys are kept in the folder ``store``.  A match id has the key of the first
+    slice that held it; ids of slices that arrive later get higher keys, and no
+    key ever changes.
     """
     ids = schedule.where(F.col("match_id").isNotNull())
-    order = slices_in_order(ids)
-    ranks = ids.sparkSession.createDataFrame(list(enumerate(order)), "slice_rank int, load_slice string")
-    first = (ids.select("match_id", "load_slice").join(F.broadcast(ranks), "load_slice")
-             .groupBy("match_id").agg(F.min("slice_rank").alias("slice_rank")))
-    keyed = with_surrogate_keys(first, "sk", 0, order_by=["slice_rank", "match_id"])
-    return keyed.join(F.broadcast(ranks), "slice_rank").select(
-        "match_id", F.col("load_slice").alias("first_slice"), "sk")
+    order = F.array(*map(F.lit, slices_in_order(ids)))
+    rank = F.array_position(order, F.col("load_slice"))
+    first = ids.groupBy("match_id").agg(F.min(F.struct(rank.alias("rank"), "load_slice")).alias("first"))
+    keyed = keep_keys(first.select("match_id", F.col("first.load_slice").alias("first_slice"), F.col("first.rank").alias("slice_rank")),
+                      ["match_id"], "sk", store, ["slice_rank", "match_id"])
+    return keyed.select("match_id", "first_slice", "sk")
 
 
 def match_surrogate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return match_keys_by_arrival(read_table(spark, feed_dir, "schedule_feed"))
+    """Keys of all matches of the schedule feed, in a new store."""
+    return match_keys_by_arrival(read_table(spark, feed_dir, "schedule_feed"), new_run_dir(spark, "match-keys"))
 
 
 # The same results stated in SQL (DuckDB, tables as views), used to test the jobs.
