@@ -74,6 +74,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield (batch.slice(first, last - first), raw[bounds[first]:bounds[last]],
                    bounds[first:last + 1] - bounds[first])
             first = last
+    # The worker waits for further tasks; what this one freed goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:

@@ -25,6 +25,8 @@ from crease.llm.graph import connected
 # a larger group is compared in pairs of such blocks.
 BLOCK_SETS = 512
 BLOCK_NGRAMS = 1_000_000
+# Text that is hashed at a time; each of its bytes takes up to fifty in between.
+HASHED_BYTES = 1 << 20
 # N-grams whose overlaps a task counts at a time.
 FRAGMENT = 4096
 
@@ -89,7 +91,7 @@ def least_overlap(size: Column, percent: int) -> Column:
 
 def _set_table(docs: DataFrame, n: int) -> DataFrame:
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_blocks(batches):
+        for rows, data, bounds in text_blocks(batches, limit=HASHED_BYTES):
             sizes, digests = [], []
             for values in ngram_sets(data, bounds, n):
                 sizes.append(len(values))
@@ -106,7 +108,7 @@ def _first_fragment(docs: DataFrame, n: int, share: float) -> DataFrame:
     """N-grams of the first ``share`` of the order, with the start of their set's digest."""
     def fragment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.uint64(int(share * (1 << 64)))
-        for _, data, bounds in text_blocks(batches):
+        for _, data, bounds in text_blocks(batches, limit=HASHED_BYTES):
             parts, owners = [], []
             for values in ngram_sets(data, bounds, n):
                 part = values[:np.searchsorted(values, end)]
@@ -121,7 +123,7 @@ def _first_fragment(docs: DataFrame, n: int, share: float) -> DataFrame:
 
 def _full_sets(texts: DataFrame, n: int) -> DataFrame:
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_blocks(batches):
+        for rows, data, bounds in text_blocks(batches, limit=HASHED_BYTES):
             found = [values.view(np.int64) for values in ngram_sets(data, bounds, n)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.list_(pa.int64()))],
                                              ["class", "ngrams"])

@@ -34,6 +34,8 @@ LEAST_SHARE, LEAST_EVIDENCE = 0.02, 25.0
 WITHOUT_FEATURES = 3.0
 # Lengths of the word beginnings that are features beside the whole word.
 BEGINNINGS = (4, 5, 6)
+# Text that is looked at in one go.
+READ_BYTES = 1 << 20
 # Words that a task remembers before it starts anew.
 REMEMBERED = 200_000
 
@@ -63,7 +65,7 @@ def character_counts(docs: DataFrame) -> np.ndarray:
     """How often each three symbols follow each other in all texts of ``docs``."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_ALPHABET ** 3, np.int64)
-        for _, data, _ in text_blocks(batches):
+        for _, data, _ in text_blocks(batches, limit=READ_BYTES):
             s = _SYMBOLS[data]
             total += np.bincount((s[:-2] * _ALPHABET + s[1:-1]) * _ALPHABET + s[2:], minlength=len(total))
         seen = np.flatnonzero(total)
@@ -143,7 +145,7 @@ def learnt_weights(labelled: DataFrame, costs: np.ndarray) -> tuple[dict[str, fl
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(costs, tuple)
         toxic, clean = Counter(), Counter()
-        for rows, data, bounds in text_blocks(batches):
+        for rows, data, bounds in text_blocks(batches, limit=READ_BYTES):
             whole = data.tobytes()
             for a, b, label in zip(bounds.tolist(), bounds[1:].tolist(), rows.column(1).to_pylist()):
                 (toxic if label else clean).update(reader.features(whole[a:b].decode()))
@@ -189,14 +191,18 @@ def toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_R
     weights, start = learnt_weights(docs.select("doc_id", "text").where("text IS NOT NULL")
                                     .join(F.broadcast(sample), "doc_id").select("text", "toxic"), costs)
 
+    packed = docs.select(F.struct("*").alias("row"))
+    place = docs.columns.index("text")
+
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(costs, lambda names: tuple(n for n in names if n in weights))
-        for rows, data, bounds in text_blocks(batches):
+        # The text is taken from the row, so that it is sent to the worker once.
+        read = (pa.RecordBatch.from_arrays([b.column(0).field(place), b.column(0)], ["text", "row"]) for b in batches)
+        for rows, data, bounds in text_blocks(read, limit=READ_BYTES):
             whole = data.tobytes()
             hits = [sorted(reader.features(whole[a:b].decode())) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
             sums = [start + sum(weights[h] for h in found) for found in hits]
             yield pa.RecordBatch.from_arrays([rows.column(1), pa.array([1 / (1 + math.exp(-x)) for x in sums], pa.float64()),
                                               pa.array(hits, pa.list_(pa.string()))], ["row", "score", "hits"])
 
-    packed = docs.select("text", F.struct("*").alias("row"))
     return packed.mapInArrow(score, f"row {packed.schema['row'].dataType.simpleString()}, score double, hits array<string>")
