@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.dates import OPEN_END, validity_end_date
 from crease.operators.keys import max_key, with_surrogate_keys
+from crease.session import written
 
 
 class HistoryConflict(Exception):
@@ -68,34 +69,32 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: str, surroga
               .when(F.col(start) > F.col("__o_start"), "close_insert")
               .when(F.col(start) == F.col("__o_start"), "correct")
               .otherwise("check"))
-    met = met.withColumn("__action", action).cache()
-    try:
-        late = met.where(F.col("__action") == "check").select(key, F.col(start).alias("__d"),
-                                                             F.col(tracked).alias("__v"))
-        on_date = touched.select(F.col(key).alias("__k"), F.col(start).alias("__s"),
-                                 F.col(end).alias("__e"), F.col(tracked).alias("__h"))
-        valid_then = F.col(key).eqNullSafe(F.col("__k")) & (F.col("__s") <= F.col("__d")) & (F.col("__d") <= F.col("__e"))
-        disagree = (late.join(on_date, valid_then, "left")
-                    .where(F.col("__s").isNull() | ~F.col("__v").eqNullSafe(F.col("__h"))))
-        conflicts = disagree.count()
-        if conflicts:
-            raise HistoryConflict(f"{conflicts} late rows disagree with the history of their date")
-
-        changes = met.where(F.col("__action").isin("close_insert", "correct")).select(
-            F.col("__o_sk").alias(surrogate_key), "__action", F.col(start).alias("__b_start"),
-            *[F.col(c).alias(f"__b_{c}") for c in attrs])
-        applied = dim.join(changes, surrogate_key, "left")
-        is_close = F.col("__action") == "close_insert"
-        is_fix = F.col("__action") == "correct"
-        kept = applied.select(*[
-            (F.when(is_close, F.date_sub(F.col("__b_start"), 1)).otherwise(F.col(end)).alias(end) if c == end
-             else F.when(is_fix, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c) if c in attrs
-             else F.col(c))
-            for c in dim.columns
-        ])
-        inserts = (met.where(F.col("__action").isin("insert", "close_insert"))
-                   .select(*attrs, start, F.lit(OPEN_END).alias(end)))
-        inserts = with_surrogate_keys(inserts, surrogate_key, max_key(dim, surrogate_key))
-        return kept.unionByName(inserts.select(*dim.columns))
-    finally:
-        met.unpersist()
+    # Written, as the check and the result read it and the caller writes that later.
+    met = written(met.withColumn("__action", action), "dimension-changes")
+    late = met.where(F.col("__action") == "check").select(key, F.col(start).alias("__d"),
+                                                         F.col(tracked).alias("__v"))
+    on_date = touched.select(F.col(key).alias("__k"), F.col(start).alias("__s"),
+                             F.col(end).alias("__e"), F.col(tracked).alias("__h"))
+    valid_then = F.col(key).eqNullSafe(F.col("__k")) & (F.col("__s") <= F.col("__d")) & (F.col("__d") <= F.col("__e"))
+    disagree = (late.join(on_date, valid_then, "left")
+                .where(F.col("__s").isNull() | ~F.col("__v").eqNullSafe(F.col("__h"))))
+    conflicts = disagree.count()
+    if conflicts:
+        raise HistoryConflict(f"{conflicts} late rows disagree with the history of their date")
+
+    changes = met.where(F.col("__action").isin("close_insert", "correct")).select(
+        F.col("__o_sk").alias(surrogate_key), "__action", F.col(start).alias("__b_start"),
+        *[F.col(c).alias(f"__b_{c}") for c in attrs])
+    applied = dim.join(changes, surrogate_key, "left")
+    is_close = F.col("__action") == "close_insert"
+    is_fix = F.col("__action") == "correct"
+    kept = applied.select(*[
+        (F.when(is_close, F.date_sub(F.col("__b_start"), 1)).otherwise(F.col(end)).alias(end) if c == end
+         else F.when(is_fix, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c) if c in attrs
+         else F.col(c))
+        for c in dim.columns
+    ])
+    inserts = (met.where(F.col("__action").isin("insert", "close_insert"))
+               .select(*attrs, start, F.lit(OPEN_END).alias(end)))
+    inserts = with_surrogate_keys(inserts, surrogate_key, max_key(dim, surrogate_key))
+    return kept.unionByName(inserts.select(*dim.columns))
