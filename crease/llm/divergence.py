@@ -89,15 +89,13 @@ def _counted_chunks(docs: DataFrame, few: int) -> DataFrame:
         count, "lang string, chunk string, documents long, ids array<long>, sources array<string>, times array<long>")
 
 
-def _kept_terms(chunks: DataFrame, terms: DataFrame, least: int) -> DataFrame:
-    """Terms of each language that ``least`` of its documents hold.
+def _kept_terms(chunks: DataFrame, held: DataFrame, terms: DataFrame, least: int) -> DataFrame:
+    """Terms of each language that ``least`` of its documents hold; ``held`` are the
+    documents of each chunk.
 
     The documents of a term's most frequent chunk are a lower bound, those of all
     its chunks together an upper one.  Only terms in between need their documents
     compared; all chunks of such a term are rare and list them."""
-    # Dealt by chunk at once, counts need not move again to meet the terms.
-    held = (chunks.select("lang", "chunk", "documents").repartition("chunk")
-            .groupBy("lang", "chunk").agg(F.sum("documents").alias("documents")))
     bounds = written(held.join(terms, "chunk").groupBy("lang", "term")
                      .agg(F.max("documents").alias("low"), F.sum("documents").alias("high"))
                      .where(F.col("high") >= least), "divergence-bounds")
@@ -138,9 +136,10 @@ def divergence(docs: DataFrame, top: int = 10, least: int = LEAST_DOCUMENTS) ->
     chunks = written(_counted_chunks(docs, least), "divergence-chunks")
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     found = F.regexp_extract_all(F.translate("chunk", letters, letters.lower()), F.lit(TERM), F.lit(0))
-    terms = written(chunks.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
+    held = written(chunks.groupBy("lang", "chunk").agg(F.sum("documents").alias("documents")), "divergence-held")
+    terms = written(held.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
                     .groupBy("chunk", "term").agg(F.count("*").alias("inside")), "divergence-factors")
-    kept = _kept_terms(chunks, terms, least)
+    kept = _kept_terms(chunks, held, terms, least)
 
     useful = written(kept.join(terms, "term"), "divergence-useful")
     counts = written(chunks.select("lang", "chunk", "sources", "times").join(useful, ["lang", "chunk"])
