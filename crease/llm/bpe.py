@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -163,11 +164,15 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     ranks = read_ranks(ranks_path)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = tokens_by_id(ranks).__getitem__
+        token = pa.array(tokens_by_id(ranks), pa.binary())
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [None if x.values is None else b"".join(map(token, x.values.to_pylist())) for x in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+            # The tokens of all rows lie behind each other; each row takes its run of bytes.
+            _, ends, data = token.take(ids.flatten()).buffers()
+            rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+            bounds = np.frombuffer(ends, np.int32)[rows] if rows[-1] else rows.astype(np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pc.if_else(ids.is_valid(), texts, None)],
                                              [*batch.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema.fields)
