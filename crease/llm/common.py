@@ -33,20 +33,16 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-# Choices (some 50 bytes each) that are sent to every executor, which leaves the
-# texts where they are; more of them are joined by shuffle.
-BROADCAST_CHOICES = 1_000_000
-
-
 def rows_chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose (``doc_id``, ``row_key``) is in ``chosen``, once
-    each, with the further columns of ``chosen`` in the struct ``choice``."""
+    each, with the further columns of ``chosen`` in the struct ``choice``.
+
+    The choices are written first, so Spark knows their size: below its
+    broadcast threshold they go to the texts, above it both sides are shuffled."""
     chosen = written(chosen, "choices")
     left = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
     right = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("row_key").alias("chosen_key"),
                           F.struct("*").alias("choice"))
-    if chosen.count() <= BROADCAST_CHOICES:
-        right = F.broadcast(right)
     found = left.join(right, (F.col("row_key") == F.col("chosen_key"))
                       & F.col("row.doc_id").eqNullSafe(F.col("chosen_id")))
     return found.select("row", "choice")

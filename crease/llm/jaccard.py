@@ -3,9 +3,10 @@
 The n-grams of all texts have one global order, which is cut into fragments.
 The first fragment alone rules out nearly all documents: one that holds too
 many n-grams there which no other document has cannot reach the similarity
-with any.  What is left is gathered into groups that share rare n-grams, and
-in each group the overlaps of two documents are counted fragment by fragment
-and summed per pair.  Only links that connect something leave a task.
+with any.  What is left is gathered into groups that share rare n-grams.  Each
+fragment of a group is counted by itself, in whatever task it falls to, and the
+partial overlaps are then summed per pair.  Only links that connect something
+leave a task.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ BLOCK_SETS = 512
 BLOCK_NGRAMS = 1_000_000
 # Text that is hashed at a time; each of its bytes takes up to fifty in between.
 HASHED_BYTES = 1 << 20
-# N-grams whose overlaps a task counts at a time.
-FRAGMENT = 4096
+# Fragments of the n-gram order, as a power of two, whose overlaps are counted apart.
+FRAGMENT_BITS = 2
+# N-grams of a fragment that one matrix holds.
+MATRIX_NGRAMS = 4096
 
 _random = np.random.default_rng(7)
 _BYTE_VALUES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -151,7 +154,7 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Common n-grams of each pair, counted fragment by fragment and summed."""
+    """Common n-grams of each pair of sets, as a matrix."""
     order = sorted_distinct(np.concatenate(left))
     order = order[np.isin(order, np.concatenate(right), assume_unique=False)]
     total = np.zeros((len(left), len(right)), np.float32)
@@ -166,42 +169,68 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     if len(order) == 0:
         return total
     sides = [incidence(left), incidence(right)]
-    for start in range(0, len(order), FRAGMENT):
+    for start in range(0, len(order), MATRIX_NGRAMS):
         matrices = []
         for (owners, places), count in zip(sides, total.shape):
-            a, b = np.searchsorted(places, [start, start + FRAGMENT])
-            matrix = np.zeros((count, FRAGMENT), np.float32)
+            a, b = np.searchsorted(places, [start, start + MATRIX_NGRAMS])
+            matrix = np.zeros((count, MATRIX_NGRAMS), np.float32)
             matrix[owners[a:b], places[a:b] - start] = 1
             matrices.append(matrix)
         total += matrices[0] @ matrices[1].T
     return total
 
 
-def verified_links(candidates: DataFrame, percent: int) -> DataFrame:
-    """Links among ``candidates`` (``group``, ``class``, ``ngrams``) that reach the similarity."""
+def _partial_overlaps(candidates: DataFrame) -> DataFrame:
+    """Overlaps of all sets of two blocks of a group in one fragment of the order.
+
+    Every set is in every fragment, if only with no n-grams, so the matrices of two
+    blocks have the same rows and columns in all: ``left`` and ``right``."""
     sizes = candidates.groupBy("group").agg(F.count("*").alias("sets"), F.sum(F.size("ngrams")).alias("all_ngrams"))
     blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("all_ngrams") / BLOCK_NGRAMS))
     sizes = written(sizes.where("sets > 1").select("group", blocks.cast("int").alias("blocks")), "jaccard-groups")
-    own = F.pmod(F.xxhash64("class"), "blocks").cast("int")
-    placed = (candidates.join(sizes, "group").withColumn("own", own)
+    placed = (candidates.join(sizes, "group").withColumn("size", F.size("ngrams").cast("long"))
+              .withColumn("own", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+              .withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
+              .withColumn("ngrams", F.filter("ngrams", lambda x: F.shiftrightunsigned(x, 64 - FRAGMENT_BITS) == F.col("fragment")))
               .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("low", F.least("own", "partner")).withColumn("high", F.greatest("own", "partner"))
-              .select("group", "low", "high", "own", "class", "ngrams"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        own, classes = table["own"].to_numpy(), table["class"].to_numpy()
+              .select("group", "low", "high", "fragment", "own", "class", "size", "ngrams"))
+    numbers = pa.list_(pa.int64())
+    columns = pa.schema([("group", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("left", numbers), ("right", numbers),
+                         ("left_sizes", numbers), ("right_sizes", numbers), ("common", pa.binary())])
+
+    def count(table: pa.Table) -> pa.Table:
+        own, classes, sizes = (table[name].to_numpy() for name in ("own", "class", "size"))
+        pair = [table[name][0].as_py() for name in ("group", "low", "high")]
+        order = np.argsort(classes)
+        a, b = (order[own[order] == block] for block in pair[1:])
+        if len(a) == 0 or len(b) == 0:
+            return columns.empty_table()
         sets = [x.values.to_numpy() for x in table["ngrams"]]
-        a, b = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        links = ([], [])
-        if len(a) and len(b):
-            common = _overlaps([sets[i] for i in a], [sets[i] for i in b]).astype(np.int64)
-            counts = np.array([len(x) for x in sets], np.int64)
-            linked = 100 * common >= percent * (counts[a][:, None] + counts[b][None, :] - common)
-            links = _spanning_links(linked, classes[a], classes[b])
-        return pa.table({"a": pa.array(links[0], pa.int64()), "b": pa.array(links[1], pa.int64())})
-
-    return placed.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long").where("a != b")
+        common = _overlaps([sets[i] for i in a], [sets[i] for i in b]).astype(np.int32)
+        row = [*pair, classes[a], classes[b], sizes[a], sizes[b], common.tobytes()]
+        return pa.Table.from_arrays([pa.array([x], kind) for x, kind in zip(row, columns.types)], schema=columns)
+
+    return placed.groupBy("group", "low", "high", "fragment").applyInArrow(
+        count, "group long, low int, high int, left array<long>, right array<long>, "
+               "left_sizes array<long>, right_sizes array<long>, common binary")
+
+
+def verified_links(candidates: DataFrame, percent: int) -> DataFrame:
+    """Links among ``candidates`` (``group``, ``class``, ``ngrams``) that reach the similarity."""
+    def link(table: pa.Table) -> pa.Table:
+        left, right, left_sizes, right_sizes = (table[name][0].values.to_numpy()
+                                                for name in ("left", "right", "left_sizes", "right_sizes"))
+        common = np.zeros(len(left) * len(right), np.int64)
+        for part in table["common"]:
+            common += np.frombuffer(part.as_buffer(), np.int32)
+        common = common.reshape(len(left), len(right))
+        linked = 100 * common >= percent * (left_sizes[:, None] + right_sizes[None, :] - common)
+        a, b = _spanning_links(linked, left, right)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return (_partial_overlaps(candidates).groupBy("group", "low", "high")
+            .applyInArrow(link, "a long, b long").where("a != b"))
 
 
 def leading_ngrams(sets: DataFrame, percent: int) -> DataFrame:
