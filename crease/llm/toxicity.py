@@ -23,12 +23,10 @@ from crease.llm.common import text_blocks
 
 # Labelled rows that the weights are learnt from, at most.
 TRAINING_ROWS = 20_000
-# Words and word beginnings that get a weight, at most: the strongest.
-FEATURES = 5_000
-# A feature counts if this share of toxic texts holds it, and if so uneven a
-# split between toxic and clean texts (twice the log likelihood ratio) is hardly
-# chance, even among hundreds of thousands of features.
-LEAST_SHARE, LEAST_EVIDENCE = 0.02, 25.0
+# A feature counts, however rare, if so uneven a split between toxic and clean
+# texts (twice the log likelihood ratio) is hardly chance, even among hundreds of
+# thousands of features.
+LEAST_EVIDENCE = 25.0
 # Log odds that a text without any feature falls below the share of toxic texts,
 # so that one weak feature does not decide.
 WITHOUT_FEATURES = 3.0
@@ -140,15 +138,20 @@ class WordReader:
 def learnt_weights(labelled: DataFrame, costs: np.ndarray) -> tuple[dict[str, float], float]:
     """Weights of features, and the score's start, from ``text`` and ``toxic`` (0 or 1).
 
-    Texts with nearly the same long words (by MinHash) count once, so that
-    copies of one text do not make its words look toxic."""
+    A feature counts once for all texts whose long words may be nearly the same
+    (by MinHash), so that copies of one text do not make its words look toxic."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(costs, tuple)
         toxic, clean = Counter(), Counter()
+        family, found = None, set()
         for rows, data, bounds in text_blocks(batches, limit=READ_BYTES):
             whole = data.tobytes()
-            for a, b, label in zip(bounds.tolist(), bounds[1:].tolist(), rows.column(1).to_pylist()):
-                (toxic if label else clean).update(reader.features(whole[a:b].decode()))
+            for a, b, *row in zip(bounds.tolist(), bounds[1:].tolist(), rows.column(1).to_pylist(), rows.column(2).to_pylist()):
+                if row != family:
+                    family, found = row, set()
+                new = reader.features(whole[a:b].decode()) - found
+                found |= new
+                (toxic if row[0] else clean).update(new)
         names = list(toxic)
         yield pa.RecordBatch.from_arrays([pa.array(names + [n for n in clean if n not in toxic], pa.string()),
                                           pa.array([toxic[n] for n in names] + [0] * len(clean.keys() - toxic.keys()), pa.int64()),
@@ -157,22 +160,23 @@ def learnt_weights(labelled: DataFrame, costs: np.ndarray) -> tuple[dict[str, fl
 
     words = F.filter(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: F.length(w) >= 8)
     alike = F.coalesce(F.array_min(F.transform(words, lambda w: F.xxhash64(w))), F.xxhash64("text"))
-    labelled = (labelled.withColumn("alike", alike)
-                .dropDuplicates(["alike", "toxic"]).select("text", "toxic").cache())
-    size = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    labelled = labelled.select("text", "toxic", alike.alias("alike")).cache()
+    size = {row["toxic"]: row["families"] for row in
+            labelled.groupBy("toxic").agg(F.countDistinct("alike").alias("families")).collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
     weight = (F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1)))
     both = F.col("toxic") + F.col("clean")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / both * ((toxic + clean) / max(toxic, 1)))
                     + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both * ((toxic + clean) / max(clean, 1))))
                     .otherwise(0.0))
-    strongest = (labelled.mapInArrow(count, "feature string, toxic long, clean long").groupBy("feature")
-                 .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                 .where(F.col("toxic") > LEAST_SHARE * toxic).withColumn("weight", weight).withColumn("evidence", evidence)
-                 .where((F.col("weight") > 2) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "feature").limit(FEATURES).collect())
+    families = labelled.repartition("alike").sortWithinPartitions("alike", "toxic")
+    telling = (families.mapInArrow(count, "feature string, toxic long, clean long").groupBy("feature")
+               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+               .where("toxic > 0").withColumn("weight", weight).withColumn("evidence", evidence)
+               .where((F.col("weight") > 2) & (F.col("evidence") >= LEAST_EVIDENCE)).collect())
     labelled.unpersist()
     start = math.log((toxic + 1) / (toxic + clean + 2)) - WITHOUT_FEATURES
-    return {row["feature"]: row["weight"] for row in strongest}, start
+    return {row["feature"]: row["weight"] for row in telling}, start
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
