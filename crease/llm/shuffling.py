@@ -39,8 +39,8 @@ def shuffled_shards(table: DataFrame, shards: int, seed: int = 0, bucket_bytes:
     # often; unlike a row number it is the same whenever a task runs again.
     scattered = (table.select(record.alias("record"),
                               F.xxhash64(F.lit(seed), record, F.spark_partition_id()).alias("draw"))
-                 .withColumn("bucket", F.pmod("draw", F.lit(buckets)))
-                 .repartition(buckets, "bucket")
+                 .withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
+                 .repartitionById(buckets, "bucket")
                  .sortWithinPartitions("bucket", "draw"))
     # shuffle() is a Fisher-Yates shuffle; the rows reach it in a fixed order.
     dealt = (scattered.groupBy("bucket").agg(F.collect_list("record").alias("records"))
