@@ -133,7 +133,8 @@ def graph_index(vectors: DataFrame, shards: int) -> DataFrame:
                          "start": pa.array(np.full(len(order), start), pa.int32())})
 
     dealt = vectors.withColumn("first", F.element_at("ids", 1)).withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int"))
-    return dealt.groupBy("shard").applyInArrow(
+    # A graph takes long to build, so each has a task of its own.
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
         build, "shard int, place int, ids array<long>, vector array<double>, links array<int>, start int")
 
 
