@@ -23,7 +23,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Documents of a language that must hold a term.
 LEAST_DOCUMENTS = 10
 # Text whose chunks are counted at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 # Probabilities are whole numbers of billionths.
 SCALE = 1_000_000_000
 
@@ -39,10 +39,12 @@ def _chunks(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, first_id
     starts[1:] &= ~inside[:-1]
     begins = bounds[:-1][bounds[:-1] < len(data)]
     starts[begins] = inside[begins]
-    starts = np.flatnonzero(starts)
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | starts[1:]
+    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     if len(starts) == 0:
         return None
-    offsets = np.append((np.cumsum(inside) - inside)[starts], inside.sum()).astype(np.int64)
+    offsets = np.append(0, np.cumsum(ends - starts + 1))
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
     words = words.dictionary_encode()
 
@@ -89,9 +91,9 @@ def _counted_chunks(docs: DataFrame, few: int) -> DataFrame:
         count, "lang string, chunk string, documents long, ids array<long>, sources array<string>, times array<long>")
 
 
-def _kept_terms(chunks: DataFrame, held: DataFrame, terms: DataFrame, least: int) -> DataFrame:
-    """Terms of each language that ``least`` of its documents hold; ``held`` are the
-    documents of each chunk.
+def _occurrences(chunks: DataFrame, held: DataFrame, terms: DataFrame, least: int) -> DataFrame:
+    """Counted chunks of each language with their terms that ``least`` of its
+    documents hold; ``held`` are the documents of each chunk.
 
     The documents of a term's most frequent chunk are a lower bound, those of all
     its chunks together an upper one.  Only terms in between need their documents
@@ -99,12 +101,17 @@ def _kept_terms(chunks: DataFrame, held: DataFrame, terms: DataFrame, least: int
     bounds = written(held.join(terms, "chunk").groupBy("lang", "term")
                      .agg(F.max("documents").alias("low"), F.sum("documents").alias("high"))
                      .where(F.col("high") >= least), "divergence-bounds")
-    unsure = written(bounds.where(F.col("low") < least).join(terms, "term").select("lang", "term", "chunk"), "divergence-unsure")
-    exact = (chunks.select("lang", "chunk", "ids").join(unsure, ["lang", "chunk"])
-             .select("lang", "term", F.explode("ids").alias("id")).distinct()
-             .groupBy("lang", "term").agg(F.count("*").alias("documents")).where(F.col("documents") >= least))
-    return written(bounds.where(F.col("low") >= least).select("lang", "term").unionByName(exact.select("lang", "term")),
-                   "divergence-terms")
+    possible = written(bounds.join(terms, "term").select("lang", "term", "chunk", "inside", (F.col("low") >= least).alias("sure")),
+                       "divergence-possible")
+    # The counts are moved once for both uses: comparing documents and adding up.
+    met = written(chunks.drop("documents").join(possible, ["lang", "chunk"])
+                  .select("lang", "term", "inside", "sure", F.when(~F.col("sure"), F.col("ids")).alias("ids"), "sources", "times"),
+                  "divergence-met")
+    unsure = met.where(~F.col("sure"))
+    exact = written(unsure.select("lang", "term", F.explode("ids").alias("id")).distinct()
+                    .groupBy("lang", "term").agg(F.count("*").alias("documents")).where(F.col("documents") >= least),
+                    "divergence-exact")
+    return met.where("sure").unionByName(unsure.join(exact, ["lang", "term"], "left_semi")).drop("sure", "ids")
 
 
 def _share(times: Column, total: Column, terms: Column) -> Column:
@@ -139,13 +146,12 @@ def divergence(docs: DataFrame, top: int = 10, least: int = LEAST_DOCUMENTS) ->
     held = written(chunks.groupBy("lang", "chunk").agg(F.sum("documents").alias("documents")), "divergence-held")
     terms = written(held.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
                     .groupBy("chunk", "term").agg(F.count("*").alias("inside")), "divergence-factors")
-    kept = _kept_terms(chunks, held, terms, least)
-
-    useful = written(kept.join(terms, "term"), "divergence-useful")
-    counts = written(chunks.select("lang", "chunk", "sources", "times").join(useful, ["lang", "chunk"])
+    counts = written(_occurrences(chunks, held, terms, least)
                      .select("lang", "term", "inside", F.explode(F.arrays_zip("sources", "times")).alias("of"))
                      .groupBy("lang", F.col("of.sources").alias("source"), "term")
                      .agg(F.sum(F.col("of.times") * F.col("inside")).alias("times")), "divergence-counts")
+    # Each kept term occurs somewhere.
+    kept = written(counts.select("lang", "term").distinct(), "divergence-terms")
 
     vocabulary = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("times").alias("total"))
