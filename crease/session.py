@@ -50,15 +50,6 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
         return None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds Parquet data Spark can read."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """True when there is a file or folder at ``path``.  No job runs."""
     try:

@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import Row
 
 import replay_loads as ref
 from conftest import data_dir
+from crease.operators.audit import AuditLog
 from crease.plans import audit, catalog, dimension, league, loads, specs
 from crease.plans.context import LeagueRun
 
@@ -91,12 +93,31 @@ def test_validity_audit_of_the_loaded_dimension(spark):
         assert got[pid] == want
 
 
+def test_batch_spec_takes_accepted_slices_only(spark, tmp_path):
+    """Made-up results in four slices, one of them with a missing id."""
+    rows = [(1, "a"), (2, "a"), (3, "b"), (None, "b"), (4, "c"), (5, None)]
+    spark.createDataFrame(rows, "match_id int, load_slice string").write.parquet(f"{tmp_path}/results.parquet")
+
+    def layer(name, checks=None):
+        return Row(target_path=f"/{name}/results", target_table_name=name, data_load_type="incremental",
+                   quality_checks=checks, transformation=None)
+
+    spec = Row(file_name="results", env_suffix="", silver=layer("silver"), gold=layer("gold"),
+               bronze=layer("bronze", [Row(column_name="match_id", check="not_null")]))
+    log = AuditLog(spark, f"{tmp_path}/audit")
+    summary = specs.run_batch_spec(spark, str(tmp_path), spec, f"{tmp_path}/out", log)
+    assert [(r[1], r[4]) for r in summary] == [("bronze", 1), ("silver", 0), ("gold", 0)]
+    for *_, path in summary:
+        assert sorted(r.match_id for r in spark.read.parquet(path).collect()) == [1, 2, 4]
+    assert [(r.process, r.error) for r in log.read().collect()] == [("results:b", "GateFailed")]
+
+
 def test_spec_runs_report_their_layers(spark):
     path = data_dir("sf0.001")
     batch = {(r.file_name, r.layer): r for r in specs.spec_batch_run(spark, path).collect()}
     status_rows = spark.read.parquet(f"{path}/status_feed.parquet").count()
+    assert 0 < batch[("status_feed", "bronze")].rows <= status_rows
     assert batch[("status_feed", "silver")].rows == batch[("status_feed", "bronze")].rows
-    assert batch[("status_feed", "bronze")].rows <= status_rows
     stream = {r.layer: r.rows for r in specs.spec_stream_run(spark, path).collect()}
     deliveries = spark.read.parquet(f"{path}/deliveries.parquet").count()
     assert stream == {"bronze": deliveries, "silver": deliveries, "gold": deliveries}
