@@ -62,15 +62,24 @@ def width(value: Column) -> Column:
 
 
 def column_evidence(text: DataFrame) -> DataFrame:
-    """What the values of ``text`` (all columns strings) say about each column, in one pass."""
-    def entry(i: int, name: str) -> Column:
-        # The sketch passes over empty texts, which are values here.
-        value = F.concat(F.lit("="), F.col(f"`{name}`"))
-        return F.struct(F.lit(i).alias("ordinal"), F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("rows"),
-                        F.count_if(F.col(f"`{name}`").isNull()).alias("nulls"), F.max(width(F.col(f"`{name}`"))).alias("width"),
-                        F.hll_sketch_agg(value, F.lit(SKETCH_BITS)).alias("sketch"))
-
-    return text.agg(F.array(*[entry(i, name) for i, name in enumerate(text.columns)]).alias("found")).select(F.inline("found"))
+    """What the values of ``text`` (all columns strings) say about each column.
+
+    Equal values of a column are counted first, so that types and sketches look
+    at each different value once."""
+    names = text.columns
+    cells = text.select(F.inline(F.array(*[F.struct(F.lit(i).alias("ordinal"), F.col(f"`{name}`").alias("value"))
+                                           for i, name in enumerate(names)])))
+    values = cells.groupBy("ordinal", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A column of a batch without rows leaves evidence too.
+    columns = text.sparkSession.range(len(names)).selectExpr("CAST(id AS int) AS ordinal", "CAST(NULL AS string) AS value", "0L AS n")
+    value = F.col("value")
+    return (values.unionByName(columns).groupBy("ordinal")
+            .agg(F.sum("n").alias("rows"), F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+                 F.max(width(value)).alias("width"),
+                 # The sketch passes over empty texts, which are values here.
+                 F.hll_sketch_agg(F.concat(F.lit("="), value), F.lit(SKETCH_BITS)).alias("sketch"))
+            .select("ordinal", F.element_at(F.array(*map(F.lit, names)), F.col("ordinal") + 1).alias("column_name"),
+                    "rows", "nulls", "width", "sketch"))
 
 
 def ingest_text(spark: SparkSession, paths: InferredPaths, max_files_per_batch: int | None = None) -> None:
@@ -114,11 +123,13 @@ def append_typed(spark: SparkSession, paths: InferredPaths) -> DataFrame:
     # One row for each column of the feed.
     types = {row["column_name"]: row["inferred_type"] for row in column_profile(spark, paths).collect()}
     target = paths.typed(types)
-    missing = sorted(batches_in(spark, paths.text) - batches_in(spark, target))
-    if missing:
-        text = spark.read.schema(", ".join(f"`{name}` string" for name in types) + ", batch int").parquet(paths.text)
-        (text.where(F.col("batch").isin(missing)).select(*[F.col(f"`{name}`").cast(kind).alias(name) for name, kind in types.items()], "batch")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
+    for batch in sorted(batches_in(spark, paths.text)):
+        part = f"batch={batch}"
+        # A batch goes to its folder as it is, without being sorted by batch.
+        if not write_completed(spark, f"{target}/{part}"):
+            text = spark.read.schema(", ".join(f"`{name}` string" for name in types)).parquet(f"{paths.text}/{part}")
+            (text.select(*[F.col(f"`{name}`").cast(kind).alias(name) for name, kind in types.items()])
+             .write.mode("overwrite").parquet(f"{target}/{part}"))
     return spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in types.items())).parquet(target).select(*[f"`{name}`" for name in types])
 
 

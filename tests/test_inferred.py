@@ -87,3 +87,18 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
         assert back.exceptAll(rows).isEmpty() and back.count() == 60_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_evidence_looks_at_different_values_only_once(spark):
+    def sketches(columns: int) -> int:
+        text = spark.range(3).selectExpr(*[f"CAST(id AS string) AS c{i}" for i in range(columns)])
+        found = inferred.column_evidence(text)
+        assert [r.rows for r in found.collect()] == [3] * columns
+        return found._jdf.queryExecution().optimizedPlan().toString().count("hll_sketch_agg")
+
+    assert sketches(2) == sketches(40)
+
+
+def test_a_batch_without_rows_still_names_its_columns(spark, texts):
+    found = inferred.column_evidence(texts.limit(0)).orderBy("ordinal").collect()
+    assert [(r.column_name, r.rows, r.nulls, r.width) for r in found] == [(c, 0, 0, None) for c in COLUMNS]
