@@ -12,12 +12,20 @@ BALL = "delivery_id"
 # A ball's last row is the one of the last file, and the last line in it.
 SENT = ["file_no", "line_no"]
 
+# A task sorts about so many rows.  Up to so many partitions, Spark shuffles rows
+# without gathering them in memory first.
+ROWS_PER_TASK, MOST_PARTITIONS = 250_000, 200
+
 
 def last_sent(rows: DataFrame) -> DataFrame:
     """Each ball as it was last sent.  Rows that still tie are compared by their
-    other columns, so the order of reading never matters."""
+    other columns, so the order of reading never matters.
+
+    Balls are dealt to tasks before they are compared: a task then sorts a share
+    of bounded size, not all that it reads of a well compressed file."""
     others = [c for c in rows.columns if c not in (BALL, *SENT)]
-    latest = rows.groupBy(BALL).agg(F.max(F.struct(*SENT, *others)).alias("ball"))
+    partitions = min(MOST_PARTITIONS, rows.count() // ROWS_PER_TASK + 1)
+    latest = rows.repartition(partitions, BALL).groupBy(BALL).agg(F.max(F.struct(*SENT, *others)).alias("ball"))
     return latest.select(BALL, "ball.*").select(*rows.columns)
 
 
