@@ -68,7 +68,7 @@ def bronze_schema() -> str:
 
 
 def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str = "errorifexists",
-               rows_per_file: int | None = None) -> None:
+               rows_per_file: int | None = None, compression: str | None = None) -> None:
     """Write headed CSV files into ``folder``, values kept as they are.
 
     ``files`` reshuffles into that many files (small inputs, tests);
@@ -76,11 +76,14 @@ def export_csv(df: DataFrame, folder: str, files: int | None = None, mode: str =
     grows with the data.  By default the folder must not exist yet, so
     nothing already there is ever removed; ``append`` adds new files next to
     the ones already there, as an upstream system delivering more data does.
+    One task reads a file packed by ``compression``, so cap its rows as well.
     """
     out = df.repartition(files) if files else df
     writer = out.write.mode(mode).options(**CSV_FORMAT)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.csv(folder)
 
 

@@ -33,8 +33,9 @@ ROWS_PER_FILE = 250_000
 
 
 def land_deliveries(spark: SparkSession, feed_dir: str, root: str) -> DeliveryPaths:
+    """Land the deliveries as packed CSV files; as plain text they would take over ten times the space."""
     paths = DeliveryPaths(root)
-    export_csv(read_table(spark, feed_dir, "deliveries"), paths.landing, rows_per_file=ROWS_PER_FILE)
+    export_csv(read_table(spark, feed_dir, "deliveries"), paths.landing, rows_per_file=ROWS_PER_FILE, compression="gzip")
     return paths
 
 

@@ -1,9 +1,11 @@
 """Laws of the delivery stream: independent of file splits, safe to restart."""
 
 import tempfile
+from pathlib import Path
 
 from conftest import data_dir
 from crease.sources.files import read_table
+from crease.streaming import balls, jobs
 from crease.streaming import deliveries as d
 
 
@@ -49,3 +51,24 @@ def test_new_file_is_picked_up_once(spark):
     d.run_bronze(spark, paths)
     d.run_silver(spark, paths)
     assert d.read_silver(spark, paths).count() == before + added
+
+
+def test_landed_files_are_packed_and_hold_all_rows(spark):
+    def size(folder: str) -> int:
+        return sum(f.stat().st_size for f in Path(folder).glob("part-*"))
+
+    source = read_table(spark, data_dir("sf0.001"), "deliveries")
+    plain = fresh_paths()
+    d.export_csv(source, plain.landing)
+    landed = jobs.land_deliveries(spark, data_dir("sf0.001"), fresh_paths().root)
+    assert size(landed.landing) * 4 < size(plain.landing)
+    d.run_bronze(spark, landed)
+    assert multiset(d.read_bronze(spark, landed)) == multiset(source.where("Ball_id <= 6"))
+
+
+def test_tasks_that_sort_balls_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(balls, "ROWS_PER_TASK", 100)
+    rows = spark.range(1_000).selectExpr("id % 500 AS delivery_id", "id AS file_no", "1 AS line_no", "id AS runs_scored")
+    last = balls.last_sent(rows)
+    assert last.rdd.getNumPartitions() == 11
+    assert sorted(r.runs_scored for r in last.collect()) == list(range(500, 1_000))
