@@ -15,6 +15,12 @@ from crease.session import new_run_dir
 # Bytes of text that a task looks at in one go; longer texts come alone.
 BLOCK_BYTES = 4 << 20
 
+# Bits of a bitmap, as a power of two as Spark has it, and how many bits a key gets on
+# average.  All bitmaps together take 8 MB at most.
+BITMAP_BITS = 15
+BITS_FOR_A_KEY = 16
+MOST_BITMAPS = 2048
+
 # White space that separates words: space and the control characters 9 to 13.
 SPACES = r"[\x20\x09-\x0D]+"
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -48,6 +54,20 @@ def rows_chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return found.select("row", "choice")
 
 
+def rows_sifted(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``row_key`` is not in ``chosen``; no chosen row is lost.
+
+    Each chosen key sets one bit of a few bitmaps, which go to the texts.  Where few
+    rows are chosen, a join by key then moves few texts.  Above the greatest number
+    of bitmaps more rows pass."""
+    count = min(MOST_BITMAPS, chosen.count() * BITS_FOR_A_KEY // (1 << BITMAP_BITS) + 1)
+    bitmap, bit = F.pmod("row_key", F.lit(count)), F.shiftrightunsigned("row_key", 64 - BITMAP_BITS)
+    bitmaps = chosen.select(bitmap.alias("bitmap"), bit.alias("bit")).groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).withColumns({"bitmap": bitmap, "bit": bit})
+    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return keyed.join(F.broadcast(bitmaps), "bitmap").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select("row.*")
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut Arrow batches into blocks of about ``limit`` bytes of text.

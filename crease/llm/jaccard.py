@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import row_key, rows_chosen, sorted_distinct, text_blocks, written
+from crease.llm.common import row_key, rows_chosen, rows_sifted, sorted_distinct, text_blocks, written
 from crease.llm.graph import connected
 
 # Sets and n-grams that one side of a comparison in a task holds on average;
@@ -274,7 +274,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     able = written(classes.withColumn("owner", owner).join(single, "owner", "left")
                    .where(F.coalesce("single", F.lit(0)) <= spare)
                    .select("class", "first.doc_id", "first.row_key"), "jaccard-able")
-    sets = rows_chosen(docs, able).select("choice.class", "row.text")
+    sets = rows_chosen(rows_sifted(docs.select("doc_id", "text"), able), able).select("choice.class", "row.text")
     sets = written(_full_sets(sets, n).dropDuplicates(["class"]), "jaccard-sets")
 
     keys = written(leading_ngrams(sets, percent), "jaccard-keys")

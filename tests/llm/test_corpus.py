@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from crease.llm import bpe, graph, jaccard, lines, mixing, neighbours, recipes, repeats, shuffling, toxicity, transducer
+from crease.llm import bpe, common, graph, jaccard, lines, mixing, neighbours, recipes, repeats, shuffling, toxicity, transducer
 
 SCHEMA = "doc_id long, text string, source string, kept string, size string"
 WORDS = "river stone cloud amber field north glass copper winter lantern harbour meadow".split()
@@ -47,6 +48,16 @@ def squeezed(text) -> str:
     return re.sub("[\x20\x09-\x0d]+", " ", text or "")
 
 
+def test_sifting_loses_no_chosen_row_and_few_others_pass(spark, docs):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    chosen = rows.where("doc_id % 10 = 0").select("doc_id", common.row_key().alias("row_key"))
+    found = [r.doc_id for r in common.rows_sifted(rows, chosen).collect()]
+    assert len(set(found)) == len(found) < 5_000 and set(range(0, 20_000, 10)) <= set(found)
+    every = docs.select("doc_id", common.row_key().alias("row_key"))
+    assert common.rows_sifted(docs, every).count() == docs.count()
+    assert common.rows_sifted(docs, every.limit(0)).count() == 0
+
+
 def test_exact_duplicates_match_grouping(docs):
     groups = collections.defaultdict(list)
     for row in docs.collect():
