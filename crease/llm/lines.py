@@ -6,8 +6,8 @@ compared by the exact Jaccard similarity of their shingles, and a union of the
 links leaves one line of each component.  In a band of many lines, first two
 of them are compared with all others.  Lines that this leaves apart meet again
 by their rarest shingles, of which two similar lines always share one.
-Signatures and similarities are worked out with numpy over Arrow batches, all
-else with joins and aggregations.
+Signatures, equal bands and similarities are found with numpy over Arrow data,
+all else with joins and aggregations.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SHINGLE = 5
 BANDS, BAND = 32, 6
 # Lines that are all compared with each other where they meet.
 FEW = 8
+# Bands that are looked through at a time for equal ones, on average.
+BANDS_OF_A_SHARE = 250_000
 # Bytes of text whose signatures are in work at a time, so that they fit a cache.
 SIGNED_AT_ONCE = 1 << 18
 
@@ -117,13 +119,47 @@ def alike(data: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     return common * 100 >= percent * (left + right - common)
 
 
-def _banded(lines: DataFrame) -> DataFrame:
-    def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_blocks(batches, "content", SIGNED_AT_ONCE):
-            ids = np.repeat(rows.column(0).to_numpy(), BANDS)
-            yield pa.RecordBatch.from_pydict({"line_id": ids, "band": line_bands(data, bounds).ravel().view(np.int64)})
+def _banded(lines: DataFrame, shares: int) -> DataFrame:
+    """Bands of all lines, dealt to ``shares`` by their value.
 
-    return lines.select("line_id", "content").mapInArrow(bands, "line_id long, band long")
+    What one batch gives to a share is one row: the upper half of each band, and
+    the line that has it, packed in bytes.  A row for each band would take twice
+    the space."""
+    def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = [(rows.column(0).to_numpy(), line_bands(data, bounds).ravel())
+                      for rows, data, bounds in text_blocks([batch], "content", SIGNED_AT_ONCE)]
+            if not blocks:
+                continue
+            ids, values = np.repeat(np.concatenate([b[0] for b in blocks]), BANDS), np.concatenate([b[1] for b in blocks])
+            share = (values % np.uint64(shares)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            found, firsts = np.unique(share[order], return_index=True)
+            upper = np.split((values[order] >> np.uint64(32)).astype(np.uint32), firsts[1:])
+            yield pa.RecordBatch.from_pydict({
+                "share": found, "bands": pa.array([x.tobytes() for x in upper], pa.binary()),
+                "lines": pa.array([x.tobytes() for x in np.split(ids[order], firsts[1:])], pa.binary())})
+
+    return lines.select("line_id", "content").mapInArrow(bands, "share long, bands binary, lines binary")
+
+
+def _sharing_a_band(lines: DataFrame) -> DataFrame:
+    """Groups of different lines that share a band, each as its ``lines`` in order.
+
+    Bands that differ may be taken for one in rare cases; links are verified anyway."""
+    def groups(table: pa.Table) -> pa.Table:
+        bands, ids = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("bands", np.uint32), ("lines", np.int64)))
+        order = np.lexsort((ids, bands))
+        bands, ids = bands[order], ids[order]
+        new_band = np.append(True, bands[1:] != bands[:-1])
+        different = new_band | np.append(True, ids[1:] != ids[:-1])
+        ids, firsts = ids[different], np.flatnonzero(new_band[different])
+        sizes = np.diff(np.append(firsts, len(ids)))
+        ids, sizes = ids[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        return pa.table({"lines": pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), ids).cast(pa.list_(pa.int64()))})
+
+    shares = lines.count() * BANDS // BANDS_OF_A_SHARE + 1
+    return _banded(lines, shares).groupBy("share").applyInArrow(groups, "lines array<long>").distinct()
 
 
 def _shingle_sets(lines: DataFrame) -> DataFrame:
@@ -191,9 +227,7 @@ def near_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     different = written(every.where(~blank).select("content").distinct().withColumn("line_id", F.xxhash64("content")),
                         "lines-different")
 
-    groups = (_banded(different).groupBy("band").agg(F.sort_array(F.collect_list("line_id")).alias("lines"))
-              .where(F.size("lines") > 1).select("lines").distinct())
-    groups = written(groups, "line-bands")
+    groups = written(_sharing_a_band(different), "line-bands")
     crowds = groups.where(F.size("lines") > FEW)
     hubs = (crowds.select("lines", F.explode("lines").alias("line_id"))
             .select("line_id", F.explode(F.array(F.element_at("lines", 1), F.element_at("lines", -1))).alias("hub"))

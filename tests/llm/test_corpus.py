@@ -292,6 +292,20 @@ def lines_kept(spark, stems: list) -> list:
     return sorted(r.doc_id for r in lines.near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.kept)
 
 
+def test_bands_travel_packed_and_equal_ones_meet(spark):
+    every = [prose(k % 90, 12) + "." * (k // 90) for k in range(300)]
+    frame = spark.createDataFrame(list(enumerate(every)), "line_id long, content string").coalesce(1)
+    assert lines._banded(frame, 3).count() == 3
+    data = [line.encode() for line in every]
+    bands = lines.line_bands(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    holders = collections.defaultdict(list)
+    for line, row in enumerate(bands.tolist()):
+        for band in row:
+            holders[band].append(line)
+    wanted = {tuple(found) for found in holders.values() if len(found) > 1}
+    assert wanted and sorted(tuple(r.lines) for r in lines._sharing_a_band(frame).collect()) == sorted(wanted)
+
+
 def test_lines_of_few_words_meet_their_like(spark):
     names = made_up_names(400)
     assert lines_kept(spark, [f"{a} {b} " for a, b in zip(names[::2], names[1::2])]) == list(range(0, 400, 2))
