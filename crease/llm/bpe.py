@@ -8,6 +8,7 @@ bytes again even where a token holds part of a character.
 
 from __future__ import annotations
 
+import array
 import base64
 import functools
 import itertools
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.common import text_blocks
+from crease.llm.common import text_blocks, written
 
 # White space as Unicode's White_Space property has it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -85,23 +86,25 @@ def library_model(ranks: dict[bytes, int]) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces it has seen."""
+    """Encodes texts piece by piece and remembers the pieces it has seen.
+
+    Ids are kept as 32-bit numbers in bytes, a fraction of what Python numbers take."""
 
     def __init__(self, model: str):
         self.tokenize = Tokenizer.from_str(model).model.tokenize
         self.characters = dict(enumerate(byte_characters()))
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.seen: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [SPLIT.findall(text) for text in texts]
         if len(self.seen) > REMEMBERED:
             self.seen = {}
         new = set(itertools.filterfalse(self.seen.__contains__, itertools.chain.from_iterable(pieces)))
         for piece in new:
             as_characters = piece.encode().decode("latin-1").translate(self.characters)
-            self.seen[piece] = tuple(token.id for token in self.tokenize(as_characters))
+            self.seen[piece] = array.array("i", [token.id for token in self.tokenize(as_characters)]).tobytes()
         ids = self.seen.__getitem__
-        return [list(itertools.chain.from_iterable(map(ids, found))) for found in pieces]
+        return [b"".join(map(ids, found)) for found in pieces]
 
 
 @functools.lru_cache(1)
@@ -111,8 +114,8 @@ def piece_encoder(model: str) -> PieceEncoder:
 
 
 def _encoded_blocks(batches: Iterable[pa.RecordBatch], encoder: PieceEncoder
-                    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[list[int]]]]:
-    """Rows, the bounds of their texts in bytes, and the ids of each text."""
+                    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[bytes]]]:
+    """Rows, the bounds of their texts in bytes, and the packed ids of each text."""
     for rows, data, bounds in text_blocks(batches, limit=BYTES_AT_ONCE):
         text = data.tobytes()
         yield rows, bounds, encoder.encode([text[a:b].decode() for a, b in zip(bounds.tolist(), bounds[1:].tolist())])
@@ -134,8 +137,8 @@ def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> Data
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         for rows, bounds, ids in _encoded_blocks(batches, encoder):
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, ends[-1])
+            flat = np.frombuffer(b"".join(ids), np.int32)
+            ends = (np.cumsum([0, *map(len, ids)]) // flat.itemsize).astype(np.int32)
             columns = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(ends, flat)}
             if with_starts:
                 starts = np.cumsum(lengths[flat]) - lengths[flat] - np.repeat(bounds[:-1], np.diff(ends))
@@ -182,8 +185,11 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 def digested(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """Add to ``ids`` their number and digests that prove the round trip:
     ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by spaces) and
-    ``decoded_sha256`` (of the bytes that the ids stand for)."""
-    return decoded(tokens, ranks_path).select(
+    ``decoded_sha256`` (of the bytes that the ids stand for).
+
+    The ids are written before they are decoded: a task then has one Python
+    worker at a time, not one that encodes beside one that decodes."""
+    return decoded(written(tokens, "token-ids"), ranks_path).select(
         *tokens.columns, F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

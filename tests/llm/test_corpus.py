@@ -167,6 +167,11 @@ def test_a_round_trip_encodes_with_starts_and_decodes(docs, monkeypatch):
     assert calls == [("encoded", {"with_starts": True}), ("decoded", {})]
 
 
+def test_a_round_trip_has_one_python_worker_at_a_time(docs, capsys):
+    bpe.round_trip(docs, RANKS).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_the_last_stage_returns_tokens(docs):
     wanted = {r.doc_id: (r.ids, r.starts) for r in bpe.encoded(docs, RANKS, with_starts=True).collect()}
     found = corpus_pipeline.encode(docs.sparkSession, docs, "").collect()
