@@ -17,13 +17,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.common import text_blocks, written
+from crease.llm.common import text_blocks
 
 # White space as Unicode's White_Space property has it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -31,12 +30,10 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 # numbers or other characters with the space before them, then white space.
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                       rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Pieces whose ids a task remembers before it starts anew, and bytes of text and
-# rows of ids that are in work at a time.  They bound a task's memory and change
-# no result.
+# Pieces whose ids a task remembers before it starts anew, and bytes of text that
+# are in work at a time.  They bound a task's memory and change no result.
 REMEMBERED = 500_000
 BYTES_AT_ONCE = 1 << 20
-ROWS_AT_ONCE = 500
 
 
 def byte_characters() -> list[str]:
@@ -150,36 +147,17 @@ def encoded(docs: DataFrame, ranks_path: str, with_starts: bool = False) -> Data
         encode, f"doc_id {kind}, ids array<int>" + ", starts array<int>" * with_starts)
 
 
-def tokens_by_id(ranks: dict[bytes, int]) -> list[bytes | None]:
-    """The bytes of each id; None where a vocabulary leaves an id free."""
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return tokens
-
-
 def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """Turn ``ids`` back into bytes: adds ``decoded``, binary.
 
     A token may end inside a character, so bytes are joined before anything
-    reads them as text.  Null ids give null, no ids give no bytes.
+    reads them as text.  Null ids give null, no ids give no bytes.  Spark's own
+    functions do it, over the vocabulary in hexadecimal digits.
     """
-    ranks = read_ranks(ranks_path)
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = pa.array(tokens_by_id(ranks), pa.binary())
-        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
-            ids = batch.column(batch.schema.get_field_index("ids"))
-            # The tokens of all rows lie behind each other; each row takes its run of bytes.
-            _, ends, data = token.take(ids.flatten()).buffers()
-            rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-            bounds = np.frombuffer(ends, np.int32)[rows] if rows[-1] else rows.astype(np.int32)
-            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pc.if_else(ids.is_valid(), texts, None)],
-                                             [*batch.schema.names, "decoded"])
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema.fields)
-    return tokens.mapInArrow(decode, f"{columns}, decoded binary")
+    by_id = {rank: token.hex() for token, rank in read_ranks(ranks_path).items()}
+    vocabulary = F.split(F.lit(",".join(by_id.get(i, "") for i in range(max(by_id) + 1))), ",")
+    digits = F.array_join(F.transform("ids", lambda i: F.get(vocabulary, i)), "")
+    return tokens.withColumn("decoded", F.unhex(digits))
 
 
 def digested(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -187,9 +165,8 @@ def digested(tokens: DataFrame, ranks_path: str) -> DataFrame:
     ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by spaces) and
     ``decoded_sha256`` (of the bytes that the ids stand for).
 
-    The ids are written before they are decoded: a task then has one Python
-    worker at a time, not one that encodes beside one that decodes."""
-    return decoded(written(tokens, "token-ids"), ranks_path).select(
+    Ids go straight from the encoder into the digests; they are stored nowhere in between."""
+    return decoded(tokens, ranks_path).select(
         *tokens.columns, F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

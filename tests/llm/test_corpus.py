@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -172,6 +173,13 @@ def test_a_round_trip_has_one_python_worker_at_a_time(docs, capsys):
     assert capsys.readouterr().out.count("MapInArrow") == 1
 
 
+def test_a_round_trip_stores_no_ids_in_between(docs, monkeypatch):
+    stored = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *_, **__: stored.append(path))
+    bpe.round_trip(docs, RANKS)
+    assert stored == []
+
+
 def test_the_last_stage_returns_tokens(docs):
     wanted = {r.doc_id: (r.ids, r.starts) for r in bpe.encoded(docs, RANKS, with_starts=True).collect()}
     found = corpus_pipeline.encode(docs.sparkSession, docs, "").collect()
