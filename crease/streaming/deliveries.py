@@ -146,7 +146,7 @@ def run_bronze(spark: SparkSession, paths: DeliveryPaths, max_files_per_batch: i
             LAYER: F.when(F.col("rule").isNull(), "bronze").otherwise("quarantine"), BATCH: F.lit(batch_id)})
         # Partitions of this batch id are this stream's own; a replay after a
         # crash replaces what the failed attempt left.
-        (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy(LAYER, BATCH).parquet(paths.received))
         counts().coalesce(1).write.mode("overwrite").parquet(log_part)
 
@@ -171,7 +171,7 @@ def run_silver(spark: SparkSession, paths: DeliveryPaths, partition_by: str = "s
         raise RuntimeError("a bronze batch is unfinished; run bronze again first")
     bronze = (spark.readStream.schema(f"{bronze_schema()}, {BATCH} int")
               .option("basePath", paths.bronze).parquet(paths.bronze))
-    query = (bronze.select(*SILVER_COLUMNS).writeStream.format("parquet")
+    query = (bronze.select(*SILVER_COLUMNS).writeStream.format("parquet").option("compression", "zstd")
              .option("path", paths.silver).option("checkpointLocation", paths.checkpoint("silver"))
              .partitionBy(partition_by).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -66,6 +66,13 @@ def test_landed_files_are_packed_and_hold_all_rows(spark):
     assert multiset(d.read_bronze(spark, landed)) == multiset(source.where("Ball_id <= 6"))
 
 
+def test_stored_deliveries_are_packed_tightly(spark):
+    paths = jobs.stream_deliveries(spark, data_dir("sf0.001"), fresh_paths().root)
+    gold = jobs.delivery_gold(spark, data_dir("sf0.001"))
+    files = [*d.read_bronze(spark, paths).inputFiles(), *d.read_silver(spark, paths).inputFiles(), *gold.inputFiles()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_tasks_that_sort_balls_grow_in_number_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(balls, "ROWS_PER_TASK", 100)
     rows = spark.range(1_000).selectExpr("id % 500 AS delivery_id", "id AS file_no", "1 AS line_no", "id AS runs_scored")
