@@ -56,7 +56,8 @@ def schedule_change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     start from any version."""
     run = LeagueRun.fresh(spark, feed_dir)
     feed = change_feed(table_changes(run, "schedule"), LOADS["schedule"])
-    kept = run.wh.write(feed, "match_schedule_changes", partition_by=[VERSION])
+    # Many tasks hold a few changes of each version; together they fill few files.
+    kept = run.wh.write(feed.hint("rebalance", VERSION), "match_schedule_changes", partition_by=[VERSION])
     return kept.select(*feed.columns)
 
 

@@ -4,9 +4,11 @@ import tempfile
 from pathlib import Path
 
 from conftest import data_dir
+from crease.plans.context import LeagueRun
 from crease.sources.files import read_table
 from crease.streaming import balls, jobs
 from crease.streaming import deliveries as d
+from crease.warehouse import Warehouse
 
 
 def fresh_paths():
@@ -66,6 +68,22 @@ def test_landed_files_are_packed_and_hold_all_rows(spark):
     assert multiset(d.read_bronze(spark, landed)) == multiset(source.where("Ball_id <= 6"))
 
 
+def test_partitioned_tables_are_written_without_moving_rows(spark):
+    rows = spark.range(0, 1_000, 1, numPartitions=4).selectExpr("id", "id % 2 AS season")
+    table = Warehouse(spark, fresh_paths().root).write(rows, "balls", partition_by=["season"])
+    assert len(table.inputFiles()) == 4 * 2
+    assert multiset(table.select("id", "season")) == multiset(rows)
+
+
+def test_landed_feeds_are_packed_and_hold_all_rows(spark):
+    run = LeagueRun.fresh(spark, data_dir("sf0.001"))
+    for name in ("appearance_feed", "player_feed"):
+        feed = run.feed(name)
+        slices = [feed.read_slice(s) for s in feed.slices()]
+        assert all(file.endswith(".gz") for rows in slices for file in rows.inputFiles())
+        assert sum(rows.count() for rows in slices) == run.table(name).where("load_slice IS NOT NULL").count()
+
+
 def test_stored_deliveries_are_packed_tightly(spark):
     paths = jobs.stream_deliveries(spark, data_dir("sf0.001"), fresh_paths().root)
     gold = jobs.delivery_gold(spark, data_dir("sf0.001"))
