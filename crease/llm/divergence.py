@@ -68,6 +68,8 @@ def _chunks(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, first_id
     documents = np.diff(np.append(row, len(chunk)))
     parts = np.diff(np.append(np.searchsorted(part, row), len(part)))
     rare = documents < few
+    # Rows of one language and source that follow each other take less space when shuffled.
+    alike = pa.array(np.argsort(number[document[row]], kind="stable"))
     return pa.RecordBatch.from_arrays([
         langs.dictionary.take(pa.array(lang[document[row]])),
         words.dictionary.take(pa.array(chunk[row])).cast(pa.string()),
@@ -75,7 +77,7 @@ def _chunks(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, first_id
         _lists(pa.array(first_id + document[np.repeat(rare, documents)]), np.where(rare, documents, 0)),
         _lists(sources.dictionary.take(pa.array(source[document[part]])), parts),
         _lists(pa.array(np.add.reduceat(times, part)), parts),
-    ], ["lang", "chunk", "documents", "ids", "sources", "times"])
+    ], ["lang", "chunk", "documents", "ids", "sources", "times"]).take(alike)
 
 
 def _counted_chunks(docs: DataFrame, few: int) -> DataFrame:

@@ -106,5 +106,13 @@ def test_divergence_equals_counting_terms_directly(spark, rows, least, monkeypat
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_chunk_counts_of_one_language_and_source_follow_each_other(spark):
+    rows = [("en", "a", "one two"), ("de", "b", "eins zwei"), ("en", "b", "three"), ("en", "a", "four"), ("de", "b", "drei one")]
+    docs = spark.createDataFrame(rows, "lang string, source string, text string").coalesce(1)
+    found = [(r.lang, r.sources[0]) for r in divergence._counted_chunks(docs, 10).collect()]
+    changes = [one for one, before in zip(found, [None, *found]) if one != before]
+    assert len(found) == 8 and sorted(changes) == [("de", "b"), ("en", "a"), ("en", "b")]
+
+
 def test_divergence_of_an_empty_table(spark):
     assert divergence.divergence(frame(spark, [])).count() == 0
